@@ -13,6 +13,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 import sidewise
+from sidewise.session import core_count
 
 # Task code travels with the tasks, so the executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sidewise)
@@ -21,6 +22,8 @@ Arrays = list[np.ndarray]
 
 _MIN_CELLS_PER_PARTITION = 500_000
 _MAX_CELLS_PER_PARTITION = 16_000_000
+_TASKS_PER_CORE = 3
+_MIN_TASK_LIMIT = 256
 _MERGE_FAN_IN = 16
 _PARTIAL_SCHEMA = "task int, arrays binary"
 
@@ -38,7 +41,7 @@ def partitions_for(spark: SparkSession, cells: int) -> int:
 
     Each must fit in memory, and be worth the fixed cost of a task.
     """
-    worthwhile = min(cells // _MIN_CELLS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    worthwhile = min(cells // _MIN_CELLS_PER_PARTITION, core_count(spark))
     return max(1, worthwhile, math.ceil(cells / _MAX_CELLS_PER_PARTITION))
 
 
@@ -55,8 +58,8 @@ def sum_over_batches(
 ) -> Arrays | None:
     """Sum the arrays that ``measure`` gives for every batch of rows; None without rows.
 
-    Each task adds up its own batches. The sums of the frame's ``partitions`` are then merged
-    in a tree, so no process receives more than a handful of them.
+    A few tasks per core share the frame's ``partitions``, so the number of partial sums follows
+    the cluster and not the data. They are merged in a tree, a handful at a time.
     """
 
     def summing(terms_of: Callable[[pa.RecordBatch], Iterable[Arrays]]) -> Callable:
@@ -68,14 +71,17 @@ def sum_over_batches(
 
         return task
 
+    tasks = min(partitions, max(_MIN_TASK_LIMIT, _TASKS_PER_CORE * core_count(rows.sparkSession)))
+    if tasks < partitions:
+        rows = rows.coalesce(tasks)
     partials = rows.mapInArrow(summing(lambda batch: [measure(batch)]), _PARTIAL_SCHEMA)
-    while partitions > _MERGE_FAN_IN:
-        partitions = math.ceil(partitions / _MERGE_FAN_IN)
+    while tasks > _MERGE_FAN_IN:
+        tasks = math.ceil(tasks / _MERGE_FAN_IN)
         merge = summing(lambda batch: unpickled(batch["arrays"]))
-        partials = partials.repartitionById(partitions, "task").mapInArrow(merge, _PARTIAL_SCHEMA)
-    return add_up(pickle.loads(row.arrays) for row in partials.collect())
+        partials = partials.repartitionById(tasks, "task").mapInArrow(merge, _PARTIAL_SCHEMA)
+    return add_up(unpickled(partials.toArrow()["arrays"]))
 
 
-def unpickled(column: pa.Array) -> Iterator:
+def unpickled(column: pa.Array | pa.ChunkedArray) -> Iterator:
     """The objects in a binary column that earlier tasks of the same job pickled."""
     return (pickle.loads(entry.as_buffer()) for entry in column)

@@ -25,7 +25,7 @@ from sidewise.functions.numbers import snap
 from sidewise.operators.matrices import Arrays, as_matrix, partitions_for, sum_over_batches
 from sidewise.operators.upserts import first_per_group
 from sidewise.schema import KEY, PROBABILITY
-from sidewise.session import materialize
+from sidewise.session import core_count, materialize
 from sidewise.sources.tables import small_frame
 
 EXACT = 1.0
@@ -123,8 +123,7 @@ class _CellIndex:
         member_shards = [math.ceil(size / _TILE_ROWS) for size in self.sizes]
         visit_shards = [math.ceil(n / _TILE_ROWS) for n in _rows_per_cell(visits, len(self.sizes))]
         tiles = sum(a * b for a, b in zip(member_shards, visit_shards))
-        cores = visits.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, tiles // _TILES_PER_TASK)
+        tasks = max(core_count(visits.sparkSession), tiles // _TILES_PER_TASK)
         shards = {"member_shard": member_shards, "visit_shard": visit_shards}
 
         def tiled(rows: DataFrame, own: str, other: str):

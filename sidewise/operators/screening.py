@@ -50,21 +50,22 @@ class Screening(NamedTuple):
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed ``record`` of each ``line``, and its ``defect``, null if it is valid.
 
-    Spark's parser ignores whatever follows the first JSON value. So the line is parsed as the
-    first entry of an array, and has to be followed directly by an end mark derived from it.
+    Spark's parser ignores whatever follows the first JSON value. So the line is parsed inside an
+    array, where it has to fill exactly the place between two marks that are derived from it.
     """
-    end_mark = F.xxhash64("line").cast("string")
-    envelope = F.concat(
-        F.lit('{"records":['), "line", F.lit(f',{{"{KEY}":"'), end_mark, F.lit('"}]}')
-    )
+    mark = F.xxhash64("line").cast("string")
+    marker = F.concat(F.lit(f'{{"{KEY}":"'), mark, F.lit('"}'))
+    entries = F.concat(marker, F.lit(","), "line", F.lit(","), marker)
+    envelope = F.concat(F.lit('{"records":['), entries, F.lit("]}"))
     # Filters do not pass a generator, so they cannot make copies of the costly parse.
     parsed = lines.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
 
-    record = F.get("records", 0)
+    before, record, after = (F.get("records", place) for place in range(3))
     well_formed = (
         F.col("corrupt").isNull()
+        & before[KEY].eqNullSafe(mark)
         & record.isNotNull()
-        & F.get("records", 1)[KEY].eqNullSafe(end_mark)
+        & after[KEY].eqNullSafe(mark)
     )
     defect = (
         F.when(~well_formed | _has_mistyped_text(F.col("line"), record), "malformed")
@@ -88,7 +89,7 @@ def screen_lines(lines: DataFrame, strict: bool = False) -> Screening:
     stage = scratch_folder(spark, "parsed-lines")
     parsed.write.parquet(stage)
     parsed = spark.read.schema(parsed.schema).parquet(stage)
-    if strict and (invalid := parsed.select("split", "defect", "line").dropna(subset="defect").first()):
+    if strict and (invalid := parsed.where(F.col("defect").isNotNull()).drop("record").first()):
         raise ValueError(f"Invalid {invalid.split} line ({invalid.defect}): {invalid.line!r:.200}")
 
     surplus = materialize(_repeats_and_conflicts(parsed.where(F.col("defect").isNull())))

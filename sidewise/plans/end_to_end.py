@@ -1,5 +1,6 @@
 """From raw match files to a blended prediction file, resuming wherever a run was stopped."""
 
+import hashlib
 from collections.abc import Mapping
 
 from sidewise.ml.classifier import Classifier
@@ -10,7 +11,6 @@ from sidewise.plans.features import FeatureSet, build_features
 from sidewise.plans.project import Project
 from sidewise.plans.training import train_models
 from sidewise.sources.match_files import raw_fingerprint
-from sidewise.sources.submissions import list_runs
 
 
 def raw_to_submission(
@@ -22,31 +22,29 @@ def raw_to_submission(
     """Build features, train the models and blend them. Returns the file name for each tag.
 
     Finished work is not redone. Features are kept while the raw files are unchanged, a model's
-    file while it stems from those features, and the blend while it came after all its inputs.
+    file while it stems from those features, and the blend while it stems from those files.
     """
     models = presets(*BLEND_MODELS) if models is None else models
     tables = FeatureSet.find(project)
     if tables is None or tables.source != raw_fingerprint(project.raw):
         tables = build_features(project)
 
-    files = _finished_files(project, tables)
-    untrained = {tag: model for tag, model in models.items() if tag not in files}
+    finished = _finished_steps(project, tables)
+    untrained = {tag: model for tag, model in models.items() if tag not in finished}
     if untrained:
-        train_models(project, untrained, holdouts, single_file=single_file)
-        files = _finished_files(project, tables)
-
-    if list(files)[-1] != BLEND_TAG or set(files) != {*models, BLEND_TAG}:
-        blend = blend_files(project, [files[tag] for tag in models], single_file=single_file)
-        tables.record_run(blend.file_name)
-        files[BLEND_TAG] = blend.file_name
-    return {tag: files[tag] for tag in (*models, BLEND_TAG)}
-
-
-def _finished_files(project: Project, tables: FeatureSet) -> dict[str, str]:
-    """The last file of each model that was made from these tables, in order of writing."""
-    tags = dict(list_runs(project.submissions).select("file_name", "model").collect())
-    files: dict[str, str] = {}
-    for file_name in filter(tags.__contains__, tables.recorded_runs()):
-        files.pop(tags[file_name], None)
-        files[tags[file_name]] = file_name
-    return files
+        runs = train_models(project, untrained, holdouts, single_file=single_file)
+        finished |= {run.model: run.file_name for run in runs}
+    files = {tag: finished[tag] for tag in models}
+
+    inputs = sorted(files.values())
+    blending = f"{BLEND_TAG}-{hashlib.sha256(' '.join(inputs).encode()).hexdigest()}"
+    if blending not in finished:
+        finished[blending] = blend_files(project, inputs, single_file=single_file).file_name
+        tables.record_run(blending, finished[blending])
+    return files | {BLEND_TAG: finished[blending]}
+
+
+def _finished_steps(project: Project, tables: FeatureSet) -> dict[str, str]:
+    """The file of each step that was run on these tables, if it is still there."""
+    runs = tables.recorded_runs()
+    return {step: name for step, name in runs.items() if (project.submissions / name).exists()}

@@ -79,14 +79,14 @@ class FeatureSet:
         labels = self.read("labels").where(F.col("label").isNotNull())
         return self.read("train_features").join(labels, KEY)
 
-    def record_run(self, file_name: str) -> None:
-        """Note that a finished prediction file was made from these tables."""
-        runs = self.folder / "_runs"
-        (runs / f"{len(runs.names()):06d}_{file_name}").touch()
-
-    def recorded_runs(self) -> list[str]:
-        """The prediction files that were made from these tables, oldest first."""
-        return [name.split("_", 1)[1] for name in (self.folder / "_runs").names()]
+    def record_run(self, step: str, file_name: str) -> None:
+        """Note that a step has finished a prediction file from these tables."""
+        (self.folder / "_runs" / f"{file_name}@{step}").touch()
+
+    def recorded_runs(self) -> dict[str, str]:
+        """The newest prediction file that each step has made from these tables."""
+        notes = (name.split("@") for name in (self.folder / "_runs").names())
+        return {step: file_name for file_name, step in notes}
 
 
 def build_features(project: Project, strict: bool = False) -> FeatureSet:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from sidewise.operators.screening import parse_lines
 from sidewise.operators.splits import is_train
 from sidewise.operators.upserts import UpsertTable
-from sidewise.schema import KEY, MATCH_SCHEMA
+from sidewise.schema import KEY, LINE_SCHEMA, MATCH_SCHEMA
 from sidewise.session import cached, spread
 from sidewise.sources.locations import Location
 from sidewise.sources.stored import StoredTable
+from sidewise.sources.tables import small_frame
 
 _IDENTITY = ("split", KEY)
 _VERSION = ("exported_at", "line_id")
@@ -35,26 +36,36 @@ class MatchStore:
     def __init__(
         self, folder: Location, columns: Callable[[DataFrame], list[Column | str]] = whole_record
     ):
-        self.matches = UpsertTable(StoredTable(folder / "matches"), _IDENTITY, _VERSION)
-        self.quarantine = StoredTable(folder / "quarantine")
         self._columns = columns
+        valid, invalid = _by_validity(self._parse(small_frame(folder.spark, [], LINE_SCHEMA)))
+        table = StoredTable(folder / "matches", valid.schema)
+        self.matches = UpsertTable(table, _IDENTITY, _VERSION)
+        self.quarantine = StoredTable(folder / "quarantine", invalid.schema)
 
     def merge(self, lines: DataFrame, batch_id: int | str) -> None:
-        """Take in a batch of ``line_id``, ``split``, ``exported_at`` and ``line``.
+        """Take in a batch of lines.
 
         Calling this again completes a batch that was stopped, and leaves a finished one alone.
         """
         if self.matches.table.has_batch(batch_id):
             return
-        is_valid = F.col("defect").isNull()
-        parsed = parse_lines(spread(lines)).select(
-            "split", *_VERSION, "defect", F.when(~is_valid, F.col("line")).alias("line"), "record.*"
-        )
-        kept = parsed.select(*_IDENTITY, *_VERSION, *self._columns(parsed), "defect", "line")
-        with cached(kept) as batch:
-            invalid = batch.where(~is_valid).select("split", *_VERSION, "defect", "line")
+        with cached(self._parse(spread(lines))) as parsed:
+            valid, invalid = _by_validity(parsed)
             self.quarantine.append(invalid, batch_id)
-            self.matches.upsert(batch.where(is_valid).drop("defect", "line"), batch_id)
+            self.matches.upsert(valid, batch_id)
+
+    def _parse(self, lines: DataFrame) -> DataFrame:
+        parsed = parse_lines(lines).select("split", *_VERSION, "defect", "line", "record.*")
+        invalid_text = F.when(F.col("defect").isNotNull(), F.col("line")).alias("line")
+        return parsed.select(*_IDENTITY, *_VERSION, *self._columns(parsed), "defect", invalid_text)
+
+
+def _by_validity(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_valid = F.col("defect").isNull()
+    return (
+        parsed.where(is_valid).drop("defect", "line"),
+        parsed.where(~is_valid).select("split", *_VERSION, "defect", "line"),
+    )
 
 
 def arrival_batches(lines: DataFrame, count: int) -> list[DataFrame]:

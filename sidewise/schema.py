@@ -96,4 +96,7 @@ MATCH_SCHEMA = _struct(
     targets=TARGETS_SCHEMA,
 )
 
+# A raw line with its order of arrival and the time at which its source wrote it.
+LINE_SCHEMA = "line_id bigint, split string, exported_at timestamp_ntz, line string"
+
 PREDICTION_SCHEMA = _struct(match_id_hash=StringType(), radiant_win_prob=DoubleType())

@@ -5,7 +5,7 @@ import posixpath
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -33,6 +33,22 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -74,9 +90,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def core_count(spark: SparkSession) -> int:
+    """About how many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores ahead of costly row work; large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan.sparkSession)
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
