@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from sidewise.ml.encoding import FeatureEncoder
 from sidewise.ml.presets import PRESETS, presets
 from sidewise.operators.blending import BLEND_MODELS
 from sidewise.operators.holdouts import HOLDOUTS
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _features(project: Project, options: argparse.Namespace) -> None:
-    build_features(project, options.strict)
+    build_features(project, options.strict, FeatureEncoder.legacy() if options.legacy else None)
 
 
 def _train(project: Project, options: argparse.Namespace) -> None:
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
     features = jobs.add_parser("features", parents=[common], help="raw files to feature tables")
     features.add_argument("--strict", action="store_true", help="fail on an invalid line")
+    features.add_argument("--legacy", action="store_true", help="keep the gaps of older tables")
     features.set_defaults(job=_features)
 
     train = jobs.add_parser("train", parents=[writing], help="feature tables to prediction files")

@@ -35,3 +35,13 @@ def without(tokens: Column, unwanted: Sequence[str]) -> Column:
 def array_total(numbers: Column) -> Column:
     """The sum of an array of doubles."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
+def if_length(vector: str, length: int, result: Column) -> Column:
+    """The result for a vector of the right length, and an error for any other.
+
+    As a second use of the vector, the check also keeps the optimizer from moving the making of
+    the vector into ``result``. Under a higher-order function, it would run uncompiled.
+    """
+    complaint = F.raise_error(f"Every vector in '{vector}' must have {length} entries")
+    return F.when(F.array_size(vector) == length, result).otherwise(complaint)

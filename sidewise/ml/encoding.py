@@ -17,11 +17,12 @@ from sidewise.operators.catalog import (
     FeatureTable,
     learn_catalog,
 )
+from sidewise.operators.categories import LEGACY_ANCHOR_SEAT, LEGACY_MIN_HERO_ID
 from sidewise.operators.domains import text_domains
 from sidewise.operators.records import MATCH_FEATURES
 from sidewise.operators.rosters import roster_of
 from sidewise.operators.sides import difference_name, difference_vector
-from sidewise.schema import KEY
+from sidewise.schema import KEY, SIDES
 
 
 class SideDifferences(Stage, Transformer):
@@ -37,8 +38,17 @@ class FeatureEncoder(Stage, Estimator):
     Given both splits, it takes heroes and modes from train alone, and items from both.
     """
 
+    min_hero_id = Setting("if set, heroes with a smaller id get no feature")
+    anchor_seat = Setting("if set, a side's item counts are null unless this seat holds an item")
+
+    @classmethod
+    def legacy(cls) -> "FeatureEncoder":
+        """An encoder with the gaps of older feature tables, to compare results with theirs."""
+        return cls(min_hero_id=LEGACY_MIN_HERO_ID, anchor_seat=LEGACY_ANCHOR_SEAT)
+
     def _fit(self, dataset: DataFrame) -> "FeatureEncoderModel":
-        return FeatureEncoderModel(features=learn_catalog(dataset))
+        catalog = learn_catalog(dataset, self["min_hero_id"])
+        return FeatureEncoderModel(features=catalog, anchor_seat=self["anchor_seat"])
 
 
 class FeatureEncoderModel(Stage, Model):
@@ -48,6 +58,7 @@ class FeatureEncoderModel(Stage, Model):
     """
 
     features = Setting("name and family of each entry of the vector")
+    anchor_seat = Setting("if set, a side's item counts are null unless this seat holds an item")
 
     @property
     def catalog(self) -> list[Feature]:
@@ -55,24 +66,40 @@ class FeatureEncoderModel(Stage, Model):
         return [Feature(*feature) for feature in self["features"]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        definitions = _dense_definitions(dataset)
-        pieces: list[Column] = []
-        vocabulary: list[str] = []
-        for is_count, run in groupby(self.catalog, lambda feature: feature.is_count):
-            names = [feature.name for feature in run]
-            if is_count:
-                pieces.append(F.slice("counts", len(vocabulary) + 1, len(names)))
-                vocabulary += names
-            else:
-                pieces.append(F.expr(sql.array(f"double({definitions[name]})" for name in names)))
-        counted = _with_counts(dataset, vocabulary) if vocabulary else dataset
-        return counted.select(*_carried(dataset), F.concat(*pieces).alias("features"))
-
-
-def encode_features(matches: DataFrame) -> FeatureTable:
+        dense = [feature.name for feature in self.catalog if not feature.is_count]
+        vocabulary = [feature.name for feature in self.catalog if feature.is_count]
+        definitions, conditions = _dense_definitions(dataset), self._conditions(dataset)
+        parts = dataset.select(
+            *_carried(dataset),
+            F.expr(sql.array(f"double({definitions[name]})" for name in dense)).alias("dense"),
+            _held_features(dataset).alias("held"),
+            *(condition.alias(family) for family, condition in conditions.items()),
+        )
+        if vocabulary:
+            counter = CountVectorizerModel.from_vocabulary(vocabulary, "held", "counts")
+            parts = counter.transform(parts).withColumn("counts", vector_to_array("counts"))
+
+        pieces, used = [], {"dense": 0, "counts": 0}
+        for family, run in groupby(feature.family for feature in self.catalog):
+            part, length = "counts" if family in COUNT_FAMILIES else "dense", len(list(run))
+            piece = F.slice(part, used[part] + 1, length)
+            if family in conditions:
+                piece = F.when(F.col(family), piece).otherwise(F.array_repeat(F.lit(None), length))
+            pieces.append(piece)
+            used[part] += length
+        return parts.select(*_carried(dataset), F.concat(*pieces).alias("features"))
+
+    def _conditions(self, matches: DataFrame) -> dict[str, Column]:
+        """The families that a match has only under some condition."""
+        if self["anchor_seat"] is None or "items" not in (roster := roster_of(matches)).fields:
+            return {}
+        return {f"item_{side}": roster.holds_item(side, self["anchor_seat"]) for side in SIDES}
+
+
+def encode_features(matches: DataFrame, encoder: FeatureEncoder | None = None) -> FeatureTable:
     """Learn the features of some matches and apply them to those same matches."""
-    encoder = FeatureEncoder().fit(matches)
-    return FeatureTable(encoder.transform(matches), encoder.catalog)
+    fitted = (encoder or FeatureEncoder()).fit(matches)
+    return FeatureTable(fitted.transform(matches), fitted.catalog)
 
 
 def _carried(matches: DataFrame) -> list[str]:
@@ -86,8 +113,8 @@ def _dense_definitions(matches: DataFrame) -> dict[str, str]:
     return definitions | {difference_name(s): roster.difference(s) for s in roster.statistics}
 
 
-def _with_counts(matches: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add ``counts``: how often a match holds what each feature of the vocabulary stands for."""
+def _held_features(matches: DataFrame) -> Column:
+    """The name of the feature that counts it, for every hero, mode and item of a match."""
     domains = text_domains(matches)
 
     def feature_names(family: CountFamily) -> Column:
@@ -95,6 +122,4 @@ def _with_counts(matches: DataFrame, vocabulary: list[str]) -> DataFrame:
         return F.transform(domains[family.domain], lambda value: F.concat(prefix, value, suffix))
 
     held = [feature_names(family) for family in COUNT_FAMILIES.values() if family.domain in domains]
-    tokens = matches.withColumn("tokens", F.array_compact(F.concat(*held)))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "sparse_counts")
-    return counter.transform(tokens).withColumn("counts", vector_to_array("sparse_counts"))
+    return F.array_compact(F.concat(*held))

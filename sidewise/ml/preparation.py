@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.functions import sql
-from sidewise.functions.arrays import constant_array, pick
+from sidewise.functions.arrays import constant_array, if_length, pick
 from sidewise.functions.numbers import nan_to_null
 from sidewise.ml.stages import Setting, Stage
 from sidewise.operators.cells import moments, number_cells, numeric_columns, vector_cells
@@ -72,10 +72,12 @@ class Standardizer(Stage, Estimator):
         cells = vector_cells(dataset).withColumn("value", nan_to_null("value"))
         found = moments(cells).select("position", "mean", "scale").collect()
         exempt = set(self["exempt"])
-        entries = []
-        for position, mean, scale in sorted(found):
-            centre, scale = (0.0, 1.0) if position in exempt else (mean, scale)
-            entries.append({"fill": mean, "centre": centre, "scale": scale})
+        entries = [
+            {"centre": 0.0, "scale": 1.0, "gap": mean}
+            if position in exempt and mean is not None
+            else {"centre": mean, "scale": scale, "gap": None if mean is None else 0.0}
+            for position, mean, scale in sorted(found)
+        ]
         return StandardizerModel(entries=entries)
 
 
@@ -86,13 +88,17 @@ class StandardizerModel(Stage, Model):
     that never had a value are left out.
     """
 
-    entries = Setting("fill, centre and scale of each entry; no fill if it never had a value")
+    entries = Setting("each entry's centre, scale and result for a gap; None if it is left out")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         def standardized(value: Column, entry: Column) -> Column:
-            filled = F.coalesce(nan_to_null(value), entry["fill"])
-            return F.when(entry["fill"].isNotNull(), (filled - entry["centre"]) / entry["scale"])
-
-        entry_type = "struct<fill: double, centre: double, scale: double>"
-        scaled = F.zip_with("features", constant_array(self["entries"], entry_type), standardized)
-        return dataset.withColumn("features", F.array_compact(scaled))
+            return F.coalesce((nan_to_null(value) - entry["centre"]) / entry["scale"], entry["gap"])
+
+        entries = self["entries"]
+        if not entries:
+            return dataset.withColumn("features", constant_array([], "double"))
+        entry_type = "struct<centre: double, scale: double, gap: double>"
+        scaled = F.zip_with("features", constant_array(entries, entry_type), standardized)
+        if any(entry["centre"] is None for entry in entries):
+            scaled = F.array_compact(scaled)
+        return dataset.withColumn("features", if_length("features", len(entries), scaled))

@@ -15,7 +15,7 @@ from sidewise.functions import sql
 from sidewise.functions.numbers import nan_to_null, snap
 from sidewise.operators.auc import roc_auc
 from sidewise.operators.cells import expression_cells, name_positions
-from sidewise.operators.upserts import first_per_group
+from sidewise.operators.groups import first_per_group
 from sidewise.schema import KEY, PROBABILITY
 from sidewise.sources.submissions import tag_runs
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.functions import sql
-from sidewise.functions.arrays import constant_array, pick
+from sidewise.functions.arrays import constant_array, if_length, pick
 from sidewise.operators.categories import in_text_order
 from sidewise.operators.cells import vector_cells
 from sidewise.operators.domains import MODE_DOMAIN, domain_cells, text_domains
@@ -56,16 +56,19 @@ class Feature(NamedTuple):
 
     @property
     def is_count(self) -> bool:
-        """Whether this counts a hero, mode or item, and so is mostly 0 and never null."""
+        """Whether this counts a hero, mode or item, and so is mostly 0."""
         return self.family in COUNT_FAMILIES
 
 
-def learn_catalog(matches: DataFrame) -> list[Feature]:
+def learn_catalog(matches: DataFrame, min_hero_id: int | None = None) -> list[Feature]:
     """The features of a table of matches in their fixed order, from one scan.
 
     Within a family they are in text order, so the order depends on nothing but the values.
     """
     cells = domain_cells(matches, text_domains(matches)).dropna().distinct()
+    if min_hero_id is not None:
+        is_hero = F.col("domain").startswith("hero_")
+        cells = cells.where(~is_hero | (F.col("value").try_cast("bigint") >= min_hero_id))
     seen = collect_small(cells, "distinct heroes, modes and items")
     names = {
         "diff": [difference_name(name) for name in in_text_order(roster_of(matches).statistics)],
@@ -140,7 +143,7 @@ class FeatureTable:
         is_count = pick([feature.is_count for feature in self.catalog], "boolean", "position")
         return (
             vector_cells(self.rows, keep=identity)
-            .where(~is_count | (F.col("value") != 0))
+            .where(~(F.col("value").eqNullSafe(0) & is_count))
             .select(*identity, pick(self.names, "string", "position").alias("feature"), "value")
         )
 
@@ -157,6 +160,7 @@ class FeatureTable:
     def _take(self, positions: list[int]) -> "FeatureTable":
         chosen = set(positions)
         is_chosen = constant_array([at in chosen for at in range(len(self.catalog))], "boolean")
-        vector = F.filter("features", lambda _, position: is_chosen[position])
+        taken = F.filter("features", lambda _, position: is_chosen[position])
+        vector = if_length("features", len(self.catalog), taken)
         catalog = [self.catalog[position] for position in positions]
         return FeatureTable(self.rows.withColumn("features", vector), catalog)

@@ -16,8 +16,9 @@ from sidewise.operators.splits import identity_columns, is_train
 from sidewise.schema import CONSUMABLES, SIDES
 from sidewise.sources.tables import collect_small, small_frame
 
-# Older feature tables were made by a tokenizer that skipped one-digit hero ids.
+# Older feature tables lack one-digit hero ids, and the items of a side whose first seat has none.
 LEGACY_MIN_HERO_ID = 10
+LEGACY_ANCHOR_SEAT = 1
 
 
 def in_text_order(tokens: Iterable[int | str]) -> list:
@@ -85,7 +86,7 @@ def item_counts(matches: DataFrame, ignored: Sequence[str] = CONSUMABLES) -> Dat
 
 
 def anchored_item_counts(
-    matches: DataFrame, anchor_seat: int = 1, ignored: Sequence[str] = CONSUMABLES
+    matches: DataFrame, anchor_seat: int = LEGACY_ANCHOR_SEAT, ignored: Sequence[str] = CONSUMABLES
 ) -> DataFrame:
     """Each side's sorted ``items`` and their ``counts``, as older tables have them.
 
@@ -94,8 +95,7 @@ def anchored_item_counts(
     roster = roster_of(matches)
 
     def side_columns(side: str) -> list[Column]:
-        anchor_items = F.array_compact(F.expr(roster.seat_field(side, anchor_seat, "items")))
-        anchored = F.coalesce(F.array_size(anchor_items) > 0, F.lit(False))
+        anchored = roster.holds_item(side, anchor_seat)
         return [anchored.alias("anchored"), roster.items(side, ignored).alias("held")]
 
     held = F.col("held")

@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sidewise)
 
 Arrays = list[np.ndarray]
 
+_MAX_CHUNK_CELLS = 1_000_000
 _MIN_CELLS_PER_PARTITION = 500_000
 _MAX_CELLS_PER_PARTITION = 16_000_000
 _TASKS_PER_CORE = 3
@@ -36,6 +37,19 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return entries.reshape(len(vectors), len(entries) // len(vectors))
 
 
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """All squared distances from one matrix product, so with an error relative to the lengths."""
+    left = np.column_stack([-2 * points, np.square(points).sum(axis=1), np.ones(len(points))])
+    right = np.column_stack([others, np.ones(len(others)), np.square(others).sum(axis=1)])
+    return left @ right.T
+
+
+def row_chunks(rows: int, columns: int) -> Iterator[slice]:
+    """Slices of the rows of a matrix that is too large to hold at once."""
+    step = max(1, _MAX_CHUNK_CELLS // columns)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
 def partitions_for(spark: SparkSession, cells: int) -> int:
     """How many partitions suit repeated passes over a matrix with this many cells.
 

@@ -1,18 +1,14 @@
-"""A k-nearest-neighbour join between two large tables.
+"""A k-nearest-neighbour join between two large tables, neither of which is broadcast.
 
-The candidates are clustered into cells. Each query first meets the cell of its nearest centre,
-which bounds the distance to its k-th neighbour, and then the other cells whose border lies
-within that bound (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using
-MapReduce", 2012). Neither table is broadcast.
-
-A meeting is cut into tiles of bounded size on both sides, so a crowded cell becomes many
-tasks. A tile compares its rows by matrix product and emits only pairs that can still be among
-the nearest.
+The candidates are clustered. Each query first probes a few nearby clusters, which bounds the
+distance to its k-th neighbour. It then visits the clusters whose border lies within that bound
+(Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). Tasks
+compare rows by matrix product, and emit only the pairs within the bound.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +16,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewise.functions.arrays import pick
 from sidewise.functions.numbers import snap
-from sidewise.operators.matrices import Arrays, as_matrix, partitions_for, sum_over_batches
-from sidewise.operators.upserts import first_per_group
+from sidewise.operators.clusters import CLUSTER_ROWS, Clusters, nearest_clusters
+from sidewise.operators.groups import first_per_group
+from sidewise.operators.matrices import as_matrix, row_chunks, squared_distances
 from sidewise.schema import KEY, PROBABILITY
-from sidewise.session import core_count, materialize
-from sidewise.sources.tables import small_frame
+from sidewise.session import materialize
 
 EXACT = 1.0
-APPROXIMATE = 0.3
-CELL_ROWS = 2048
+APPROXIMATE = 0.36
 
-_MAX_CENTRE_ENTRIES = 1_500_000
-_CLUSTERING_PASSES = 2
-_TILE_ROWS = 8192
-_TILES_PER_TASK = 16
-_MAX_MATRIX_CELLS = 1_000_000
+_PROBES = 8
 _TIE_DECIMALS = 9
-_PAIR_SCHEMA = "id string, neighbor_id string, squared double"
 
 
 def nearest_neighbors(
@@ -46,215 +35,129 @@ def nearest_neighbors(
     candidates: DataFrame,
     k: int,
     reach: float = EXACT,
+    carry: Sequence[str] = (),
     key: str = KEY,
-    cell_rows: int = CELL_ROWS,
+    cluster_rows: int = CLUSTER_ROWS,
 ) -> DataFrame:
     """The ``k`` candidates nearest to each query, by Euclidean distance between ``features``.
 
-    Returns the query's key, ``neighbor_rank``, ``neighbor_id`` and ``distance``. Candidates
-    whose squared distances agree to nine decimals are ordered by key.
+    Returns the query's key, ``neighbor_rank``, ``neighbor_id``, ``distance`` and the neighbour's
+    columns in ``carry``. Squared distances that agree to nine decimals are ordered by key.
 
-    A cell is visited if its border is within ``reach`` times the query's bound. ``EXACT``
+    A cluster is visited if its border is within ``reach`` times the query's bound. ``EXACT``
     misses nothing. In many dimensions few neighbours lie far beyond a border, so
-    ``APPROXIMATE`` finds most of them in a small share of the cells.
+    ``APPROXIMATE`` finds about nine in ten of them in a small share of the clusters.
     """
-    spark = queries.sparkSession
-    columns = [F.col(key).cast("string").alias("id"), "features"]
+    point = [F.col(key).cast("string").alias("id"), "features"]
     # Of many candidates at one point, only the first k by key can be anyone's neighbours.
-    candidates = materialize(first_per_group(candidates.select(*columns), ["features"], ["id"], k))
-    if size := candidates.count():
-        pairs = _CellIndex.build(candidates, size, cell_rows).search(
-            queries.select(*columns), k, reach
-        )
-    else:
-        pairs = small_frame(spark, [], _PAIR_SCHEMA)
-    return _nearest(pairs, k).select(
-        F.col("id").alias(key), "neighbor_rank", "neighbor_id", F.sqrt("squared").alias("distance")
-    )
+    candidates = first_per_group(candidates.select(*point, *carry), ["features"], ["id"], k)
+    clusters = Clusters.of(materialize(candidates), cluster_rows)
+
+    probes = nearest_clusters(clusters.centres, _PROBES).alias("clusters")
+    visitors = materialize(queries.select(*point, probes, F.lit(math.inf).alias("bound")))
+    if len(clusters.sizes) > 1:
+        bounded = visitors.drop("bound").join(_bounds(clusters, visitors, k), "id", "left")
+        in_reach = _clusters_in_reach(clusters.centres, reach)
+        visitors = materialize(bounded.fillna(math.inf, "bound").withColumn("clusters", in_reach))
+
+    schema = candidates.selectExpr("id", "id AS neighbor_id", "0D AS squared", *carry).schema
+    pairs = clusters.meet(visitors, partial(_close_pairs, k, carry), schema.toNullable().toDDL())
+    order = Window.partitionBy("id").orderBy(snap(F.col("squared"), _TIE_DECIMALS), "neighbor_id")
+    return pairs.select(
+        F.col("id").alias(key),
+        F.row_number().over(order).alias("neighbor_rank"),
+        "neighbor_id",
+        F.sqrt("squared").alias("distance"),
+        *carry,
+    ).where(F.col("neighbor_rank") <= k)
 
 
 def neighbor_vote(queries: DataFrame, labelled: DataFrame, k: int, key: str = KEY) -> DataFrame:
     """For each query, the number of its ``neighbors`` and the mean of their labels."""
-    wins = labelled.where(F.col("label") == 1).select(F.col(key).alias("neighbor_id"), "label")
     votes = (
-        nearest_neighbors(queries, labelled, k, key=key)
-        .join(wins, "neighbor_id", "left")
+        nearest_neighbors(queries, labelled, k, carry=["label"], key=key)
         .groupBy(key)
-        .agg(
-            F.count("*").cast("int").alias("neighbors"),
-            (F.count("label") / F.count("*")).alias(PROBABILITY),
-        )
+        .agg(F.count("*").cast("int").alias("neighbors"), F.avg("label").alias(PROBABILITY))
+    )
+    return queries.select(key).join(votes, key, "left").fillna(0, "neighbors")
+
+
+def _bounds(clusters: Clusters, probes: DataFrame, k: int) -> DataFrame:
+    """Per query, the k-th smallest squared distance in its most promising shards of members."""
+
+    def smallest(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        points, others = as_matrix(visitors["features"]), as_matrix(members["features"])
+        count = min(k, len(others))
+        nearest = np.empty((len(points), count))
+        for rows in row_chunks(len(points), len(others)):
+            squared = np.partition(squared_distances(points[rows], others), count - 1)[:, :count]
+            nearest[rows] = squared + _margins(points[rows], others)
+        offsets = np.arange(0, nearest.size + 1, count, np.int32)
+        distances = pa.ListArray.from_arrays(offsets, nearest.ravel())
+        return pa.table({"id": visitors["id"], "squared": distances})
+
+    shards = clusters.meet(probes, smallest, "id string, squared array<double>")
+    ascending = F.sort_array(F.flatten(F.collect_list("squared")))
+    return (
+        first_per_group(shards, ["id"], [F.array_min("squared")], _PROBES)
+        .groupBy("id")
+        .agg(F.get(ascending, k - 1).alias("bound"))
     )
-    return queries.select(key).join(votes, key, "left").fillna(0, ["neighbors"])
-
-
-@dataclass(frozen=True)
-class _CellIndex:
-    """The candidates, each in the ``cell`` of its nearest centre."""
-
-    members: DataFrame
-    sizes: list[int]
-    centres: Broadcast
-
-    @classmethod
-    def build(cls, candidates: DataFrame, size: int, cell_rows: int) -> "_CellIndex":
-        """Cluster the candidates into cells of about ``cell_rows`` rows."""
-        found = _find_centres(candidates, size, math.ceil(size / cell_rows))
-        centres = candidates.sparkSession.sparkContext.broadcast(found)
-        members = materialize(candidates.withColumn("cell", _home_cell(centres)))
-        return cls(members, _rows_per_cell(members, len(found)), centres)
-
-    def search(self, queries: DataFrame, k: int, reach: float) -> DataFrame:
-        """Pairs of a query and a candidate that include each query's nearest."""
-        queries = materialize(queries.withColumn("cell", _home_cell(self.centres)))
-        at_home = self._meet(queries.withColumn("bound", F.lit(math.inf)), k)
-        if len(self.sizes) == 1:
-            return at_home
-
-        at_home = materialize(_nearest(at_home, k))
-        bounds = at_home.where(F.col("neighbor_rank") == k).selectExpr("id", "squared AS bound")
-        bounded = queries.join(bounds, "id", "left").fillna(math.inf, ["bound"])
-        routes = materialize(bounded.withColumn("cells", _cells_in_reach(self.centres, reach)))
-        visits = routes.select("id", "features", "bound", F.explode("cells").alias("cell"))
-        return at_home.drop("neighbor_rank").unionByName(self._meet(visits, k))
-
-    def _meet(self, visits: DataFrame, k: int) -> DataFrame:
-        """Compare queries with the members of the ``cell`` they visit, tile by tile."""
-        member_shards = [math.ceil(size / _TILE_ROWS) for size in self.sizes]
-        visit_shards = [math.ceil(n / _TILE_ROWS) for n in _rows_per_cell(visits, len(self.sizes))]
-        tiles = sum(a * b for a, b in zip(member_shards, visit_shards))
-        tasks = max(core_count(visits.sparkSession), tiles // _TILES_PER_TASK)
-        shards = {"member_shard": member_shards, "visit_shard": visit_shards}
-
-        def tiled(rows: DataFrame, own: str, other: str):
-            owns, others = pick(shards[own], "int", "cell"), pick(shards[other], "int", "cell")
-            return (
-                rows.where(others > 0)
-                .withColumn(own, F.pmod(F.xxhash64("id"), owns).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), others - 1)))
-                .repartition(tasks, "cell", *shards)
-                .groupBy("cell", *shards)
-            )
-
-        return (
-            tiled(visits, "visit_shard", "member_shard")
-            .cogroup(tiled(self.members, "member_shard", "visit_shard"))
-            .applyInArrow(lambda ours, theirs: _close_pairs(ours, theirs, k), _PAIR_SCHEMA)
-        )
-
-
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("id").orderBy(snap(F.col("squared"), _TIE_DECIMALS), "neighbor_id")
-    ranked = pairs.withColumn("neighbor_rank", F.row_number().over(order))
-    return ranked.where(F.col("neighbor_rank") <= k)
-
-
-def _rows_per_cell(rows: DataFrame, cells: int) -> list[int]:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return [counts.get(cell, 0) for cell in range(cells)]
-
-
-def _find_centres(points: DataFrame, size: int, count: int) -> np.ndarray:
-    """Centres from a few k-means passes. They affect the speed of a search, not its result."""
-    width = len(points.first().features)
-    count = max(1, min(count, _MAX_CENTRE_ENTRIES // max(width, 1)))
-    if count == 1:
-        return np.zeros((1, width))
-    vectors = points.select("features")
-    centres = as_matrix(points.orderBy(F.xxhash64("id")).limit(count).toArrow()["features"])
-    partitions = partitions_for(points.sparkSession, size * width)
-
-    def cell_totals(batch: pa.RecordBatch) -> Arrays:
-        matrix = as_matrix(batch["features"])
-        cells = _nearest_centres(matrix, centres)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, cells, matrix)
-        return [sums, np.bincount(cells, minlength=len(centres))]
-
-    for _ in range(_CLUSTERING_PASSES):
-        sums, counts = sum_over_batches(vectors.coalesce(partitions), cell_totals, partitions)
-        centres = sums[counts > 0] / counts[counts > 0, None]
-    return centres
-
-
-def _home_cell(centres: Broadcast) -> Column:
-    @F.arrow_udf("int")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(_nearest_centres(as_matrix(vectors), centres.value), pa.int32())
-
-    return home_cell("features") if len(centres.value) > 1 else F.lit(0)
 
 
-def _cells_in_reach(centres: Broadcast, reach: float) -> Column:
-    """The cells, other than its own, whose border with a query's cell is close enough.
+def _clusters_in_reach(centres: Broadcast, reach: float) -> Column:
+    """A query's own cluster, and those whose border with it is close enough to the query.
 
-    The border of two cells is the plane halfway between their centres. A point's distance to
-    it is the difference of its squared distances to them, over twice their separation.
+    The border of two clusters is the plane halfway between their centres. A point's distance
+    to it is the difference of its squared distances to them, over twice their separation.
     """
 
     @F.arrow_udf("array<int>")
-    def cells_in_reach(vectors: pa.Array, homes: pa.Array, bounds: pa.Array) -> pa.Array:
-        points, homes, bounds = as_matrix(vectors), homes.to_numpy(), bounds.to_numpy()
-        routes = []
-        for rows in _chunks(len(points), len(centres.value)):
-            own = (np.arange(len(homes[rows])), homes[rows])
-            squared, error = _squared_distances(points[rows], centres.value)
-            apart, apart_error = _squared_distances(centres.value[homes[rows]], centres.value)
-            radius = reach * np.sqrt(bounds[rows, None] + error)
-            excess = squared - squared[own][:, None] - 2 * error
-            is_close = excess <= 2 * radius * np.sqrt(apart + apart_error)
-            is_close[own] = False
+    def in_reach(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
+        points, bounds, routes = as_matrix(vectors), bounds.to_numpy(), []
+        for rows in row_chunks(len(points), len(centres.value)):
+            squared = squared_distances(points[rows], centres.value)
+            margin = 2 * _margins(points[rows], centres.value)
+            homes = centres.value[squared.argmin(axis=1)]
+            separation = np.sqrt(squared_distances(homes, centres.value) + margin)
+            border = (squared - squared.min(axis=1, keepdims=True) - margin) / (2 * separation)
+            is_close = border <= reach * np.sqrt(bounds[rows, None])
             routes += [np.flatnonzero(row).astype(np.int32) for row in is_close]
         return pa.array(routes, pa.list_(pa.int32()))
 
-    return cells_in_reach("features", "cell", "bound")
+    return in_reach("features", "bound")
+
 
+def _close_pairs(k: int, carry: Sequence[str], visitors: pa.Table, members: pa.Table) -> pa.Table:
+    """Pair each visitor with those of its k nearest members that are within its bound."""
+    members = members.sort_by("id")
+    points, others = as_matrix(visitors["features"]), as_matrix(members["features"])
+    bounds, found = visitors["bound"].to_numpy(), []
+    for rows in row_chunks(len(points), len(others)):
+        rough, margin = squared_distances(points[rows], others), _margins(points[rows], others)
+        limit = bounds[rows, None] + margin
+        is_close = rough <= limit
+        if np.count_nonzero(is_close) > 2 * k * len(rough):
+            is_close = rough <= np.minimum(limit, np.partition(rough, k - 1)[:, [k - 1]] + margin)
 
-def _close_pairs(visits: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Pair each query of a tile with those of its k nearest there that are within its bound."""
-    ours, theirs, exact = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    if len(visits) and len(members):
-        points, others = as_matrix(visits["features"]), as_matrix(members["features"])
-        bounds = visits["bound"].to_numpy()
-        for rows in _chunks(len(points), len(others)):
-            squared, error = _squared_distances(points[rows], others)
-            is_close = squared <= bounds[rows, None] + error
-            crowded = np.flatnonzero(np.count_nonzero(is_close, axis=1) > k)
-            if len(crowded):
-                kth = np.partition(squared[crowded], k - 1)[:, [k - 1]]
-                is_close[crowded] = squared[crowded] <= kth + error[crowded]
-            query, member = np.divmod(np.flatnonzero(is_close), len(others))
-            ours.append(query + rows.start)
-            theirs.append(member)
-            exact.append(np.square(points[ours[-1]] - others[member]).sum(axis=1))
+        ours, theirs = np.divmod(np.flatnonzero(is_close), len(others))
+        squared = np.square(points[rows][ours] - others[theirs]).sum(axis=1)
+        is_among_first = np.arange(len(ours)) - np.searchsorted(ours, ours) < k
+        kept = np.lexsort([squared.round(_TIE_DECIMALS), ours])[is_among_first]
+        found.append((rows.start + ours[kept], theirs[kept], squared[kept]))
+
+    ours, theirs, squared = map(np.concatenate, zip(*found))
     return pa.table(
         {
-            "id": visits["id"].take(np.concatenate(ours)),
-            "neighbor_id": members["id"].take(np.concatenate(theirs)),
-            "squared": np.concatenate(exact),
+            "id": visitors["id"].take(ours),
+            "neighbor_id": members["id"].take(theirs),
+            "squared": squared,
+            **{name: members[name].take(theirs) for name in carry},
         }
     )
 
 
-def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate(
-        [
-            _squared_distances(points[rows], centres)[0].argmin(axis=1)
-            for rows in _chunks(len(points), len(centres))
-        ]
-    )
-
-
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances, and a margin per point that covers their error and any tie."""
-    lengths, other_lengths = np.square(points).sum(axis=1), np.square(others).sum(axis=1)
-    left = np.column_stack([-2 * points, lengths, np.ones(len(points))])
-    right = np.column_stack([others, np.ones(len(others)), other_lengths])
-    margin = 2 * 10.0**-_TIE_DECIMALS + 1e-12 * (lengths + other_lengths.max())
-    return left @ right.T, margin[:, None]
-
-
-def _chunks(rows: int, columns: int) -> Iterator[slice]:
-    """Slices of rows that keep a distance matrix small."""
-    step = max(1, _MAX_MATRIX_CELLS // columns)
-    return (slice(start, start + step) for start in range(0, rows, step))
+def _margins(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Per point, a margin that covers any tie and the error of ``squared_distances``."""
+    lengths = np.square(points).sum(axis=1, keepdims=True) + np.square(others).sum(axis=1).max()
+    return 2 * 10.0**-_TIE_DECIMALS + 1e-12 * lengths

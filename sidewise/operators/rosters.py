@@ -81,6 +81,11 @@ class Roster(ABC):
         inventories = F.array_compact(F.expr(sql.array(self._side_fields(side, "items"))))
         return without(F.array_compact(F.flatten(inventories)), ignored)
 
+    def holds_item(self, side: str, seat: int) -> Column:
+        """Whether a seat holds an item of any kind; never null."""
+        held = F.array_compact(F.expr(self.seat_field(side, seat, "items")))
+        return F.coalesce(F.array_size(held) > 0, F.lit(False))
+
     def _side_fields(self, side: str, field: str) -> list[str]:
         return [self.seat_field(side, seat, field) for seat in range(1, SEATS + 1)]
 

@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame, strict: bool = False) -> Screening:
-    """Judge every ``line`` of every ``split``. Lines without a ``line_id`` are given one.
+    """Give a verdict on every ``line`` of every ``split``, and a ``line_id`` if it has none.
 
     The lines are parsed once, into a table in the shared folder. Only keys and digests are
     shuffled to find repeats and conflicts. With ``strict``, an invalid line is an error.

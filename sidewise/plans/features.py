@@ -21,7 +21,7 @@ from sidewise.operators.screening import screen_lines
 from sidewise.operators.splits import exclude_mode, only_split, stack_splits, with_label
 from sidewise.plans.project import Project
 from sidewise.schema import KEY, OUTCOME, TEST, TRAIN
-from sidewise.session import map_concurrently, materialize
+from sidewise.session import map_concurrently, materialize, run_concurrently
 from sidewise.sources.locations import Location
 from sidewise.sources.match_files import raw_fingerprint, read_match_lines
 from sidewise.sources.stored import CommitLog
@@ -89,7 +89,9 @@ class FeatureSet:
         return {step: file_name for file_name, step in notes}
 
 
-def build_features(project: Project, strict: bool = False) -> FeatureSet:
+def build_features(
+    project: Project, strict: bool = False, encoder: FeatureEncoder | None = None
+) -> FeatureSet:
     """Turn the project's raw files into a new feature set, which replaces the current one.
 
     Bad lines are quarantined. With ``strict``, an invalid one fails the job instead.
@@ -108,27 +110,34 @@ def build_features(project: Project, strict: bool = False) -> FeatureSet:
             }
         )
         train, test = tables.read("raw_train"), tables.read("raw_test")
-        _report_domains(project, train, test)
-        _write_features(tables, train, test)
+        run_concurrently(
+            project.spark,
+            lambda: _report_domains(project, train, test),
+            lambda: _write_features(tables, train, test, encoder),
+        )
     return tables
 
 
-def store_features(project: Project, train: DataFrame, test: DataFrame) -> FeatureSet:
+def store_features(
+    project: Project, train: DataFrame, test: DataFrame, encoder: FeatureEncoder | None = None
+) -> FeatureSet:
     """Make a new feature set from matches that are already tables, nested or wide."""
     with CommitLog(project.processed).commit("tables") as folder:
         tables = FeatureSet(folder, "tables")
-        _write_features(tables, train, test)
+        _write_features(tables, train, test, encoder)
     return tables
 
 
-def _write_features(tables: FeatureSet, train: DataFrame, test: DataFrame) -> None:
+def _write_features(
+    tables: FeatureSet, train: DataFrame, test: DataFrame, encoder: FeatureEncoder | None
+) -> None:
     train = exclude_mode(train)
-    encoder = FeatureEncoder().fit(stack_splits(train, test))
+    fitted = (encoder or FeatureEncoder()).fit(stack_splits(train, test))
     tables.write(
         {
-            "train_features": encoder.transform(train),
-            "test_features": encoder.transform(test),
-            "catalog": catalog_frame(train.sparkSession, encoder.catalog),
+            "train_features": fitted.transform(train),
+            "test_features": fitted.transform(test),
+            "catalog": catalog_frame(train.sparkSession, fitted.catalog),
             "labels": with_label(train).select(KEY, "label"),
         }
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidewise.ml.encoding import encode_features
+from sidewise.ml.encoding import FeatureEncoder, encode_features
 from sidewise.operators import categories, domains
 from sidewise.operators.catalog import catalog_frame, learn_catalog
 from sidewise.operators.splits import exclude_mode
@@ -42,6 +42,15 @@ def item_counts_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.anchored_item_counts(exclude_mode(nested_matches(spark, data_dir)))
 
 
+def legacy_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All features with the gaps of older tables, but for counts of 0.
+
+    One-digit heroes have no feature, and a side whose first seat holds nothing has null items.
+    """
+    matches = exclude_mode(nested_matches(spark, data_dir))
+    return encode_features(matches, FeatureEncoder.legacy()).to_long()
+
+
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature with its position and family, and whether it may be left unscaled."""
     return catalog_frame(spark, learn_catalog(exclude_mode(nested_matches(spark, data_dir))))

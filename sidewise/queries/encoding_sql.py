@@ -65,6 +65,22 @@ ITEM_COUNTS_ANCHORED = statement(
     LEFT JOIN anchored USING (split, match_id_hash, side)""",
 )
 
+LEGACY_FEATURE_TABLE = statement(
+    shared.MODELLED_NESTED,
+    shared.NESTED_FEATURES,
+    """
+    gaps AS (
+        SELECT split, match_id_hash, feature, NULL::DOUBLE AS value
+        FROM matches CROSS JOIN (SELECT *, family[6:] AS side FROM catalog WHERE family ^@ 'item_')
+        ANTI JOIN (FROM seats WHERE seat = 1 AND list_count(items) > 0)
+        USING (split, match_id_hash, side)
+    )""",
+    """
+    SELECT * FROM feature_cells ANTI JOIN gaps USING (split, match_id_hash, feature)
+    WHERE NOT regexp_full_match(feature, '(-[0-9]+|[0-9])_[rd]')
+    UNION ALL SELECT * FROM gaps""",
+)
+
 FEATURE_CATALOG = statement(
     shared.MODELLED_NESTED,
     shared.NESTED_FEATURES,

@@ -4,9 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidewise.ml.encoding import SideDifferences
+from sidewise.ml.encoding import SideDifferences, encode_features
 from sidewise.ml.preparation import Standardizer, StandardizerModel
-from sidewise.operators.splits import attach_labels, exclude_mode, stack_splits
+from sidewise.operators.splits import attach_labels, exclude_mode, stack_splits, with_label
 from sidewise.plans.project import Project
 from sidewise.session import materialize, scratch_folder
 from sidewise.sources.locations import Location
@@ -33,6 +33,12 @@ def flat_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_splits(train, test)
 
 
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label and all features of the nested matches of both splits, computed once."""
+    matches = with_label(exclude_mode(nested_matches(spark, data_dir)))
+    return materialize(encode_features(matches).rows)
+
+
 def training_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side differences of the wide train matches in the modes that are trained on."""
     return SideDifferences().transform(exclude_mode(read_table(spark, data_dir, "train_features")))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidewise.ml.encoding import SideDifferences, encode_features
+from sidewise.ml.encoding import SideDifferences
 from sidewise.ml.preparation import MeanImputer, Standardizer
 from sidewise.ml.stages import Identity
 from sidewise.operators.cells import numeric_columns
 from sidewise.operators.holdouts import holdout_rows, with_holdouts
 from sidewise.operators.splits import exclude_mode, only_split, stack_splits, with_label
-from sidewise.queries.inputs import flat_matches, nested_matches, new_folder
+from sidewise.queries.inputs import feature_vectors, flat_matches, new_folder
 from sidewise.schema import KEY, SCALAR_STATISTICS, SPLITS, TRAIN
+from sidewise.session import materialize
 from sidewise.sources.stored import store_tables
 from sidewise.sources.tables import read_table
 
@@ -40,7 +41,8 @@ def impute_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side differences of both splits, centred and scaled by those of train."""
-    differences = SideDifferences().transform(exclude_mode(flat_matches(spark, data_dir)))
+    matches = exclude_mode(flat_matches(spark, data_dir))
+    differences = materialize(SideDifferences().transform(matches))
     scaled = Standardizer().fit(only_split(differences, TRAIN)).transform(differences)
     columns = [f"get(features, {at}) AS {name}_scaled" for at, name in enumerate(SCALAR_STATISTICS)]
     return scaled.selectExpr("split", KEY, *columns)
@@ -48,7 +50,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's full feature vector, filled and standardised by the labelled train rows."""
-    rows = encode_features(with_label(exclude_mode(nested_matches(spark, data_dir)))).rows
+    rows = feature_vectors(spark, data_dir)
     labelled = only_split(rows, TRAIN).where(F.col("label").isNotNull())
     return Standardizer().fit(labelled).transform(rows)
 

@@ -1,28 +1,34 @@
 """A streaming query together with the stored table that it keeps current."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sidewise.session import overridden
 from sidewise.sources.locations import Location
 from sidewise.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that is ready to start. ``read`` returns its output as it stands."""
+    """A job that is ready to start. ``read`` returns its output as it stands.
+
+    ``settings`` are Spark settings that apply to this job alone.
+    """
 
     writer: DataStreamWriter
     folder: Location
     read: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
-        return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
+        with overridden(self.folder.spark, self.settings):
+            return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the output."""

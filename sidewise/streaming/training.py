@@ -1,6 +1,7 @@
 """Streams that keep the inputs of training current."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,15 @@ from sidewise.streaming.jobs import StreamJob, appending_job, snapshot_job
 
 _REPEAT_SALTS = 32
 
+# State that grows with the data belongs in RocksDB on local disk, not on the executors' heaps.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def match_feature_stream(lines: DataFrame, folder: Location) -> StreamJob:
     """Keep the side differences of every match current from raw lines.
@@ -52,7 +62,7 @@ def labelled_row_stream(
         .drop("salt")
         .dropDuplicates([KEY])
     )
-    return appending_job(features.join(labels, KEY), folder)
+    return replace(appending_job(features.join(labels, KEY), folder), settings=_LARGE_STATE)
 
 
 def scaler_statistics_stream(matches: DataFrame, folder: Location) -> StreamJob:
@@ -67,4 +77,4 @@ def scaler_statistics_stream(matches: DataFrame, folder: Location) -> StreamJob:
     def read() -> DataFrame:
         return name_positions(job.read(), columns).drop("position").fillna(0, ["n", "missing"])
 
-    return StreamJob(job.writer, folder, read)
+    return replace(job, read=read)

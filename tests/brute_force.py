@@ -17,8 +17,8 @@ def auc(scores: Sequence[float], labels: Sequence[int]) -> float | None:
 
 
 def log_loss(probabilities: Sequence[float], labels: Sequence[int]) -> float:
-    probabilities = np.asarray(probabilities)
-    return float(-np.log(np.where(np.asarray(labels) == 1, probabilities, 1 - probabilities)).mean())
+    p, labels = np.asarray(probabilities), np.asarray(labels)
+    return float(-np.log(np.where(labels == 1, p, 1 - p)).mean())
 
 
 def holdout(keys: Sequence[str], split: int, seed: int = 0) -> np.ndarray:

@@ -25,6 +25,7 @@ from tests.support import NAN, frame
 START = datetime(2024, 3, 1)
 
 _RECORD = to_arrow_schema(MATCH_SCHEMA)
+_HEROES = [1, 9, 10, 10, 11, 100, -3]
 _ITEMS = [
     "item_blade", "item_Blade", "item_blade ", "item_tango", "item_Tango", "item_flask", "item_",
     "n/a", "item_a.b `c`", "item_it's \"\\", "ítem_épée", "😀😀😀😀😀😀", "item_￮", None,
@@ -77,7 +78,7 @@ def random_match(rng: random.Random, key: str, split: str = "train", nan: Any =
         return {
             **{name: maybe(rng.randrange(-2, 30)) for name in PLAYER_SCALARS},
             **{f: maybe(rng.choice([nan, 0.0, rng.uniform(-5, 90)])) for f in FRACTIONAL_SCALARS},
-            "hero_id": maybe(rng.choice([1, 9, 10, 10, 11, 100, -3, 7 + novel, rng.randrange(300)])),
+            "hero_id": maybe(rng.choice([*_HEROES, 7 + novel, rng.randrange(300)])),
             "gold": maybe(rng.randrange(5000)),
             "roshans_killed": 0,
             "sen_placed": rng.choice([127, 3]) if novel else None,

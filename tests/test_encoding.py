@@ -21,7 +21,8 @@ def both_splits():
 
 
 def test_heroes_are_numbered_in_text_order(both_splits):
-    assert rows_of(categories.hero_counts(both_splits), KEY, "side", "hero_id", "position", "n") == [
+    counts = categories.hero_counts(both_splits)
+    assert rows_of(counts, KEY, "side", "hero_id", "position", "n") == [
         ("a", "d", 9, 3, 1),
         ("a", "d", 11, 2, 1),
         ("a", "r", 10, 0, 2),
@@ -48,7 +49,8 @@ def test_an_unseen_mode_has_only_zero_indicators(both_splits):
 
 
 def test_an_empty_first_seat_hides_only_the_anchored_counts():
-    records = matches(match("a", [holding(None), holding("item_x", "item_x")], [holding("item_tango")]))
+    r, d = [holding(None), holding("item_x", "item_x")], [holding("item_tango")]
+    records = matches(match("a", r, d))
     assert rows_of(categories.item_counts(records)) == [("a", "r", "x", 2)]
     assert rows_of(categories.anchored_item_counts(records)) == [
         ("a", "d", True, [], []),

@@ -80,6 +80,6 @@ def test_the_auc_agrees_with_brute_force_across_many_ranges(spark, seed):
 
 
 def test_ranks_are_shared_by_near_ties():
-    merits = frame("name string, merit double", ("a", 0.3), ("b", 0.1 + 0.2), ("c", 0.1), ("d", None))
-    ranks = merits.select("name", rank_by(F.col("merit")))
+    merits = [("a", 0.3), ("b", 0.1 + 0.2), ("c", 0.1), ("d", None)]
+    ranks = frame("name string, merit double", *merits).select("name", rank_by(F.col("merit")))
     assert rows_of(ranks) == [("a", 1), ("b", 1), ("c", 3), ("d", None)]

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sidewise.operators import neighbors
+from sidewise.operators import clusters
 from sidewise.operators.neighbors import APPROXIMATE, nearest_neighbors, neighbor_vote
 from sidewise.schema import KEY
 from tests import brute_force
@@ -13,6 +13,7 @@ RNG = np.random.default_rng(5)
 CLOUDS = {
     "clusters": RNG.normal(size=(1500, 3)) + 20 * RNG.integers(0, 4, (1500, 1)),
     "ties on a grid": RNG.integers(0, 6, (1500, 3)) * 0.1,
+    "all but equal": 1 + RNG.normal(size=(1500, 3)) * 1e-12,
     "a third are copies": RNG.standard_cauchy((1500, 8)) * (RNG.random((1500, 1)) > 1 / 3),
 }
 
@@ -32,24 +33,26 @@ def _search(queries, candidates, k, **settings):
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_the_search_is_exact_across_many_cells_and_tiles(monkeypatch, cloud):
-    monkeypatch.setattr(neighbors, "_TILE_ROWS", 60)
+def test_the_search_is_exact_across_many_clusters_and_tiles(monkeypatch, cloud):
+    monkeypatch.setattr(clusters, "_TILE_ROWS", 60)
     queries, candidates = CLOUDS[cloud][:200], CLOUDS[cloud][200:]
-    assert _search(queries, candidates, 25, cell_rows=50) == _true_neighbors(queries, candidates, 25)
+    found = _search(queries, candidates, 25, cluster_rows=50)
+    assert found == _true_neighbors(queries, candidates, 25)
 
 
-def test_the_approximate_search_finds_most_neighbors_among_many_cells():
+def test_the_approximate_search_finds_most_neighbors_among_many_clusters():
     points = RNG.normal(size=(20_100, 21))
     queries, candidates = points[:100], points[100:]
-    found = _search(queries, candidates, 20, reach=APPROXIMATE, cell_rows=100)
+    found = _search(queries, candidates, 20, reach=APPROXIMATE, cluster_rows=100)
     true = {(query, neighbor) for query, _, neighbor in _true_neighbors(queries, candidates, 20)}
     assert sum((query, neighbor) in true for query, _, neighbor in found) >= 0.85 * len(true)
 
 
 def test_fewer_candidates_than_wanted_are_all_returned():
-    points = CLOUDS["clusters"]
-    assert _search(points[:2], points[2:9], 100, cell_rows=2) == _true_neighbors(points[:2], points[2:9], 100)
-    assert _search(points[:0], points[:9], 100, cell_rows=2) == []
+    queries, candidates = CLOUDS["clusters"][:2], CLOUDS["clusters"][2:9]
+    found = _search(queries, candidates, 100, cluster_rows=2)
+    assert found == _true_neighbors(queries, candidates, 100)
+    assert _search(queries[:0], candidates, 100, cluster_rows=2) == []
 
 
 def test_a_vote_is_the_share_of_wins_and_null_without_neighbors():

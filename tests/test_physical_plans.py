@@ -27,7 +27,8 @@ from tests.support import physical_plan
     ],
 )
 def test_features_need_neither_a_shuffle_nor_python(spark, odd_tables, query):
-    assert not re.search("Exchange|EvalPython|InArrow", physical_plan(query(spark, odd_tables.path)))
+    plan = physical_plan(query(spark, odd_tables.path))
+    assert not re.search("Exchange|EvalPython|InArrow", plan)
 
 
 @pytest.mark.parametrize(

@@ -155,7 +155,8 @@ def test_approx_roc_auc_is_within_its_tolerance(spark, tables):
 def test_approx_nearest_neighbors_finds_most_true_neighbors(spark, large_tables):
     rows = large_tables.pandas(models_sql.DIFFERENCE_VECTORS).set_index(KEY)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    scaled = [brute_force.standardize(np.stack(p.features), np.stack(train.features)) for p in (test, train)]
+    queries, candidates = np.stack(test.features), np.stack(train.features)
+    scaled = (brute_force.standardize(points, candidates) for points in (queries, candidates))
     distances = np.sqrt(brute_force.squared_distances(*scaled))
 
     result = neighbors.approx_nearest_neighbors(spark, large_tables.path).toArrow().to_pandas()

@@ -78,7 +78,10 @@ def test_a_label_is_attached_once_whichever_side_comes_first(deliver, folder):
 
 def test_scaler_statistics_equal_one_pass_over_all_rows(deliver, folder):
     schema = "game_mode bigint, x double, constant double, empty double"
-    for rows in [(22, 1.0, 0.1, None), (16, 99.0, 5.0, 1.0)], [(22, NAN, 0.1, NAN), (22, 2.0, 0.1, None)]:
+    for rows in (
+        [(22, 1.0, 0.1, None), (16, 99.0, 5.0, 1.0)],
+        [(22, NAN, 0.1, NAN), (22, 2.0, 0.1, None)],
+    ):
         table = scaler_statistics_stream(deliver(frame(schema, *rows)), folder).catch_up()
     assert rows_of(table) == [
         ("constant", 3, 0, 0.1, 1.0),
