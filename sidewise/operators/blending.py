@@ -66,6 +66,18 @@ def best_runs(runs: DataFrame, leaderboard: DataFrame, count: int = 3) -> DataFr
     return best.select("model", "file_name", "public_score")
 
 
+def condense(predictions: DataFrame) -> DataFrame:
+    """Only the lowest and highest usable probability per file and key, which decide its value."""
+    usable = usable_probability()
+    extremes = F.array_distinct(F.array(F.min(usable), F.max(usable)))
+    return (
+        predictions.groupBy("file_name", KEY)
+        .agg(extremes.alias("extremes"))
+        .select("file_name", KEY, F.explode("extremes").alias(PROBABILITY))
+        .dropna()
+    )
+
+
 def file_values(predictions: DataFrame, file_names: Sequence[str | None]) -> DataFrame:
     """One row per key, from a single shuffle.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sidewise.operators.blending import (
     BLEND_MODELS,
+    condense,
     file_values,
     latest_runs,
     mean_of_values,
@@ -52,7 +53,7 @@ class LiveBlend:
         first_batch_of = self._newest_files()
 
         current = rows.where(F.col("file_name").isin(*first_batch_of))
-        self._predictions.append(current.select("file_name", KEY, PROBABILITY).distinct(), batch_id)
+        self._predictions.append(condense(current), batch_id)
 
         def blend(predictions: DataFrame) -> DataFrame:
             values = file_values(predictions, list(first_batch_of))

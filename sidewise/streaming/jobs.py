@@ -11,6 +11,10 @@ from sidewise.session import overridden
 from sidewise.sources.locations import Location
 from sidewise.sources.stored import StoredTable
 
+# Every partition of a job's state writes files in every batch. Their number is fixed at its start.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -50,5 +54,6 @@ def appending_job(rows: DataFrame, folder: Location) -> StreamJob:
 def snapshot_job(aggregate: DataFrame, folder: Location) -> StreamJob:
     """Replace a stored table with the whole of a small streaming aggregate after each batch."""
     table = StoredTable(folder / "table", aggregate.schema)
-    writer = aggregate.writeStream.outputMode("complete")
-    return StreamJob(writer.foreachBatch(lambda rows, _: table.replace(rows)), folder, table.read)
+    writer = aggregate.writeStream.foreachBatch(lambda rows, _: table.replace(rows))
+    settings = {STATE_PARTITIONS: str(_SMALL_STATE_PARTITIONS)}
+    return StreamJob(writer.outputMode("complete"), folder, table.read, settings)

@@ -11,8 +11,9 @@ from sidewise.operators.sides import difference_columns
 from sidewise.operators.splits import exclude_mode, with_label
 from sidewise.plans.merging import MatchStore
 from sidewise.schema import KEY, OUTCOME
+from sidewise.session import core_count
 from sidewise.sources.locations import Location
-from sidewise.streaming.jobs import StreamJob, appending_job, snapshot_job
+from sidewise.streaming.jobs import STATE_PARTITIONS, StreamJob, appending_job, snapshot_job
 
 _REPEAT_SALTS = 32
 
@@ -45,24 +46,28 @@ def labelled_row_stream(
     targets: DataFrame,
     folder: Location,
     statistics: Sequence[str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Write a training row as soon as both a match and its outcome have arrived.
 
     Either may come first, by any length of time, so nothing is ever evicted from the join's
     state; only the few columns of the output enter it. Repeated outcomes are dropped in salted
     groups first, so that a flood of one outcome does not all reach one task.
+
+    The state has one partition per core unless told otherwise, and keeps that number for good.
     """
     features = exclude_mode(matches).select(
         KEY, "game_time", *difference_columns(matches, statistics)
     )
     labels = (
         with_label(targets.select(KEY, OUTCOME).dropna())
-        .withColumn("salt", F.spark_partition_id() % _REPEAT_SALTS)
+        .withColumn("salt", F.floor(F.rand(seed=0) * _REPEAT_SALTS))
         .dropDuplicates([KEY, "salt"])
         .drop("salt")
         .dropDuplicates([KEY])
     )
-    return replace(appending_job(features.join(labels, KEY), folder), settings=_LARGE_STATE)
+    settings = _LARGE_STATE | {STATE_PARTITIONS: str(state_partitions or core_count(folder.spark))}
+    return replace(appending_job(features.join(labels, KEY), folder), settings=settings)
 
 
 def scaler_statistics_stream(matches: DataFrame, folder: Location) -> StreamJob:
