@@ -65,6 +65,10 @@ class FeatureEncoderModel(Stage, Model):
         """The entries of the vectors that this stage makes."""
         return [Feature(*feature) for feature in self["features"]]
 
+    def feature_table(self, matches: DataFrame) -> FeatureTable:
+        """The vectors of some matches together with their catalog."""
+        return FeatureTable(self.transform(matches), self.catalog)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         dense = [feature.name for feature in self.catalog if not feature.is_count]
         vocabulary = [feature.name for feature in self.catalog if feature.is_count]
@@ -98,8 +102,7 @@ class FeatureEncoderModel(Stage, Model):
 
 def encode_features(matches: DataFrame, encoder: FeatureEncoder | None = None) -> FeatureTable:
     """Learn the features of some matches and apply them to those same matches."""
-    fitted = (encoder or FeatureEncoder()).fit(matches)
-    return FeatureTable(fitted.transform(matches), fitted.catalog)
+    return (encoder or FeatureEncoder()).fit(matches).feature_table(matches)
 
 
 def _carried(matches: DataFrame) -> list[str]:

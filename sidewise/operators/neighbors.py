@@ -44,9 +44,9 @@ def nearest_neighbors(
     Returns the query's key, ``neighbor_rank``, ``neighbor_id``, ``distance`` and the neighbour's
     columns in ``carry``. Squared distances that agree to nine decimals are ordered by key.
 
-    A cluster is visited if its border is within ``reach`` times the query's bound. ``EXACT``
-    misses nothing. In many dimensions few neighbours lie far beyond a border, so
-    ``APPROXIMATE`` finds about nine in ten of them in a small share of the clusters.
+    A cluster is visited if it was probed, or if its border is within ``reach`` times the query's
+    bound. ``EXACT`` misses nothing. In many dimensions few neighbours lie far beyond a border,
+    so ``APPROXIMATE`` finds over nine in ten of them in a small share of the clusters.
     """
     point = [F.col(key).cast("string").alias("id"), "features"]
     # Of many candidates at one point, only the first k by key can be anyone's neighbours.
@@ -57,7 +57,7 @@ def nearest_neighbors(
     visitors = materialize(queries.select(*point, probes, F.lit(math.inf).alias("bound")))
     if len(clusters.sizes) > 1:
         bounded = visitors.drop("bound").join(_bounds(clusters, visitors, k), "id", "left")
-        in_reach = _clusters_in_reach(clusters.centres, reach)
+        in_reach = F.array_union("clusters", _clusters_in_reach(clusters.centres, reach))
         visitors = materialize(bounded.fillna(math.inf, "bound").withColumn("clusters", in_reach))
 
     schema = candidates.selectExpr("id", "id AS neighbor_id", "0D AS squared", *carry).schema

@@ -38,8 +38,16 @@ class UpsertTable:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table without its superseded rows."""
-        self.table.replace(self.read())
+        """Fold the newer segments into one, without their superseded rows.
+
+        A segment that outweighs all later ones together is left alone, so the bulk of the table
+        is rewritten only after as much data again has arrived.
+        """
+        sizes = [segment.size() for segment in self.table.segments()]
+        for start, size in enumerate(sizes):
+            if size <= sum(sizes[start + 1 :]):
+                self.table.replace(self._newest(self.table.read(start)), start)
+                return
 
     def read(self, *columns: Column | str) -> DataFrame:
         """The current row of every key.
@@ -49,4 +57,7 @@ class UpsertTable:
         rows = self.table.read()
         if columns:
             rows = rows.select(*self._key, *self._version, *columns)
+        return self._newest(rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self._key, [F.desc(name) for name in self._version])

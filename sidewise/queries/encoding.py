@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sidewise.ml.encoding import FeatureEncoder, encode_features
 from sidewise.operators import categories, domains
 from sidewise.operators.catalog import catalog_frame, learn_catalog
-from sidewise.operators.splits import exclude_mode
+from sidewise.operators.splits import exclude_mode, only_split
 from sidewise.queries.inputs import flat_matches, nested_matches
+from sidewise.schema import TRAIN
 
 
 def attributes_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +15,8 @@ def attributes_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The heroes and modes are those of train, for both splits. Counts of 0 are not listed.
     """
-    return encode_features(exclude_mode(flat_matches(spark, data_dir))).to_long()
+    matches = exclude_mode(flat_matches(spark, data_dir))
+    return FeatureEncoder().fit(only_split(matches, TRAIN)).feature_table(matches).to_long()
 
 
 def hero_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import atexit
 import posixpath
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,8 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def create_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -36,18 +39,22 @@ def create_session(
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some settings of a session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
+
+    def apply(values: Mapping[str, str | None]) -> None:
+        for name, value in values.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
 
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            apply(settings)
+            yield
+        finally:
+            apply(before)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.

@@ -41,6 +41,10 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when files here are added, removed or resized."""
         content = self._file_system.getContentSummary(self._hadoop_path)

@@ -53,16 +53,14 @@ class StoredTable:
     With a ``schema``, a table that was never written reads as empty instead of failing.
     """
 
-    _REPLACEMENT = "all"
-
     def __init__(self, folder: Location, schema: StructType | str | None = None):
         self._folder = folder
         self._schema = schema
         self._log = CommitLog(folder)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, self._REPLACEMENT)
+    def replace(self, rows: DataFrame, start: int = 0) -> None:
+        """Put these rows in place of the whole table, or of its segments from ``start`` on."""
+        self._write(rows, f"from-{start}")
 
     def append(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add a batch of rows, unless a batch with this id has been added before."""
@@ -73,18 +71,19 @@ class StoredTable:
         """Whether a batch with this id has been added."""
         return any(commit.label == f"batch-{batch_id}" for commit in self._log.commits())
 
-    def segments(self) -> list[str]:
-        """The folders that make up the table: its last replacement and the batches since."""
-        paths: list[str] = []
-        for commit in self._log.commits():
-            if commit.label == self._REPLACEMENT:
-                paths.clear()
-            paths.append(commit.folder.path)
-        return paths
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        reader, segments = self._folder.spark.read, self.segments()
+    def segments(self) -> list[Location]:
+        """The folders that make up the table, oldest first."""
+        folders: list[Location] = []
+        for label, folder in self._log.commits():
+            if label.startswith("from-"):
+                del folders[int(label.removeprefix("from-")) :]
+            folders.append(folder)
+        return folders
+
+    def read(self, start: int = 0) -> DataFrame:
+        """The table, or its segments from ``start`` on. Later writes do not change the frame."""
+        reader = self._folder.spark.read
+        segments = [segment.path for segment in self.segments()[start:]]
         if self._schema is not None:
             return reader.schema(self._schema).parquet(*segments)
         if not segments:

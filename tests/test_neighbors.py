@@ -45,7 +45,8 @@ def test_the_approximate_search_finds_most_neighbors_among_many_clusters():
     queries, candidates = points[:100], points[100:]
     found = _search(queries, candidates, 20, reach=APPROXIMATE, cluster_rows=100)
     true = {(query, neighbor) for query, _, neighbor in _true_neighbors(queries, candidates, 20)}
-    assert sum((query, neighbor) in true for query, _, neighbor in found) >= 0.85 * len(true)
+    assert len(found) == len(true)
+    assert sum((query, neighbor) in true for query, _, neighbor in found) >= 0.9 * len(true)
 
 
 def test_fewer_candidates_than_wanted_are_all_returned():

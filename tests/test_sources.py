@@ -62,6 +62,16 @@ def test_upserts_keep_the_highest_version_across_compaction(folder):
     assert rows_of(upserts.read()) == [("a", 5), ("b", 2)]
 
 
+def test_compaction_leaves_the_bulk_of_a_table_alone(spark, folder):
+    upserts = UpsertTable(StoredTable(folder), ["id"], ["version"], max_segments=3)
+    upserts.upsert(spark.range(20_000).selectExpr("id", "1 AS version"), "bulk")
+    (bulk,) = upserts.table.segments()
+    for version in (0, 3, 2):
+        upserts.upsert(frame("id bigint, version int", (7, version)), version)
+    assert upserts.table.segments()[:-1] == [bulk]
+    assert rows_of(upserts.read().groupBy("version").count()) == [(1, 19_999), (3, 1)]
+
+
 def test_csv_files_read_back_exactly(spark, folder):
     texts = [None, "", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "#note", KEY, "ключ"]
     numbers = [None, NAN, 1e-300, -0.5, 0.1 + 0.2, 1e22, 0.0, 1.0, 2.0]
