@@ -16,14 +16,14 @@ from sidewise.schema import (
     CONSUMABLES,
     FRACTIONAL_SCALARS,
     ITEM_PREFIX_LENGTH,
-    PLAYER_METRICS,
+    METRICS,
     PLAYER_SCALARS,
     SEATS,
     SIDES,
     STATISTICS,
 )
 
-PLAYER_FIELDS = (*PLAYER_SCALARS, *PLAYER_METRICS, "items")
+PLAYER_FIELDS = (*PLAYER_SCALARS, *METRICS, "items")
 
 # The fields that a player's record does not hold as such: the field each is made from, and how.
 _DERIVED_FIELDS: dict[str, tuple[str, Callable[[str], str]]] = {

@@ -7,7 +7,7 @@ from sidewise.operators.catalog import MATCH_COLUMNS
 from sidewise.operators.joins import Block, assemble_blocks
 from sidewise.operators.splits import exclude_mode, only_split, outcomes, stack_splits, with_label
 from sidewise.queries.inputs import nested_matches, new_folder
-from sidewise.schema import KEY, OUTCOME, PLAYER_METRICS, PLAYER_SCALARS, SIDES, TEST, TRAIN
+from sidewise.schema import KEY, OUTCOME, METRICS, PLAYER_SCALARS, SIDES, TEST, TRAIN
 from sidewise.sources.stored import store_tables
 from sidewise.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def unnest_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per seated player, with the six metrics and the names of the items held."""
-    return records.player_rows(nested_matches(spark, data_dir), [*PLAYER_METRICS, "items"])
+    return records.player_rows(nested_matches(spark, data_dir), [*METRICS, "items"])
 
 
 def extract_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from sidewise.queries import shared_sql as shared
 from sidewise.queries.shared_sql import each, statement
-from sidewise.schema import PLAYER_METRICS, PLAYER_SCALARS, SCALAR_STATISTICS, STATISTICS
+from sidewise.schema import METRICS, PLAYER_SCALARS, SCALAR_STATISTICS, STATISTICS
 
 _MATCH_COLUMNS = ", ".join(shared.MATCH_COLUMNS)
 
@@ -13,7 +13,7 @@ MATCH_FEATURES = statement(
 _SEAT_COLUMNS = ", ".join(
     f"any_value({name}) FILTER (side = '{side}' AND seat = {seat}) AS {side}{seat}_{name}"
     for side, seat in shared.SEAT_NAMES
-    for name in (*PLAYER_SCALARS, *PLAYER_METRICS, "items")
+    for name in (*PLAYER_SCALARS, *METRICS, "items")
 )
 WIDE_ROWS = f"""
     SELECT split, match_id_hash, if(split = 'train', targets.radiant_win, NULL) AS radiant_win,
@@ -31,7 +31,7 @@ UNNEST_PLAYERS = statement(
 PLAYER_METRICS = statement(
     shared.ALL_NESTED,
     shared.NESTED_SEATS,
-    f"SELECT split, match_id_hash, side, seat, {', '.join(PLAYER_METRICS)}, items FROM seats",
+    f"SELECT split, match_id_hash, side, seat, {', '.join(METRICS)}, items FROM seats",
 )
 
 EXTRACT_TARGETS = "SELECT match_id_hash, targets.* FROM train_matches WHERE targets IS NOT NULL"

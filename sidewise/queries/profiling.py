@@ -11,7 +11,7 @@ from sidewise.operators.records import player_rows
 from sidewise.operators.sides import difference_columns
 from sidewise.operators.splits import exclude_mode, stack_splits
 from sidewise.queries.inputs import nested_matches, new_folder
-from sidewise.schema import KEY, PLAYER_METRICS, STATISTICS
+from sidewise.schema import KEY, METRICS, STATISTICS
 from sidewise.sources.stored import StoredTable
 from sidewise.sources.tables import read_table
 
@@ -70,6 +70,6 @@ def outliers_by_hero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """A robust range for each player metric, by repeating the three-sigma filter to its end."""
-    players = player_rows(read_table(spark, data_dir, "train_matches"), PLAYER_METRICS)
-    trimmed = outliers.trim_until_stable(expression_cells(players, PLAYER_METRICS), PLAYER_METRICS)
+    players = player_rows(read_table(spark, data_dir, "train_matches"), METRICS)
+    trimmed = outliers.trim_until_stable(expression_cells(players, METRICS), METRICS)
     return trimmed.withColumnRenamed("name", "metric")

@@ -36,14 +36,14 @@ PLAYER_SCALARS = (
 FRACTIONAL_SCALARS = ("max_mana", "x", "y", "stuns", "teamfight_participation")
 
 # The numbers derived from a player's logs and maps.
-PLAYER_METRICS = (
+METRICS = (
     "ability_level", "max_hero_hit", "purchase_count", "count_ability_use", "damage_dealt",
     "damage_received",
 )
 
 # What can be added up over a side: everything but the hero and its position on the map.
 SCALAR_STATISTICS = tuple(name for name in PLAYER_SCALARS if name not in ("hero_id", "x", "y"))
-STATISTICS = SCALAR_STATISTICS + PLAYER_METRICS
+STATISTICS = SCALAR_STATISTICS + METRICS
 
 # Inventory ids are item names behind a prefix such as "item_".
 ITEM_PREFIX_LENGTH = 5

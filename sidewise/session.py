@@ -29,6 +29,7 @@ def create_session(
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

@@ -1,9 +1,12 @@
 """Fixtures: one Spark session, and the folders of tables that the queries are checked on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
@@ -14,6 +17,9 @@ from sidewise.sources.locations import Location
 from tests.made_up import write_odd_tables
 from tests.support import Tables
 
+MADE_UP = "made-up"
+CONCURRENT_QUERIES = 5
+
 settings.register_profile(
     "spark",
     max_examples=5,
@@ -35,8 +41,9 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "tables" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables") or ["made-up", "sf0.01"]
-        metafunc.parametrize("tables", names, indirect=True, scope="session")
+        fixed = metafunc.definition.get_closest_marker("on_tables")
+        names = fixed.args if fixed else metafunc.config.getoption("tables") or [MADE_UP, "sf0.01"]
+        metafunc.parametrize("tables", names, indirect=True)
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -48,6 +55,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -56,26 +64,48 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> Tables:
-    folder = tmp_path_factory.mktemp("made-up")
+    folder = tmp_path_factory.mktemp(MADE_UP)
     write_odd_tables(folder)
     return Tables(folder)
 
 
 @pytest.fixture(scope="session")
-def large_tables(data_root: Path) -> Tables:
-    return Tables(data_root / "sf0.1")
+def tables_named(odd_tables: Tables) -> Callable[[str], Tables]:
+    def tables(name: str) -> Tables:
+        return odd_tables if name == MADE_UP else Tables(Path(os.environ["TEST_DATA_DIR"], name))
 
+    return cache(tables)
 
-@pytest.fixture(scope="session")
-def tables(request: pytest.FixtureRequest, odd_tables: Tables, data_root: Path) -> Tables:
-    return odd_tables if request.param == "made-up" else Tables(data_root / request.param)
+
+@pytest.fixture
+def tables(request: pytest.FixtureRequest, tables_named: Callable[[str], Tables]) -> Tables:
+    return tables_named(request.param)
+
+
+@pytest.fixture(scope="module")
+def running_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, tables_named: Callable[[str], Tables]
+) -> Iterator[dict[tuple, Future]]:
+    """Start every query that a module checks. One at a time, they would leave most cores idle."""
+
+    def run(query: Callable, path: str) -> pa.Table:
+        return query(spark, path).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        yield {
+            (query, name): pool.submit(run, query, tables_named(name).path)
+            for query, name in dict.fromkeys((case["result"], case["tables"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, running_queries: dict, tables: Tables) -> pa.Table:
+    """What the query that a test is parametrized with returns for ``tables``."""
+    return running_queries[request.param, request.node.callspec.params["tables"]].result()
 
 
 @pytest.fixture

@@ -58,12 +58,12 @@ def column_of(result: DataFrame, column: str) -> list:
     return [value for _, value in rows_of(result, KEY, column)]
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: pa.Table, expected: pa.Table) -> None:
     """Equal columns and, in any order, equal rows; doubles may differ by rounding error."""
-    assert result.columns == expected.column_names, (result.columns, expected.column_names)
+    assert result.column_names == expected.column_names, result.column_names
     ours, theirs = (
         _in_order(zip(*(column.to_pylist() for column in table)))
-        for table in (result.toArrow(), expected)
+        for table in (result, expected)
     )
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
     for our_row, their_row in zip(ours, theirs):

@@ -50,4 +50,4 @@ def test_a_saved_pipeline_gives_the_same_rows(spark, odd_tables, tmp_path):
     fitted = Pipeline(stages=stages).fit(train)
     fitted.save(str(tmp_path / "model"))
     loaded = PipelineModel.load(str(tmp_path / "model"))
-    assert_same_table(loaded.transform(test), fitted.transform(test).toArrow())
+    assert_same_table(loaded.transform(test).toArrow(), fitted.transform(test).toArrow())

@@ -1,7 +1,10 @@
 """The queries that SQL cannot state, against brute force or against known outcomes."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -20,7 +23,7 @@ from sidewise.queries import (
     submissions,
     submissions_sql,
 )
-from sidewise.schema import KEY, PLAYER_METRICS, PROBABILITY, SCALAR_STATISTICS, STATISTICS
+from sidewise.schema import KEY, METRICS, PROBABILITY, SCALAR_STATISTICS, STATISTICS
 from tests import brute_force
 
 GOLD_IN_DIFFERENCES = SCALAR_STATISTICS.index("gold")
@@ -39,8 +42,7 @@ class Matrices:
         self.holdouts = [brute_force.holdout(self.keys, split) for split in range(10)]
 
     def probabilities(self, result: pd.DataFrame) -> np.ndarray:
-        """The probabilities of a result that must have one row per test match."""
-        result = result.sort_values(KEY)
+        """The probabilities of a sorted result that must have one row per test match."""
         assert list(result[KEY]) == self.test_keys
         assert result[PROBABILITY].between(0, 1).all()
         return result[PROBABILITY].to_numpy()
@@ -63,19 +65,113 @@ def _rank_correlation(a, b) -> float:
     return np.corrcoef(pd.Series(a).rank(), pd.Series(b).rank())[0, 1]
 
 
-def test_logistic_weights(spark, tables):
+def _by_key(result: pa.Table) -> pd.DataFrame:
+    return result.to_pandas().sort_values(KEY)
+
+
+def checks(query):
+    """Give a test the ``result`` of a query."""
+    return pytest.mark.parametrize("result", [query], indirect=True)
+
+
+@checks(jobs.train_models)
+@pytest.mark.on_tables("sf0.1")
+def test_all_four_models_are_validated_and_refitted(result, tables):
+    data = Matrices(tables, preparation_sql.PREPARE_MATRIX)
+    results = dict(list(_by_key(result).groupby("model")))
+    assert set(results) == {"LR", "RF", "NB", "LGBM"}
+
+    def naive_bayes(*parts):
+        return brute_force.sigmoid(brute_force.naive_bayes_log_odds(*parts))
+
+    for tag, score in {"LR": _logistic, "NB": naive_bayes}.items():
+        expected = score(data.train, data.labels, data.test)
+        assert data.probabilities(results[tag]) == approx(expected, abs=1e-7)
+        aucs = data.holdout_aucs(score)
+        assert list(results[tag].cv_auc_mean.unique()) == [approx(np.mean(aucs), abs=1e-6)]
+        assert list(results[tag].cv_auc_std.unique()) == [approx(np.std(aucs), abs=1e-6)]
+
+    gold_auc = brute_force.auc(data.train[:, GOLD_IN_MATRIX], data.labels)
+    for rows in (results["RF"], results["LGBM"]):
+        assert rows.cv_auc_mean.between(gold_auc - 0.03, gold_auc + 0.08).all()
+        assert _rank_correlation(data.probabilities(rows), data.test[:, GOLD_IN_MATRIX]) > 0.65
+
+
+@checks(jobs.raw_to_submission)
+@pytest.mark.on_tables("sf0.1")
+def test_raw_files_become_a_blend_of_three_models(result, tables):
+    gold = tables.pandas(
+        f"FROM ({jobs_sql.BUILD_FEATURES}) WHERE split = 'test' AND feature = 'gold_diff'"
+    ).sort_values(KEY)
+    rows = _by_key(result)
+    assert list(rows[KEY]) == list(gold[KEY])
+    members = rows[["lr_prob", "xgb_prob", "lgbm_prob"]].to_numpy()
+    assert ((members >= 0) & (members <= 1)).all()
+    assert list(rows[PROBABILITY]) == approx(members.mean(axis=1))
+    assert _rank_correlation(rows.xgb_prob, gold.value) > 0.6
+    assert _rank_correlation(rows.lgbm_prob, gold.value) > 0.6
+
+
+@checks(models.ordered_boosting)
+@pytest.mark.on_tables("made-up")
+def test_long_boosting_follows_the_gold_difference(result, tables):
+    data = Matrices(tables, preparation_sql.PREPARE_MATRIX)
+    probabilities = data.probabilities(_by_key(result))
+    assert _rank_correlation(probabilities, data.test[:, GOLD_IN_MATRIX]) > 0.6
+
+
+@pytest.mark.parametrize(
+    ("result", "tags", "margin"),
+    [(models.random_forest, ["RF"], 0.02), (models.boosted_trees, ["LGBM", "XGB"], 0.04)],
+    indirect=["result"],
+)
+@pytest.mark.on_tables("sf0.1")
+def test_trees_rival_the_gold_difference_on_a_holdout(result, tables, tags, margin):
+    data = Matrices(tables, models_sql.DIFFERENCE_VECTORS)
+    held = data.holdouts[0]
+    gold_auc = brute_force.auc(data.train[held, GOLD_IN_DIFFERENCES], data.labels[held])
+    scored = _by_key(result)
+    for tag in tags:
+        rows = scored[scored.model == tag] if "model" in scored else scored
+        assert list(rows[KEY]) == list(data.keys[held])
+        assert list(rows.label) == list(data.labels[held])
+        assert -margin < brute_force.auc(rows[PROBABILITY], rows.label) - gold_auc < 0.07
+        assert brute_force.log_loss(rows[PROBABILITY], rows.label) < 0.68
+
+
+@checks(neighbors.approx_nearest_neighbors)
+@pytest.mark.on_tables("sf0.1")
+def test_most_approximate_neighbors_are_true_ones(result, tables):
+    rows = tables.pandas(models_sql.DIFFERENCE_VECTORS).set_index(KEY)
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    queries, candidates = np.stack(test.features), np.stack(train.features)
+    scaled = (brute_force.standardize(points, candidates) for points in (queries, candidates))
+    distances = np.sqrt(brute_force.squared_distances(*scaled))
+
+    pairs = result.to_pandas()
+    query, found = test.index.get_indexer(pairs[KEY]), train.index.get_indexer(pairs.neighbor_id)
+    np.testing.assert_allclose(pairs.distance, distances[query, found], atol=1e-9)
+    assert not pairs.duplicated([KEY, "neighbor_id"]).any()
+    assert set(pairs[KEY]) == set(test.index)
+    hits = pairs.distance <= np.sort(distances)[query, 99] + 1e-9
+    assert hits.sum() >= 0.9 * 100 * len(test)
+
+
+@checks(models.logistic_weights)
+def test_the_weights_are_the_penalised_optimum(result, tables):
     data = Matrices(tables, models_sql.DIFFERENCE_VECTORS)
     scaled = brute_force.standardize(data.train, data.train)
     terms = [*(f"{name}_diff" for name in SCALAR_STATISTICS), "intercept"]
     expected = dict(zip(terms, brute_force.logistic_weights(scaled, data.labels)))
-    assert dict(models.logistic_weights(spark, tables.path).collect()) == approx(expected, abs=1e-7)
+    assert dict(result.to_pandas().to_numpy()) == approx(expected, abs=1e-7)
 
 
-def test_cross_validate_logistic_scales_by_the_fitting_rows_alone(spark, tables):
+@checks(models.cross_validate_logistic)
+def test_each_holdout_is_scaled_by_its_fitting_rows_alone(result, tables):
     data = Matrices(tables, models_sql.DIFFERENCE_VECTORS)
-    result = models.cross_validate_logistic(spark, tables.path).toPandas().sort_values(KEY)
+    scored = _by_key(result)
     for split, held in enumerate(data.holdouts):
-        rows = result[result.split_no == split]
+        rows = scored[scored.split_no == split]
         scaled = brute_force.standardize(data.train, data.train[~held])
         expected = _logistic(scaled[~held], data.labels[~held], scaled[held])
         assert list(rows[KEY]) == list(data.keys[held])
@@ -85,141 +181,70 @@ def test_cross_validate_logistic_scales_by_the_fitting_rows_alone(spark, tables)
         assert list(rows.split_auc.dropna().unique()) == ([] if auc is None else [approx(auc)])
 
 
-def test_tune_logistic_penalty(spark, tables):
+@checks(models.tune_logistic_penalty)
+def test_the_best_penalty_has_the_highest_mean_auc(result, tables):
     data = Matrices(tables, models_sql.DIFFERENCE_VECTORS)
     data.train = brute_force.standardize(data.train, data.train)
-    result = sorted(models.tune_logistic_penalty(spark, tables.path).collect())
-    assert [row.c for row in result] == [0.001, 0.01, 0.1, 1.0]
-    for row in result:
-        aucs = data.holdout_aucs(lambda *parts, c=row.c: _logistic(*parts, c))
+    rows = sorted(result.to_pandas().itertuples(index=False))
+    assert [row.c for row in rows] == [0.001, 0.01, 0.1, 1.0]
+    for row in rows:
+        aucs = data.holdout_aucs(partial(_logistic, c=row.c))
         assert (row.splits_scored, row.auc_mean) == (len(aucs), approx(np.mean(aucs), abs=1e-6))
-    assert [row for row in result if row.is_best] == [max(result, key=lambda row: row.auc_mean)]
+    assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.auc_mean)]
 
 
-def test_linear_discriminant(spark, tables):
+@checks(models.linear_discriminant)
+def test_discriminant_probabilities(result, tables):
     data = Matrices(tables, models_sql.DIFFERENCE_VECTORS)
     train, test = (brute_force.standardize(rows, data.train) for rows in (data.train, data.test))
     expected = brute_force.sigmoid(brute_force.discriminant_log_odds(train, data.labels, test))
-    result = models.linear_discriminant(spark, tables.path).toPandas()
-    assert data.probabilities(result) == approx(expected, abs=1e-8)
+    assert data.probabilities(_by_key(result)) == approx(expected, abs=1e-8)
 
 
-def test_logistic_submission(spark, tables):
+@checks(models.logistic_submission)
+def test_logistic_probabilities_on_all_features(result, tables):
     data = Matrices(tables, preparation_sql.PREPARE_MATRIX)
-    result = models.logistic_submission(spark, tables.path).toPandas()
     expected = _logistic(data.train, data.labels, data.test)
-    assert data.probabilities(result) == approx(expected, abs=1e-7)
+    assert data.probabilities(_by_key(result)) == approx(expected, abs=1e-7)
 
 
-def test_stack_models(spark, tables):
-    cases = tables.pandas(submissions_sql.STACKING_CASES)
+@checks(submissions.stack_models)
+def test_the_stacked_model_scores_only_complete_rows(result, tables):
+    cases, rows = tables.pandas(submissions_sql.STACKING_CASES), _by_key(result)
     columns = ["lr_prob", "xgb_prob", "lgbm_prob"]
-    aligned = tables.pandas(submissions_sql.ALIGN_PREDICTIONS).sort_values(KEY)[columns].to_numpy()
-    result = submissions.stack_models(spark, tables.path).toPandas().sort_values(KEY)
-    np.testing.assert_array_equal(result[columns], aligned)
+    aligned = _by_key(tables.arrow(submissions_sql.ALIGN_PREDICTIONS))[columns].to_numpy()
+    np.testing.assert_array_equal(rows[columns], aligned)
     complete = ~np.isnan(aligned).any(axis=1)
     expected = _logistic(np.stack(cases.features), cases.label.to_numpy(), aligned[complete])
-    assert list(result[PROBABILITY][complete]) == approx(expected, abs=1e-7)
-    assert result[PROBABILITY][~complete].isna().all()
+    assert list(rows[PROBABILITY][complete]) == approx(expected, abs=1e-7)
+    assert rows[PROBABILITY][~complete].isna().all()
 
 
-def test_trim_outliers_until_stable(spark, tables):
+@checks(profiling.trim_outliers_until_stable)
+def test_each_metric_is_trimmed_to_the_end(result, tables):
     players = tables.pandas(matches_sql.PLAYER_METRICS).query("split == 'train'")
-    result = profiling.trim_outliers_until_stable(spark, tables.path).collect()
-    assert [row.metric for row in result] == list(PLAYER_METRICS)
-    for metric, *figures in result:
+    assert result["metric"].to_pylist() == list(METRICS)
+    for metric, *figures in result.to_pandas().to_numpy():
         values = players[metric].dropna()
         passes, kept = brute_force.trim(values)
         counts = [passes, len(values) - len(kept), len(kept)]
         assert figures == approx([*counts, kept.min(), kept.max(), kept.mean(), kept.std()], 1e-10)
 
 
-def test_approx_column_profile_is_within_five_percent(spark, tables):
+@checks(profiling.approx_column_profile)
+def test_estimated_distinct_counts_are_within_five_percent(result, tables):
     exact = tables.pandas(profiling_sql.EXACT_COLUMN_PROFILE)
-    result = profiling.approx_column_profile(spark, tables.path).toPandas()
-    both = exact.merge(result, on=["split", "column_name", "row_count", "missing"])
+    both = exact.merge(result.to_pandas(), on=["split", "column_name", "row_count", "missing"])
     assert len(both) == len(exact) == len(result)
     assert ((both.approx_uniques - both.uniques).abs() <= np.maximum(2, both.uniques / 20)).all()
     assert ((both.approx_uniques == 0) == (both.uniques == 0)).all()
     assert (both.approx_uniques <= both.row_count - both.missing).all()
 
 
-def test_approx_roc_auc_is_within_its_tolerance(spark, tables):
+@checks(evaluation.approx_roc_auc)
+def test_estimated_aucs_are_within_their_tolerance(result, tables):
     exact = tables.pandas(evaluation_sql.POOLED_ROC_AUC).sort_values("model")
-    result = evaluation.approx_roc_auc(spark, tables.path).toPandas().sort_values("model")
+    estimates = result.to_pandas().sort_values("model")
     counts = ["model", "wins", "losses"]
-    np.testing.assert_array_equal(result[counts], exact[counts])
-    np.testing.assert_allclose(result.approx_auc, exact.auc, rtol=0, atol=0.002)
-
-
-def test_approx_nearest_neighbors_finds_most_true_neighbors(spark, large_tables):
-    rows = large_tables.pandas(models_sql.DIFFERENCE_VECTORS).set_index(KEY)
-    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    queries, candidates = np.stack(test.features), np.stack(train.features)
-    scaled = (brute_force.standardize(points, candidates) for points in (queries, candidates))
-    distances = np.sqrt(brute_force.squared_distances(*scaled))
-
-    result = neighbors.approx_nearest_neighbors(spark, large_tables.path).toArrow().to_pandas()
-    query, found = test.index.get_indexer(result[KEY]), train.index.get_indexer(result.neighbor_id)
-    np.testing.assert_allclose(result.distance, distances[query, found], atol=1e-9)
-    assert not result.duplicated([KEY, "neighbor_id"]).any()
-    assert set(result[KEY]) == set(test.index)
-    hits = result.distance <= np.sort(distances)[query, 99] + 1e-9
-    assert hits.sum() >= 0.9 * 100 * len(test)
-
-
-@pytest.mark.parametrize(
-    ("query", "tags", "margin"),
-    [(models.random_forest, ["RF"], 0.02), (models.boosted_trees, ["LGBM", "XGB"], 0.04)],
-)
-def test_trees_rival_the_gold_difference_on_a_holdout(spark, large_tables, query, tags, margin):
-    data = Matrices(large_tables, models_sql.DIFFERENCE_VECTORS)
-    held = data.holdouts[0]
-    gold_auc = brute_force.auc(data.train[held, GOLD_IN_DIFFERENCES], data.labels[held])
-    result = query(spark, large_tables.path).toPandas().sort_values(KEY)
-    for tag in tags:
-        rows = result[result.model == tag] if "model" in result else result
-        assert list(rows[KEY]) == list(data.keys[held])
-        assert list(rows.label) == list(data.labels[held])
-        assert -margin < brute_force.auc(rows[PROBABILITY], rows.label) - gold_auc < 0.07
-        assert brute_force.log_loss(rows[PROBABILITY], rows.label) < 0.68
-
-
-def test_train_models(spark, large_tables):
-    data = Matrices(large_tables, preparation_sql.PREPARE_MATRIX)
-    results = dict(list(jobs.train_models(spark, large_tables.path).toPandas().groupby("model")))
-    assert set(results) == {"LR", "RF", "NB", "LGBM"}
-
-    def naive_bayes(*parts):
-        return brute_force.sigmoid(brute_force.naive_bayes_log_odds(*parts))
-
-    for tag, score in {"LR": _logistic, "NB": naive_bayes}.items():
-        expected = score(data.train, data.labels, data.test)
-        assert data.probabilities(results[tag]) == approx(expected, abs=1e-7)
-        aucs = data.holdout_aucs(score)
-        assert list(results[tag].cv_auc_mean.unique()) == [approx(np.mean(aucs), abs=1e-6)]
-        assert list(results[tag].cv_auc_std.unique()) == [approx(np.std(aucs), abs=1e-6)]
-
-    gold_auc = brute_force.auc(data.train[:, GOLD_IN_MATRIX], data.labels)
-    for rows in (results["RF"], results["LGBM"]):
-        assert rows.cv_auc_mean.between(gold_auc - 0.03, gold_auc + 0.08).all()
-        assert _rank_correlation(data.probabilities(rows), data.test[:, GOLD_IN_MATRIX]) > 0.65
-
-
-def test_raw_to_submission(spark, large_tables):
-    gold = large_tables.pandas(
-        f"FROM ({jobs_sql.BUILD_FEATURES}) WHERE split = 'test' AND feature = 'gold_diff'"
-    ).sort_values(KEY)
-    result = jobs.raw_to_submission(spark, large_tables.path).toPandas().sort_values(KEY)
-    assert list(result[KEY]) == list(gold[KEY])
-    members = result[["lr_prob", "xgb_prob", "lgbm_prob"]].to_numpy()
-    assert ((members >= 0) & (members <= 1)).all()
-    assert list(result[PROBABILITY]) == approx(members.mean(axis=1))
-    assert _rank_correlation(result.xgb_prob, gold.value) > 0.6
-    assert _rank_correlation(result.lgbm_prob, gold.value) > 0.6
-
-
-def test_ordered_boosting_follows_the_gold_difference(spark, odd_tables):
-    data = Matrices(odd_tables, preparation_sql.PREPARE_MATRIX)
-    result = models.ordered_boosting(spark, odd_tables.path).toPandas()
-    assert _rank_correlation(data.probabilities(result), data.test[:, GOLD_IN_MATRIX]) > 0.6
+    np.testing.assert_array_equal(estimates[counts], exact[counts])
+    np.testing.assert_allclose(estimates.approx_auc, exact.auc, rtol=0, atol=0.002)

@@ -21,6 +21,6 @@ def _stated_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_matches_its_statement(spark, tables, query, statement):
-    assert_same_table(query(spark, tables.path), tables.arrow(statement))
+@pytest.mark.parametrize(("result", "statement"), list(_stated_queries()), indirect=["result"])
+def test_query_matches_its_statement(result, tables, statement):
+    assert_same_table(result, tables.arrow(statement))

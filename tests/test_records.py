@@ -77,7 +77,7 @@ def test_nested_and_wide_matches_give_the_same_features(spark, odd_tables):
     nested = spark.read.parquet(f"{odd_tables.path}/train_matches.parquet")
     wide = flatten_matches(nested)
     assert len(wide.columns) == 2 + 5 + 10 * 31
-    assert_same_table(encode_features(wide).to_long(), encode_features(nested).to_long().toArrow())
+    assert_same_table(*(encode_features(table).to_long().toArrow() for table in (wide, nested)))
 
 
 def test_the_excluded_mode_leaves_train_only(spark):

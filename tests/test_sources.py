@@ -78,7 +78,8 @@ def test_csv_files_read_back_exactly(spark, folder):
     table = frame(PREDICTIONS, *zip(texts, numbers))
     path = (folder / "table.csv").path
     csv_writer(table).save(path)
-    assert_same_table(read_csv(spark, path, table.schema, multiline=True), table.toArrow())
+    read_back = read_csv(spark, path, table.schema, multiline=True)
+    assert_same_table(read_back.toArrow(), table.toArrow())
 
 
 @pytest.mark.parametrize("text", [f"{PROBABILITY},{KEY}\n1,2\n", f"{KEY},{PROBABILITY}\na,high\n"])
