@@ -24,10 +24,11 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     features.store_features(project, train, test)
     runs = training.train_models(project)
 
+    scores = [(model, file_name, aucs.mean, aucs.deviation) for model, file_name, aucs in runs]
     schema = "model string, file_name string, cv_auc_mean double, cv_auc_std double"
     return (
         read_runs(project.submissions, [run.file_name for run in runs])
-        .join(F.broadcast(small_frame(spark, runs, schema)), "file_name")
+        .join(F.broadcast(small_frame(spark, scores, schema)), "file_name")
         .select("model", KEY, PROBABILITY, "cv_auc_mean", "cv_auc_std")
     )
 
