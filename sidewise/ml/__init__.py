@@ -1,4 +1,4 @@
-"""Stages that learn from data. All of them fit into a ``pyspark.ml.Pipeline`` and can be saved.
+"""Stages that learn from data. They fit into a ``pyspark.ml.Pipeline``; models can be saved.
 
 Vectors are plain ``array<double>`` columns named ``features``; labels are 0/1 in ``label``.
 """

@@ -57,7 +57,7 @@ class MeanImputerModel(Stage, Model):
         """From a table filled with marks: the ``column_name`` and ``value`` of each former gap."""
         gaps, names = self["gaps_column"], self.filled_columns
         return (
-            number_cells(filled, names, [*keep, gaps])
+            number_cells(filled.where(F.array_contains(gaps, True)), names, [*keep, gaps])
             .where(F.col(gaps)[F.col("position")])
             .select(*keep, pick(names, "string", "position").alias("column_name"), "value")
         )

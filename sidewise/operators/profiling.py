@@ -166,12 +166,19 @@ def _value_counts(
 
 
 def _first_rows_as_text(table: DataFrame, order_by: str, count: int) -> list[list[str | None]]:
-    """The first rows of a table as text, padded with rows of nulls if it is shorter."""
+    """The first rows of a table as text, padded with rows of nulls if it is shorter.
+
+    They are located by the ordering column alone, so that the scan of all columns can skip
+    nearly every file by its statistics.
+    """
+    order = F.col(sql.quoted(order_by))
+    last = table.select(order).orderBy(order).limit(count).agg(F.max(order)).scalar()
+    table = table.where(order.isNull() | (order <= last))
     values = [
         sql.value_of(field) if field.dataType == DoubleType() else f"string({sql.value_of(field)})"
         for field in table.schema
     ]
-    rows = table.orderBy(sql.quoted(order_by)).limit(count).selectExpr(*values).collect()
+    rows = table.orderBy(order).limit(count).selectExpr(*values).collect()
     texts = [[_as_text(value) for value in row] for row in rows]
     return texts + [[None] * len(values)] * (count - len(texts))
 

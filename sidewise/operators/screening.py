@@ -9,6 +9,7 @@ A line is set aside for the first of these reasons that applies:
 ``repeat``      an earlier line of its split has the same text
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,7 +80,8 @@ def screen_lines(lines: DataFrame, strict: bool = False) -> Screening:
     """Give a verdict on every ``line`` of every ``split``, and a ``line_id`` if it has none.
 
     The lines are parsed once, into a table in the shared folder. Only keys and digests are
-    shuffled to find repeats and conflicts. With ``strict``, an invalid line is an error.
+    shuffled to find repeats and conflicts. If those are few they are broadcast back, and else
+    joined on the unique line id. With ``strict``, an invalid line is an error.
     """
     spark = lines.sparkSession
     if "line_id" not in lines.columns:
@@ -147,7 +149,7 @@ def _has_mistyped_text(line: Column, record: Column) -> Column:
     one is parsed again to see the true types.
     """
 
-    def any_text(match: Column, test) -> Column:
+    def any_text(match: Column, test: Callable[[Column], Column]) -> Column:
         in_inventory = F.exists(
             match["players"], lambda player: F.exists(player["hero_inventory"]["id"], test)
         )

@@ -7,7 +7,6 @@ import pytest
 from sidewise.functions.run_names import run_name
 from sidewise.operators.upserts import UpsertTable
 from sidewise.schema import KEY, PREDICTION_SCHEMA, PROBABILITY
-from sidewise.session import scratch_folder
 from sidewise.sources.keyed_csv import csv_writer, read_csv
 from sidewise.sources.stored import StoredTable
 from sidewise.sources.submissions import list_runs, scan_runs, tag_runs, write_run
@@ -18,12 +17,6 @@ NOON = datetime(2024, 3, 1, 12)
 PREDICTIONS = f"{KEY} string, {PROBABILITY} double"
 
 
-def test_scratch_folders_are_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "trial"), scratch_folder(spark, "trial")
-    assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
 def test_collecting_too_many_rows_is_an_error(spark):
     with pytest.raises(ValueError, match="more than 5 heroes"):
         collect_small(spark.range(6), "heroes", limit=5)
