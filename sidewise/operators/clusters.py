@@ -27,6 +27,7 @@ from sidewise.session import core_count, materialize
 
 CLUSTER_ROWS = 2048
 
+_MAX_CLUSTERS = 100_000
 _MAX_CENTRE_ENTRIES = 1_500_000
 _CLUSTERING_PASSES = 2
 _TILE_ROWS = 8192
@@ -97,7 +98,7 @@ def nearest_clusters(centres: Broadcast, count: int) -> Column:
 def _find_centres(points: DataFrame, cluster_rows: int) -> np.ndarray:
     """Start from points chosen by hash, and improve them by a few passes of k-means."""
     size, width = points.agg(F.count("*"), F.max(F.array_size("features"))).first()
-    count = min(math.ceil(size / cluster_rows), _MAX_CENTRE_ENTRIES // width) if width else 1
+    count = min(math.ceil(size / cluster_rows), _MAX_CLUSTERS, _MAX_CENTRE_ENTRIES // (width or 1))
     if count <= 1:
         return np.zeros((1, width or 0))
     centres = as_matrix(points.orderBy(F.xxhash64("id")).limit(count).toArrow()["features"])

@@ -6,11 +6,14 @@ Rows reach the tasks as Arrow batches. Only sums whose size is set by the model
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import starmap
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 import sidewise
 from sidewise.session import core_count
@@ -26,7 +29,7 @@ _MAX_CELLS_PER_PARTITION = 16_000_000
 _TASKS_PER_CORE = 3
 _MIN_TASK_LIMIT = 256
 _MERGE_FAN_IN = 16
-_PARTIAL_SCHEMA = "task int, arrays binary"
+_SUMS = pa.schema({"task": pa.int32(), "number": pa.int32(), "value": pa.binary()})
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -59,43 +62,54 @@ def partitions_for(spark: SparkSession, cells: int) -> int:
     return max(1, worthwhile, math.ceil(cells / _MAX_CELLS_PER_PARTITION))
 
 
-def add_up(terms: Iterable[Arrays]) -> Arrays | None:
-    """The entry-wise sum of equally shaped lists of arrays; None if there are none."""
-    total = None
-    for term in terms:
-        total = term if total is None else [a + b for a, b in zip(total, term, strict=True)]
-    return total
+def add_up(terms: Iterable[tuple[int, Any]]) -> dict[int, Any]:
+    """The sum of the terms that have each number, in the order of the numbers."""
+    totals: dict[int, Any] = {}
+    for number, term in terms:
+        totals[number] = totals[number] + term if number in totals else term
+    return dict(sorted(totals.items()))
 
 
 def sum_over_batches(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], Arrays], partitions: int
-) -> Arrays | None:
-    """Sum the arrays that ``measure`` gives for every batch of rows; None without rows.
+    rows: DataFrame,
+    measure: Callable[[pa.RecordBatch], Arrays],
+    partitions: int,
+    finish: Callable[[int, np.ndarray], Any] | None = None,
+) -> list:
+    """Sum the arrays that ``measure`` gives for every batch of rows; nothing without rows.
 
     A few tasks per core share the frame's ``partitions``, so the number of partial sums follows
-    the cluster and not the data. They are merged in a tree, a handful at a time.
+    the cluster and not the data. Those are merged in a tree, a handful at a time. With
+    ``finish``, each total stays on the executors, and ``finish(number, total)`` comes back.
     """
-
-    def summing(terms_of: Callable[[pa.RecordBatch], Iterable[Arrays]]) -> Callable:
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = add_up(term for batch in batches if len(batch) for term in terms_of(batch))
-            if total is not None:
-                task_id = pa.array([TaskContext.get().partitionId()], pa.int32())
-                yield pa.record_batch({"task": task_id, "arrays": [pickle.dumps(total)]})
-
-        return task
-
-    tasks = min(partitions, max(_MIN_TASK_LIMIT, _TASKS_PER_CORE * core_count(rows.sparkSession)))
-    if tasks < partitions:
-        rows = rows.coalesce(tasks)
-    partials = rows.mapInArrow(summing(lambda batch: [measure(batch)]), _PARTIAL_SCHEMA)
+    cores = core_count(rows.sparkSession)
+    tasks = min(partitions, max(_MIN_TASK_LIMIT, _TASKS_PER_CORE * cores))
+    frame, terms_of = rows.coalesce(tasks), lambda batch: enumerate(measure(batch))
     while tasks > _MERGE_FAN_IN:
         tasks = math.ceil(tasks / _MERGE_FAN_IN)
-        merge = summing(lambda batch: unpickled(batch["arrays"]))
-        partials = partials.repartitionById(tasks, "task").mapInArrow(merge, _PARTIAL_SCHEMA)
-    return add_up(unpickled(partials.toArrow()["arrays"]))
+        frame, terms_of = _sum_in_tasks(frame, terms_of).repartitionById(tasks, "task"), _numbered
+    if finish and tasks > 1:
+        frame, terms_of = _sum_in_tasks(frame, terms_of).repartitionById(tasks, "number"), _numbered
+    return list(add_up(_numbered(_sum_in_tasks(frame, terms_of, finish).toArrow())).values())
 
 
 def unpickled(column: pa.Array | pa.ChunkedArray) -> Iterator:
     """The objects in a binary column that earlier tasks of the same job pickled."""
     return (pickle.loads(entry.as_buffer()) for entry in column)
+
+
+def _numbered(sums: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, Any]]:
+    return zip(sums["number"].to_pylist(), unpickled(sums["value"]))
+
+
+def _sum_in_tasks(rows: DataFrame, terms_of: Callable, finish: Callable | None = None) -> DataFrame:
+    """One row per task and number: the sum of the numbered terms of the task's batches."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = add_up(term for batch in batches if len(batch) for term in terms_of(batch))
+        if totals:
+            values = starmap(finish, totals.items()) if finish else totals.values()
+            origin = [TaskContext.get().partitionId()] * len(totals)
+            yield pa.record_batch([origin, list(totals), list(map(pickle.dumps, values))], _SUMS)
+
+    return rows.mapInArrow(task, from_arrow_schema(_SUMS))

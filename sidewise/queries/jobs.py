@@ -1,4 +1,4 @@
-"""The whole jobs, each run in a new project and reported from the files that it wrote."""
+"""The whole jobs, each run in a new project folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

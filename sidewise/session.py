@@ -110,10 +110,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Submit one independent Spark job per item at once, so that their stages interleave."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    """Run one independent Spark job per item, several at once, so that their stages interleave."""
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
