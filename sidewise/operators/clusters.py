@@ -102,7 +102,7 @@ def _find_centres(points: DataFrame, cluster_rows: int) -> np.ndarray:
     if count <= 1:
         return np.zeros((1, width or 0))
     centres = as_matrix(points.orderBy(F.xxhash64("id")).limit(count).toArrow()["features"])
-    partitions = partitions_for(points.sparkSession, size * width)
+    partitions = partitions_for(points.sparkSession, size, width)
     vectors = points.select("features").coalesce(partitions)
 
     def cluster_totals(batch: pa.RecordBatch) -> Arrays:

@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(sidewise)
 Arrays = list[np.ndarray]
 
 _MAX_CHUNK_CELLS = 1_000_000
+_ROW_COST_IN_CELLS = 40
 _MIN_CELLS_PER_PARTITION = 500_000
 _MAX_CELLS_PER_PARTITION = 16_000_000
 _TASKS_PER_CORE = 3
@@ -53,11 +54,12 @@ def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def partitions_for(spark: SparkSession, cells: int) -> int:
-    """How many partitions suit repeated passes over a matrix with this many cells.
+def partitions_for(spark: SparkSession, rows: int, width: int) -> int:
+    """How many partitions suit repeated passes over a matrix of this shape.
 
     Each must fit in memory, and be worth the fixed cost of a task.
     """
+    cells = rows * (width + _ROW_COST_IN_CELLS)
     worthwhile = min(cells // _MIN_CELLS_PER_PARTITION, core_count(spark))
     return max(1, worthwhile, math.ceil(cells / _MAX_CELLS_PER_PARTITION))
 

@@ -25,6 +25,7 @@ from tests.support import NAN, frame
 START = datetime(2024, 3, 1)
 
 _RECORD = to_arrow_schema(MATCH_SCHEMA)
+_PARTS = 3
 _HEROES = [1, 9, 10, 10, 11, 100, -3]
 _ITEMS = [
     "item_blade", "item_Blade", "item_blade ", "item_tango", "item_Tango", "item_flask", "item_",
@@ -114,7 +115,7 @@ def random_match(rng: random.Random, key: str, split: str = "train", nan: Any =
 
 
 def write_odd_tables(folder: Path) -> None:
-    """Write a small version of every table."""
+    """Write a small version of every table, each in several parts as on a cluster."""
     rng = random.Random(7)
     train_keys = ["both", "Case", "case", " padded ", "ключ", *(f"m{n}" for n in range(165))]
     test_keys = ["both", "T1", "t1 ", 'a,"b"', "#hash", "", *(f"t{n}" for n in range(30))]
@@ -136,7 +137,10 @@ def write_odd_tables(folder: Path) -> None:
         "leaderboard": _leaderboard(rng, sorted(set(submissions["file_name"].to_pylist()))),
     }
     for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(_PARTS):
+            rows = table.take(list(range(part, len(table), _PARTS)))
+            pq.write_table(rows, folder / f"{name}.parquet" / f"part-{part}.parquet")
 
 
 def _flat(records: list[dict]) -> pa.Table:

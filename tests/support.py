@@ -25,7 +25,8 @@ class Tables:
         self.path = str(folder)
         self._connection = duckdb.connect()
         for table in folder.glob("*.parquet"):
-            self._connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+            files = table / "*.parquet" if table.is_dir() else table
+            self._connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
 
     def arrow(self, statement: str) -> pa.Table:
         return self._connection.sql(statement).to_arrow_table()

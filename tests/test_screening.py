@@ -72,7 +72,8 @@ def test_repeats_keep_their_first_line_and_conflicts_none():
     assert rows_of(screening.rejected, "line_id", "line") == rows_of(train, "line_id", "line")[1:]
 
 
-def test_a_flood_of_copies_keeps_exactly_one():
+def test_a_flood_of_copies_too_large_to_broadcast_keeps_exactly_one(monkeypatch):
+    monkeypatch.setattr("sidewise.operators.screening.MAX_BROADCAST_ROWS", 100)
     screening = screen_lines(lines(*[WHOLE] * 5000).drop("line_id").repartition(7))
     counts = screening.verdicts.groupBy("verdict").count()
     assert rows_of(counts) == [("kept", 1), ("repeat", 4999)]
