@@ -24,11 +24,16 @@ cloudpickle.register_pickle_by_value(sidewise)
 Arrays = list[np.ndarray]
 
 _MAX_CHUNK_CELLS = 1_000_000
+
+# A partition holds 4 to 128 MB of doubles. Handling a row costs as much as a few dozen cells.
 _ROW_COST_IN_CELLS = 40
 _MIN_CELLS_PER_PARTITION = 500_000
 _MAX_CELLS_PER_PARTITION = 16_000_000
+
+# The floor keeps a cluster that is still acquiring its executors from running too few tasks.
 _TASKS_PER_CORE = 3
 _MIN_TASK_LIMIT = 256
+
 _MERGE_FAN_IN = 16
 _SUMS = pa.schema({"task": pa.int32(), "number": pa.int32(), "value": pa.binary()})
 
