@@ -70,10 +70,13 @@ def partitions_for(spark: SparkSession, rows: int, width: int) -> int:
 
 
 def add_up(terms: Iterable[tuple[int, Any]]) -> dict[int, Any]:
-    """The sum of the terms that have each number, in the order of the numbers."""
+    """The sum of the terms that have each number, in the order of the numbers.
+
+    Narrow terms are added as doubles, so that the order in which they arrive does not show.
+    """
     totals: dict[int, Any] = {}
     for number, term in terms:
-        totals[number] = totals[number] + term if number in totals else term
+        totals[number] = np.add(totals[number], term, dtype=float) if number in totals else term
     return dict(sorted(totals.items()))
 
 
