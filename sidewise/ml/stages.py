@@ -33,6 +33,26 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def __getitem__(self, name: str) -> Any:
         return self.getOrDefault(name)
 
+    def stages(self) -> list[Params]:
+        """The stages that this one is made of, if any."""
+        return []
+
+
+def describe(value: Any) -> Any:
+    """A stage's class and settings as plain values, which are equal for stages that work alike."""
+    if isinstance(value, list | tuple):
+        return [describe(entry) for entry in value]
+    if not isinstance(value, Params):
+        return value
+    # MLlib's default seeds, and the default column names that it makes of a stage's id, are random.
+    settings = [
+        (setting.name, chosen.replace(value.uid, "") if isinstance(chosen, str) else chosen)
+        for setting, chosen in value.extractParamMap().items()
+        if setting.name != "seed" or isinstance(value, Stage) or value.isSet(setting)
+    ]
+    parts = value.stages() if isinstance(value, Stage) else []
+    return describe([type(value).__name__, sorted(settings), parts])
+
 
 class Identity(Stage, Estimator, Model):
     """Stands in for any stage, fitted or not, that an experiment switches off."""

@@ -11,16 +11,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-import sidewise
 from sidewise.session import core_count
 
-# Task code travels with the tasks, so the executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sidewise)
-
 Arrays = list[np.ndarray]
 
 _MAX_CHUNK_CELLS = 1_000_000
@@ -29,6 +25,7 @@ _MAX_CHUNK_CELLS = 1_000_000
 _ROW_COST_IN_CELLS = 40
 _MIN_CELLS_PER_PARTITION = 500_000
 _MAX_CELLS_PER_PARTITION = 16_000_000
+_MAX_SMALL_PARTITIONS = 16
 
 # The floor keeps a cluster that is still acquiring its executors from running too few tasks.
 _TASKS_PER_CORE = 3
@@ -59,48 +56,46 @@ def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def partitions_for(spark: SparkSession, rows: int, width: int) -> int:
+def partitions_for(rows: int, width: int) -> int:
     """How many partitions suit repeated passes over a matrix of this shape.
 
-    Each must fit in memory, and be worth the fixed cost of a task.
+    Each must fit in memory, and be worth the fixed cost of a task. The number follows from the data
+    alone, because seeded fits draw their random numbers partition by partition.
     """
     cells = rows * (width + _ROW_COST_IN_CELLS)
-    worthwhile = min(cells // _MIN_CELLS_PER_PARTITION, core_count(spark))
+    worthwhile = min(cells // _MIN_CELLS_PER_PARTITION, _MAX_SMALL_PARTITIONS)
     return max(1, worthwhile, math.ceil(cells / _MAX_CELLS_PER_PARTITION))
 
 
-def add_up(terms: Iterable[tuple[int, Any]]) -> dict[int, Any]:
-    """The sum of the terms that have each number, in the order of the numbers.
-
-    Narrow terms are added as doubles, so that the order in which they arrive does not show.
-    """
-    totals: dict[int, Any] = {}
-    for number, term in terms:
-        totals[number] = np.add(totals[number], term, dtype=float) if number in totals else term
-    return dict(sorted(totals.items()))
+def sum_over_batches(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[np.ndarray]], partitions: int
+) -> Arrays:
+    """Sum the arrays that ``measure`` gives for every batch of rows; nothing without rows."""
+    return [*merge_over_batches(rows, lambda batch: enumerate(measure(batch)), partitions).values()]
 
 
-def sum_over_batches(
+def merge_over_batches(
     rows: DataFrame,
-    measure: Callable[[pa.RecordBatch], Arrays],
+    terms_of: Callable[[pa.RecordBatch], Iterable[tuple[int, Any]]],
     partitions: int,
-    finish: Callable[[int, np.ndarray], Any] | None = None,
-) -> list:
-    """Sum the arrays that ``measure`` gives for every batch of rows; nothing without rows.
-
-    A few tasks per core share the frame's ``partitions``, so the number of partial sums follows
-    the cluster and not the data. Those are merged in a tree, a handful at a time. With
-    ``finish``, each total stays on the executors, and ``finish(number, total)`` comes back.
+    merge: Callable[[Any, Any], Any] = np.add,
+    finish: Callable[[int, Any], Any] | None = None,
+) -> dict[int, Any]:
+    """Merge the numbered terms of all batches into one total per number, in that order.
+
+    A few tasks per core share the frame's ``partitions``, so the number of partial totals follows
+    the cluster and not the data. Those are merged in a tree, a handful at a time, and last by
+    number. Only each whole total is collected, or else what ``finish(number, total)`` makes of it.
     """
-    cores = core_count(rows.sparkSession)
-    tasks = min(partitions, max(_MIN_TASK_LIMIT, _TASKS_PER_CORE * cores))
-    frame, terms_of = rows.coalesce(tasks), lambda batch: enumerate(measure(batch))
-    while tasks > _MERGE_FAN_IN:
-        tasks = math.ceil(tasks / _MERGE_FAN_IN)
-        frame, terms_of = _sum_in_tasks(frame, terms_of).repartitionById(tasks, "task"), _numbered
-    if finish and tasks > 1:
-        frame, terms_of = _sum_in_tasks(frame, terms_of).repartitionById(tasks, "number"), _numbered
-    return list(add_up(_numbered(_sum_in_tasks(frame, terms_of, finish).toArrow())).values())
+    tasks = min(partitions, max(_MIN_TASK_LIMIT, _TASKS_PER_CORE * core_count(rows.sparkSession)))
+    frame = rows.coalesce(tasks)
+    while tasks > 1:
+        frame, terms_of = _merge_in_tasks(frame, terms_of, merge), _numbered
+        groups = math.ceil(tasks / _MERGE_FAN_IN)
+        dealt = (groups, "task") if groups > 1 else (tasks, "number")
+        frame, tasks = frame.repartitionById(*dealt), groups
+    totals = _merge_in_tasks(frame, terms_of, merge, finish).toArrow()
+    return dict(_numbered(totals.sort_by("number")))
 
 
 def unpickled(column: pa.Array | pa.ChunkedArray) -> Iterator:
@@ -112,11 +107,16 @@ def _numbered(sums: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, Any]]:
     return zip(sums["number"].to_pylist(), unpickled(sums["value"]))
 
 
-def _sum_in_tasks(rows: DataFrame, terms_of: Callable, finish: Callable | None = None) -> DataFrame:
-    """One row per task and number: the sum of the numbered terms of the task's batches."""
+def _merge_in_tasks(
+    rows: DataFrame, terms_of: Callable, merge: Callable, finish: Callable | None = None
+) -> DataFrame:
+    """One row per task and number: the total of the numbered terms of the task's batches."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = add_up(term for batch in batches if len(batch) for term in terms_of(batch))
+        totals: dict[int, Any] = {}
+        for batch in filter(len, batches):
+            for number, term in terms_of(batch):
+                totals[number] = merge(totals[number], term) if number in totals else term
         if totals:
             values = starmap(finish, totals.items()) if finish else totals.values()
             origin = [TaskContext.get().partitionId()] * len(totals)

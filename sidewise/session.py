@@ -11,9 +11,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import sidewise
+
+# Task code travels with the tasks, so the executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sidewise)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 

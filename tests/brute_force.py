@@ -72,6 +72,51 @@ def discriminant_log_odds(matrix: np.ndarray, labels: np.ndarray, scored: np.nda
     return (scored - middle) @ weights + np.log(len(wins) / len(losses))
 
 
+def boosted_log_odds(
+    matrix: np.ndarray,
+    labels: np.ndarray,
+    trees: int,
+    depth: int,
+    min_leaf_rows: int = 0,
+    symmetric: bool = False,
+) -> np.ndarray:
+    """Grow one tree after the other at step 0.1, trying every cut of every feature."""
+    log_odds = np.zeros(len(matrix))
+    cuts = [column > value for column in matrix.T for value in np.unique(column)]
+
+    def merit(rows: np.ndarray) -> float:
+        return (p - labels)[rows].sum() ** 2 / ((p * (1 - p))[rows].sum() + 1)
+
+    def gain(leaf: np.ndarray, cut: np.ndarray) -> float:
+        sides = leaf & cut, leaf & ~cut
+        is_allowed = min(side.sum() for side in sides) >= min_leaf_rows
+        return is_allowed * (sum(map(merit, sides)) - merit(leaf))
+
+    def best_cut(leaves: Sequence[np.ndarray]) -> np.ndarray:
+        gains = [sum(gain(leaf, cut) for leaf in leaves) for cut in cuts]
+        return cuts[np.argmax(gains)] & (max(gains) > 1e-9)
+
+    for _ in range(trees):
+        p, leaves = sigmoid(log_odds), [np.ones(len(matrix), bool)]
+        for _ in range(depth):
+            chosen = [best_cut(leaves if symmetric else [leaf]) for leaf in leaves]
+            leaves = [leaf & side for leaf, cut in zip(leaves, chosen) for side in (cut, ~cut)]
+        for leaf in leaves:
+            log_odds[leaf] += 0.1 * (labels - p)[leaf].sum() / ((p * (1 - p))[leaf].sum() + 1)
+    return log_odds
+
+
+def halvings(matrix: np.ndarray, labels: np.ndarray, names: Sequence[str]) -> list[tuple]:
+    """The columns used in each round of an elimination, with their weights."""
+    used, rounds = list(range(len(names))), []
+    while not rounds or len(rounds[-1][0]) > 1:
+        weights = logistic_weights(matrix[:, used], labels)
+        rounds.append((used, weights))
+        ranked = sorted((-round(abs(w), 6), names[at], at) for at, w in zip(used, weights))
+        used = [at for *_, at in ranked[: math.ceil(len(used) / 2)]]
+    return rounds
+
+
 def trim(values: Sequence[float]) -> tuple[int, np.ndarray]:
     """How often the three-sigma filter removes something, and what it leaves."""
     kept, passes = np.asarray(values), 0

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from sidewise.operators import matrices
-from sidewise.operators.matrices import sum_over_batches
+from sidewise.operators.matrices import merge_over_batches, sum_over_batches
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 11])
@@ -17,5 +17,7 @@ def test_every_total_is_complete_before_it_is_finished(spark, monkeypatch, parti
 
     expected = [sum(n**power for n in range(100)) for power in range(5)]
     assert np.concatenate(sum_over_batches(rows, power_sums, partitions)).tolist() == expected
-    finished = sum_over_batches(rows, power_sums, partitions, lambda at, total: (at, total.item()))
-    assert finished == list(enumerate(expected))
+    finished = merge_over_batches(
+        rows, lambda batch: enumerate(power_sums(batch)), partitions, finish=lambda _, t: [*t]
+    )
+    assert list(finished.items()) == [(power, [total]) for power, total in enumerate(expected)]

@@ -43,15 +43,15 @@ def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
 
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
     matrix = np.random.default_rng(0).normal(size=(200, 3))
-    rows, booster = vectors(matrix, matrix[:, 0] > 0), BoostedTrees(trees=3, depth=2)
+    rows, booster = vectors(matrix, matrix[:, 0] > 0), BoostedTrees(trees=3, depth=2, task_cells=0)
     undisturbed = booster.fit(rows)
-    one_pass = histograms.sum_over_batches
+    one_pass = histograms.merge_over_batches
 
-    def lose_blocks_first(*arguments):
+    def lose_blocks_first(*arguments, **options):
         blocks = spark._jsc.sc().env().blockManager().master()
         for rdd_id in spark._jsc.getPersistentRDDs().keySet():
             blocks.removeRdd(rdd_id, True)
-        return one_pass(*arguments)
+        return one_pass(*arguments, **options)
 
-    monkeypatch.setattr(histograms, "sum_over_batches", lose_blocks_first)
+    monkeypatch.setattr(histograms, "merge_over_batches", lose_blocks_first)
     assert booster.fit(rows)["trees"] == undisturbed["trees"]
