@@ -1,7 +1,7 @@
-"""Points grouped around centres, so that a distance join can skip most of its pairs.
+"""A two-level inverted file: points in large blocks, and within those in small cells.
 
-Points have a string ``id`` and a ``features`` vector. Only the centres are broadcast, and their
-size is capped. How good they are affects the speed of a join, never its result.
+Points have a string ``id`` and a ``features`` vector. A block is the unit that is shuffled, and a
+cell the unit that a search can skip. Only the blocks' centres are broadcast.
 """
 
 import math
@@ -25,106 +25,134 @@ from sidewise.operators.matrices import (
 )
 from sidewise.session import core_count, materialize
 
-CLUSTER_ROWS = 2048
+BLOCK_ROWS = 65_536
 
-_MAX_CLUSTERS = 100_000
-_MAX_CENTRE_ENTRIES = 1_500_000
-_CLUSTERING_PASSES = 2
-_TILE_ROWS = 8192
-_TILES_PER_TASK = 8
+_MAX_CENTRE_ENTRIES = 16_000_000
+_CLUSTERING_PASSES = 3
+_MIN_TILE_VISITS = 256
+_MAX_TILE_VISITS = 16_384
 
 
 @dataclass(frozen=True)
-class Clusters:
-    """Points as ``members``, each with the ``cluster`` of its nearest centre."""
+class InvertedFile:
+    """Points as ``members``, each in the ``block`` of its nearest centre and in a ``cell`` there.
+
+    A crowded block is cut at random into ``shards``, which have cells of their own.
+    """
 
     members: DataFrame
-    sizes: list[int]
+    size: int
+    shards: list[int]
     centres: Broadcast
 
     @classmethod
-    def of(cls, points: DataFrame, cluster_rows: int = CLUSTER_ROWS) -> "Clusters":
-        """Group points, which are read several times, into clusters of about the given size."""
-        found = _find_centres(points, cluster_rows)
+    def of(cls, points: DataFrame, block_rows: int, cell_rows: int) -> "InvertedFile":
+        """Index all points, which are read several times, in blocks and cells of such sizes."""
+        found = _block_centres(points, block_rows)
         centres = points.sparkSession.sparkContext.broadcast(found)
-        members = materialize(points.withColumn("cluster", nearest_clusters(centres, 1)[0]))
-        return cls(members, _rows_per_cluster(members, len(found)), centres)
+
+        @F.arrow_udf("int")
+        def nearest_block(vectors: pa.Array) -> pa.Array:
+            return pa.array(_nearest_centres(as_matrix(vectors), centres.value), pa.int32())
+
+        def with_cells(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("id")
+            cells = _cells(as_matrix(shard["features"]), math.ceil(len(shard) / cell_rows))
+            return shard.append_column("cell", pa.array(cells, pa.int32()))
+
+        placed = points.withColumn("block", F.lit(0))
+        if len(found) > 1:
+            placed = materialize(points.withColumn("block", nearest_block("features")))
+        sizes = _rows_per_block(placed, len(found))
+        shards = [math.ceil(size / (2 * block_rows)) for size in sizes]
+        placed = placed.withColumn("shard", _one_of(shards))
+        members = (
+            placed.repartition(max(sum(shards), 1), "block", "shard")
+            .groupBy("block", "shard")
+            .applyInArrow(with_cells, placed.withColumn("cell", F.lit(0)).schema.toNullable())
+        )
+        return cls(materialize(members), sum(sizes), shards, centres)
 
     def meet(
         self, visitors: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Call ``compare(visitors, members)`` for the ``clusters`` that each visitor lists.
+        """Call ``compare(visits, members)`` for each visitor's ``stops``: a block and a budget.
 
-        Both sides of a cluster are cut into shards of bounded size, and each pair of shards is
-        one call. So a cluster that is crowded on either side becomes many tasks.
+        A visitor is sent once to each shard of such a block, with that shard's share of the budget.
+        The visits of a block are cut into groups of bounded size, so a popular one is many tasks.
         """
-        visits = visitors.withColumn("cluster", F.explode("clusters")).drop("clusters")
-        sizes = {"visit": _rows_per_cluster(visits, len(self.sizes)), "member": self.sizes}
-        shards = {f"{s}_shard": [math.ceil(n / _TILE_ROWS) for n in sizes[s]] for s in sizes}
-        tiles = sum(a * b for a, b in zip(*shards.values()))
-        tasks = max(core_count(visits.sparkSession), tiles // _TILES_PER_TASK)
-
-        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-            owns, others = (pick(shards[side], "int", "cluster") for side in (own, other))
-            return (
-                rows.where(others > 0)
-                .withColumn(own, F.pmod(F.xxhash64("id"), owns).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), others - 1)))
-                .repartition(tasks, "cluster", *shards)
-                .groupBy("cluster", *shards)
-            )
-
+        shards = pick(self.shards, "int", "block")
+        visits = visitors.select("*", F.inline("stops")).drop("stops").where(shards > 0)
+        counts, cores = _rows_per_block(visits, len(self.shards)), core_count(visits.sparkSession)
+        per_group = min(max(sum(counts) / cores, _MIN_TILE_VISITS), _MAX_TILE_VISITS)
+        groups = [math.ceil(count / per_group) for count in counts]
+        first_tiles = np.cumsum([0, *np.multiply(groups, self.shards)]).tolist()
+        tile = pick(first_tiles, "int", "block") + F.col("group") * shards + F.col("shard")
+
+        def tiled(rows: DataFrame) -> GroupedData:
+            numbered = rows.withColumn("tile", tile)
+            return numbered.repartition(max(2 * first_tiles[-1], 1), "tile").groupBy("tile")
+
+        visits = visits.withColumns({"group": _one_of(groups), "budget": F.col("budget") / shards})
+        hosts = self.members.where(pick(groups, "int", "block") > 0)
         return (
-            tiled(visits, "visit_shard", "member_shard")
-            .cogroup(tiled(self.members, "member_shard", "visit_shard"))
+            tiled(visits.withColumn("shard", _each_of(self.shards)))
+            .cogroup(tiled(hosts.withColumn("group", _each_of(groups))))
             .applyInArrow(lambda ours, theirs: compare(ours, theirs), schema)
         )
 
 
-def nearest_clusters(centres: Broadcast, count: int) -> Column:
-    """The clusters with the centres nearest to a point's ``features``, in no order."""
-    if len(centres.value) <= count:
-        return F.sequence(F.lit(0), F.lit(len(centres.value) - 1))
+def _one_of(counts_by_block: list[int]) -> Column:
+    return F.pmod(F.xxhash64("id"), pick(counts_by_block, "int", "block")).cast("int")
 
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        clusters = _nearest_centres(as_matrix(vectors), centres.value, count).astype(np.int32)
-        offsets = np.arange(0, clusters.size + 1, count, np.int32)
-        return pa.ListArray.from_arrays(offsets, clusters.ravel())
 
-    return nearest("features")
+def _each_of(counts_by_block: list[int]) -> Column:
+    return F.explode(F.sequence(F.lit(0), pick(counts_by_block, "int", "block") - 1))
 
 
-def _find_centres(points: DataFrame, cluster_rows: int) -> np.ndarray:
+def _block_centres(points: DataFrame, block_rows: int) -> np.ndarray:
     """Start from points chosen by hash, and improve them by a few passes of k-means."""
     size, width = points.agg(F.count("*"), F.max(F.array_size("features"))).first()
-    count = min(math.ceil(size / cluster_rows), _MAX_CLUSTERS, _MAX_CENTRE_ENTRIES // (width or 1))
+    count = math.ceil(size / block_rows)
     if count <= 1:
         return np.zeros((1, width or 0))
+    if count * width > _MAX_CENTRE_ENTRIES:
+        raise ValueError(f"{count:,} centres are too many to broadcast; use larger blocks")
     centres = as_matrix(points.orderBy(F.xxhash64("id")).limit(count).toArrow()["features"])
-    partitions = partitions_for(points.sparkSession, size, width)
+    partitions = partitions_for(size, width)
     vectors = points.select("features").coalesce(partitions)
 
-    def cluster_totals(batch: pa.RecordBatch) -> Arrays:
-        matrix = as_matrix(batch["features"])
-        clusters = _nearest_centres(matrix, centres, 1).ravel()
-        sums = np.zeros_like(centres)
-        np.add.at(sums, clusters, matrix)
-        return [sums, np.bincount(clusters, minlength=len(centres))]
+    def totals(batch: pa.RecordBatch) -> Arrays:
+        return _totals_by_centre(as_matrix(batch["features"]), centres)
 
     for _ in range(_CLUSTERING_PASSES):
-        sums, counts = sum_over_batches(vectors, cluster_totals, partitions)
-        centres = sums[counts > 0] / counts[counts > 0, None]
+        centres = _means(*sum_over_batches(vectors, totals, partitions))
     return centres
 
 
-def _nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    nearest = np.empty((len(points), count), int)
-    for rows in row_chunks(len(points), len(centres)):
-        nearest[rows] = squared_distances(points[rows], centres).argpartition(count - 1)[:, :count]
-    return nearest
+def _cells(points: np.ndarray, count: int) -> np.ndarray:
+    """The same clustering within one shard."""
+    centres = points[np.random.default_rng(0).choice(len(points), count, replace=False)]
+    for _ in range(_CLUSTERING_PASSES):
+        centres = _means(*_totals_by_centre(points, centres))
+    return _nearest_centres(points, centres)
+
+
+def _totals_by_centre(points: np.ndarray, centres: np.ndarray) -> Arrays:
+    nearest, sums = _nearest_centres(points, centres), np.zeros_like(centres)
+    np.add.at(sums, nearest, points)
+    return [sums, np.bincount(nearest, minlength=len(centres))]
+
+
+def _means(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return sums[counts > 0] / counts[counts > 0, None]
+
+
+def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    chunks = row_chunks(len(points), len(centres))
+    return np.concatenate([squared_distances(points[rows], centres).argmin(1) for rows in chunks])
 
 
-def _rows_per_cluster(rows: DataFrame, clusters: int) -> list[int]:
-    counts = dict(rows.groupBy("cluster").count().collect())
-    return [counts.get(cluster, 0) for cluster in range(clusters)]
+def _rows_per_block(rows: DataFrame, blocks: int) -> list[int]:
+    counts = dict(rows.groupBy("block").count().collect())
+    return [counts.get(block, 0) for block in range(blocks)]

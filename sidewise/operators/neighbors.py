@@ -1,67 +1,89 @@
 """A k-nearest-neighbour join between two large tables, neither of which is broadcast.
 
-The candidates are clustered. Each query first probes a few nearby clusters, which bounds the
-distance to its k-th neighbour. It then visits the clusters whose border lies within that bound
-(Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). Tasks
-compare rows by matrix product, and emit only the pairs within the bound.
+The candidates are put in a two-level inverted file. Each query first searches the block nearest to
+it, which bounds the distance to its k-th neighbour. It is then sent, once each, to the other blocks
+whose border lies within that bound (Lu et al., "Efficient Processing of k Nearest Neighbor Joins
+using MapReduce", 2012). There it skips the cells that the triangle inequality rules out.
+
+That much misses nothing, but in many dimensions it rules out little. So the search can also be
+given a budget, of blocks and of comparisons, that grows with the square root of the table.
 """
 
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidewise.functions.numbers import snap
-from sidewise.operators.clusters import CLUSTER_ROWS, Clusters, nearest_clusters
+from sidewise.operators.clusters import BLOCK_ROWS, InvertedFile
 from sidewise.operators.groups import first_per_group
 from sidewise.operators.matrices import as_matrix, row_chunks, squared_distances
 from sidewise.schema import KEY, PROBABILITY
 from sidewise.session import materialize
 
-EXACT = 1.0
-APPROXIMATE = 0.36
-
-_PROBES = 8
 _TIE_DECIMALS = 9
 
 
+class Effort(NamedTuple):
+    """How hard each query searches among ``n`` candidates.
+
+    It visits its ``probes * sqrt(blocks)`` nearest blocks at most, and is compared with about
+    ``comparisons * sqrt(k * n)`` candidates: those of its nearest cells, and most in the nearest
+    blocks. Blocks hold about ``block_rows`` candidates, and cells about ``cell_rows``.
+    """
+
+    probes: float
+    comparisons: float
+    cell_rows: int
+    block_rows: int = BLOCK_ROWS
+
+
+EXACT = Effort(probes=math.inf, comparisons=math.inf, cell_rows=256)
+APPROXIMATE = Effort(probes=2.5, comparisons=2.5, cell_rows=32)
+
+
 def nearest_neighbors(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    reach: float = EXACT,
+    effort: Effort = EXACT,
     carry: Sequence[str] = (),
     key: str = KEY,
-    cluster_rows: int = CLUSTER_ROWS,
+    work: Accumulator | None = None,
 ) -> DataFrame:
     """The ``k`` candidates nearest to each query, by Euclidean distance between ``features``.
 
     Returns the query's key, ``neighbor_rank``, ``neighbor_id``, ``distance`` and the neighbour's
     columns in ``carry``. Squared distances that agree to nine decimals are ordered by key.
-
-    A cluster is visited if it was probed, or if its border is within ``reach`` times the query's
-    bound. ``EXACT`` misses nothing. In many dimensions few neighbours lie far beyond a border,
-    so ``APPROXIMATE`` finds over nine in ten of them in a small share of the clusters.
+    ``work`` counts the distances computed to candidates and cells, for tuning the ``effort``.
     """
     point = [F.col(key).cast("string").alias("id"), "features"]
     # Of many candidates at one point, only the first k by key can be anyone's neighbours.
     candidates = first_per_group(candidates.select(*point, *carry), ["features"], ["id"], k)
-    clusters = Clusters.of(materialize(candidates), cluster_rows)
-
-    probes = nearest_clusters(clusters.centres, _PROBES).alias("clusters")
-    visitors = materialize(queries.select(*point, probes, F.lit(math.inf).alias("bound")))
-    if len(clusters.sizes) > 1:
-        bounded = visitors.drop("bound").join(_bounds(clusters, visitors, k), "id", "left")
-        in_reach = F.array_union("clusters", _clusters_in_reach(clusters.centres, reach))
-        visitors = materialize(bounded.fillna(math.inf, "bound").withColumn("clusters", in_reach))
-
+    index = InvertedFile.of(materialize(candidates), effort.block_rows, effort.cell_rows)
     schema = candidates.selectExpr("id", "id AS neighbor_id", "0D AS squared", *carry).schema
-    pairs = clusters.meet(visitors, partial(_close_pairs, k, carry), schema.toNullable().toDDL())
+    budgets = _budgets(effort, k, index)
+
+    def search(visitors: DataFrame, ranks: slice) -> DataFrame:
+        routed = materialize(visitors.withColumn("stops", _stops(index, budgets, ranks)))
+        compare = partial(_search_tile, k, carry, work)
+        return index.meet(routed, compare, schema.toNullable().toDDL())
+
+    visitors = queries.select(*point)
+    pairs = search(visitors.withColumn("bound", F.lit(math.inf)), slice(1))
+    if len(budgets) > 1:
+        pairs = materialize(pairs)
+        nearest = first_per_group(pairs.select("id", "squared"), ["id"], ["squared"], k)
+        kth = nearest.groupBy("id").agg(F.when(F.count("*") == k, F.max("squared")).alias("bound"))
+        bounded = visitors.join(kth, "id", "left").fillna(math.inf, "bound")
+        pairs = pairs.union(search(bounded, slice(1, None)))
+
     order = Window.partitionBy("id").orderBy(snap(F.col("squared"), _TIE_DECIMALS), "neighbor_id")
     return pairs.select(
         F.col("id").alias(key),
@@ -72,84 +94,83 @@ def nearest_neighbors(
     ).where(F.col("neighbor_rank") <= k)
 
 
-def neighbor_vote(queries: DataFrame, labelled: DataFrame, k: int, key: str = KEY) -> DataFrame:
+def neighbor_vote(
+    queries: DataFrame, labelled: DataFrame, k: int, effort: Effort = EXACT, key: str = KEY
+) -> DataFrame:
     """For each query, the number of its ``neighbors`` and the mean of their labels."""
     votes = (
-        nearest_neighbors(queries, labelled, k, carry=["label"], key=key)
+        nearest_neighbors(queries, labelled, k, effort, carry=["label"], key=key)
         .groupBy(key)
         .agg(F.count("*").cast("int").alias("neighbors"), F.avg("label").alias(PROBABILITY))
     )
     return queries.select(key).join(votes, key, "left").fillna(0, "neighbors")
 
 
-def _bounds(clusters: Clusters, probes: DataFrame, k: int) -> DataFrame:
-    """Per query, the k-th smallest squared distance in its most promising shards of members."""
-
-    def smallest(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        points, others = as_matrix(visitors["features"]), as_matrix(members["features"])
-        count = min(k, len(others))
-        nearest = np.empty((len(points), count))
-        for rows in row_chunks(len(points), len(others)):
-            squared = np.partition(squared_distances(points[rows], others), count - 1)[:, :count]
-            nearest[rows] = squared + _margins(points[rows], others)
-        offsets = np.arange(0, nearest.size + 1, count, np.int32)
-        distances = pa.ListArray.from_arrays(offsets, nearest.ravel())
-        return pa.table({"id": visitors["id"], "squared": distances})
-
-    shards = clusters.meet(probes, smallest, "id string, squared array<double>")
-    ascending = F.sort_array(F.flatten(F.collect_list("squared")))
-    return (
-        first_per_group(shards, ["id"], [F.array_min("squared")], _PROBES)
-        .groupBy("id")
-        .agg(F.get(ascending, k - 1).alias("bound"))
-    )
+def _budgets(effort: Effort, k: int, index: InvertedFile) -> np.ndarray:
+    """The comparisons that a query may spend in its nearest block, in the next, and so on."""
+    blocks = len(index.shards)
+    shares = 1 / np.arange(1, math.ceil(min(blocks, effort.probes * math.sqrt(blocks))) + 1)
+    return effort.comparisons * math.sqrt(k * max(index.size, 1)) * shares / shares.sum()
 
 
-def _clusters_in_reach(centres: Broadcast, reach: float) -> Column:
-    """A query's own cluster, and those whose border with it is close enough to the query.
+def _stops(index: InvertedFile, budgets: np.ndarray, ranks: slice) -> Column:
+    """Of a query's blocks at some ranks of nearness, those whose border is within its bound.
 
-    The border of two clusters is the plane halfway between their centres. A point's distance
+    The border with its nearest block is the plane halfway between their centres. A point's distance
     to it is the difference of its squared distances to them, over twice their separation.
     """
+    centres = index.centres
 
-    @F.arrow_udf("array<int>")
-    def in_reach(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<block: int, budget: double>>")
+    def stops(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
         points, bounds, routes = as_matrix(vectors), bounds.to_numpy(), []
-        for rows in row_chunks(len(points), len(centres.value)):
-            squared = squared_distances(points[rows], centres.value)
-            margin = 2 * _margins(points[rows], centres.value)
-            homes = centres.value[squared.argmin(axis=1)]
-            separation = np.sqrt(squared_distances(homes, centres.value) + margin)
+        known = centres.value if centres.value.size else np.zeros_like(points[:1])
+        for rows in row_chunks(len(points), len(known)):
+            squared = squared_distances(points[rows], known)
+            margin = 2 * _margins(points[rows], known)
+            order = squared.argsort(axis=1, kind="stable")[:, : len(budgets)]
+            separation = np.sqrt(squared_distances(known[order[:, 0]], known) + margin)
             border = (squared - squared.min(axis=1, keepdims=True) - margin) / (2 * separation)
-            is_close = border <= reach * np.sqrt(bounds[rows, None])
-            routes += [np.flatnonzero(row).astype(np.int32) for row in is_close]
-        return pa.array(routes, pa.list_(pa.int32()))
+            is_close = np.take_along_axis(border, order, 1) <= np.sqrt(bounds[rows, None] + margin)
+            routes += [
+                list(zip(blocks[close].tolist(), budgets[ranks][close].tolist()))
+                for blocks, close in zip(order[:, ranks], is_close[:, ranks])
+            ]
+        return pa.array(routes, pa.list_(pa.struct({"block": pa.int32(), "budget": pa.float64()})))
 
-    return in_reach("features", "bound")
+    return stops("features", "bound")
 
 
-def _close_pairs(k: int, carry: Sequence[str], visitors: pa.Table, members: pa.Table) -> pa.Table:
-    """Pair each visitor with those of its k nearest members that are within its bound."""
+def _search_tile(
+    k: int, carry: Sequence[str], work: Accumulator | None, visits: pa.Table, members: pa.Table
+) -> pa.Table:
+    """Pair each visitor with its k nearest members within its bound, cell by cell."""
     members = members.sort_by("id")
-    points, others = as_matrix(visitors["features"]), as_matrix(members["features"])
-    bounds, found = visitors["bound"].to_numpy(), []
-    for rows in row_chunks(len(points), len(others)):
-        rough, margin = squared_distances(points[rows], others), _margins(points[rows], others)
-        limit = bounds[rows, None] + margin
-        is_close = rough <= limit
-        if np.count_nonzero(is_close) > 2 * k * len(rough):
-            is_close = rough <= np.minimum(limit, np.partition(rough, k - 1)[:, [k - 1]] + margin)
-
-        ours, theirs = np.divmod(np.flatnonzero(is_close), len(others))
-        squared = np.square(points[rows][ours] - others[theirs]).sum(axis=1)
-        is_among_first = np.arange(len(ours)) - np.searchsorted(ours, ours) < k
-        kept = np.lexsort([squared.round(_TIE_DECIMALS), ours])[is_among_first]
-        found.append((rows.start + ours[kept], theirs[kept], squared[kept]))
-
-    ours, theirs, squared = map(np.concatenate, zip(*found))
+    points, others = as_matrix(visits["features"]), as_matrix(members["features"])
+    numbers = members["cell"].to_numpy()
+    by_cell = numbers.argsort(kind="stable")
+    cells = np.split(by_cell, np.flatnonzero(np.diff(numbers[by_cell])) + 1)
+    centres = np.array([others[cell].mean(axis=0) for cell in cells])
+    sizes = np.array([len(cell) for cell in cells])
+
+    shortlist = _Shortlist(points, others, visits["bound"].to_numpy(), k)
+    affordable = _within_budget(points, centres, sizes, visits["budget"].to_numpy())
+    computed = affordable.size
+    for cell, centre, can_afford in zip(cells, centres, affordable):
+        radius = np.linalg.norm(others[cell] - centre, axis=1).max()
+        rows = np.flatnonzero(can_afford)
+        gap = np.linalg.norm(points[rows] - centre, axis=1) - radius
+        rows = rows[gap <= np.sqrt(shortlist.limits[rows])]
+        computed += len(rows) * len(cell)
+        for some in row_chunks(len(rows), len(cell)):
+            shortlist.offer(rows[some], cell)
+    if work is not None:
+        work.add(computed)
+
+    ours, theirs, squared = shortlist.trimmed()
     return pa.table(
         {
-            "id": visitors["id"].take(ours),
+            "id": visits["id"].take(ours),
             "neighbor_id": members["id"].take(theirs),
             "squared": squared,
             **{name: members[name].take(theirs) for name in carry},
@@ -157,6 +178,52 @@ def _close_pairs(k: int, carry: Sequence[str], visitors: pa.Table, members: pa.T
     )
 
 
+def _within_budget(
+    points: np.ndarray, centres: np.ndarray, sizes: np.ndarray, budgets: np.ndarray
+) -> np.ndarray:
+    """Per cell, the points that reach it, going by nearness, before their budget is spent."""
+    reached = np.empty((len(points), len(centres)), bool)
+    for rows in row_chunks(len(points), len(centres)):
+        order = squared_distances(points[rows], centres).argsort(axis=1)
+        spent = sizes[order].cumsum(axis=1) - sizes[order]
+        np.put_along_axis(reached[rows], order, spent < budgets[rows, None], axis=1)
+    return reached.T
+
+
+class _Shortlist:
+    """The nearest members seen so far by each point, and the ``limits`` that others must meet."""
+
+    def __init__(self, points: np.ndarray, others: np.ndarray, bounds: np.ndarray, k: int):
+        self._points, self._others, self._k = points, others, k
+        self._margins = _margins(points, others).ravel()
+        self.limits = bounds + self._margins
+        self._pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        self._untrimmed = 0
+
+    def offer(self, rows: np.ndarray, members: np.ndarray) -> None:
+        """Compare points with members by matrix product, and measure the close pairs precisely."""
+        points, others = self._points[rows], self._others[members]
+        ours, theirs = np.nonzero(squared_distances(points, others) <= self.limits[rows, None])
+        for some in row_chunks(len(ours), points.shape[1]):
+            offsets = points[ours[some]] - others[theirs[some]]
+            squared = np.einsum("ij,ij->i", offsets, offsets)
+            self._pairs.append((rows[ours[some]], members[theirs[some]], squared))
+        self._untrimmed += len(ours)
+        if self._untrimmed > self._k * len(self._points):
+            self.trimmed()
+
+    def trimmed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keep each point's k nearest, ties going to the first member, and tighten its limit."""
+        ours, theirs, squared = map(np.concatenate, zip(*self._pairs))
+        order = np.lexsort([theirs, squared.round(_TIE_DECIMALS), ours])
+        counts = np.bincount(ours, minlength=len(self._points))
+        rank = np.arange(len(order)) - np.repeat(counts.cumsum() - counts, counts)
+        last, kept = order[rank == self._k - 1], order[rank < self._k]
+        np.minimum.at(self.limits, ours[last], squared[last] + self._margins[ours[last]])
+        self._pairs, self._untrimmed = [(ours[kept], theirs[kept], squared[kept])], 0
+        return self._pairs[0]
+
+
 def _margins(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Per point, a margin that covers any tie and the error of ``squared_distances``."""
     lengths = np.square(points).sum(axis=1, keepdims=True) + np.square(others).sum(axis=1).max()

@@ -16,7 +16,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most of the 100 nearest training matches, for a small share of the comparisons."""
+    """Most of the 100 nearest training matches, each found among a shrinking share of them."""
     return _search(spark, data_dir, neighbors.APPROXIMATE)
 
 
@@ -27,8 +27,8 @@ def neighbor_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.neighbor_vote(test, train, NEIGHBORS)
 
 
-def _search(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
+def _search(spark: SparkSession, data_dir: str, effort: neighbors.Effort) -> DataFrame:
     train = materialize(training_differences(spark, data_dir))
     scaler = Standardizer().fit(train)
     test = scaler.transform(scoring_differences(spark, data_dir))
-    return neighbors.nearest_neighbors(test, scaler.transform(train), NEIGHBORS, reach)
+    return neighbors.nearest_neighbors(test, scaler.transform(train), NEIGHBORS, effort)

@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 
 from sidewise.operators import clusters
-from sidewise.operators.neighbors import APPROXIMATE, nearest_neighbors, neighbor_vote
+from sidewise.operators.neighbors import APPROXIMATE, EXACT, nearest_neighbors, neighbor_vote
+from sidewise.queries import models_sql
 from sidewise.schema import KEY
 from tests import brute_force
 from tests.support import rows_of, vectors
 
+TINY_BLOCKS = EXACT._replace(block_rows=2)
 RNG = np.random.default_rng(5)
 CLOUDS = {
     "clusters": RNG.normal(size=(1500, 3)) + 20 * RNG.integers(0, 4, (1500, 1)),
@@ -33,27 +35,45 @@ def _search(queries, candidates, k, **settings):
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_the_search_is_exact_across_many_clusters_and_tiles(monkeypatch, cloud):
-    monkeypatch.setattr(clusters, "_TILE_ROWS", 60)
+def test_the_search_is_exact_across_many_blocks_cells_and_tiles(monkeypatch, cloud):
+    monkeypatch.setattr(clusters, "_MAX_TILE_VISITS", 150)
     queries, candidates = CLOUDS[cloud][:200], CLOUDS[cloud][200:]
-    found = _search(queries, candidates, 25, cluster_rows=50)
+    found = _search(queries, candidates, 25, effort=EXACT._replace(block_rows=120, cell_rows=10))
     assert found == _true_neighbors(queries, candidates, 25)
 
 
 def test_the_approximate_search_finds_most_neighbors_among_many_clusters():
     points = RNG.normal(size=(20_100, 21))
     queries, candidates = points[:100], points[100:]
-    found = _search(queries, candidates, 20, reach=APPROXIMATE, cluster_rows=100)
+    found = _search(queries, candidates, 20, effort=APPROXIMATE._replace(comparisons=5))
     true = {(query, neighbor) for query, _, neighbor in _true_neighbors(queries, candidates, 20)}
     assert len(found) == len(true)
     assert sum((query, neighbor) in true for query, _, neighbor in found) >= 0.9 * len(true)
 
 
+def test_approximate_work_grows_with_the_root_of_the_table(spark, tables_named):
+    rows = tables_named("sf0.1").pandas(models_sql.DIFFERENCE_VECTORS).sort_values(KEY)
+    points = np.stack(rows.features)
+    points = brute_force.standardize(points, points)
+    # Swapping the sides of every match gives as many again, which are just as realistic.
+    queries, pool = points[:200], np.vstack([points[200:], -points[200:]])
+    shares = []
+    for size in (4000, 8000, 16_000):
+        work = spark.sparkContext.accumulator(0)
+        effort = APPROXIMATE._replace(block_rows=2000)
+        found = _search(queries, pool[:size], 100, effort=effort, work=work)
+        true = {(query, other) for query, _, other in _true_neighbors(queries, pool[:size], 100)}
+        assert sum((query, other) in true for query, _, other in found) >= 0.85 * len(true)
+        shares.append(work.value / len(queries) / size)
+    assert shares[0] < 0.5
+    assert shares[2] < 0.8 * shares[1] < 0.64 * shares[0]
+
+
 def test_fewer_candidates_than_wanted_are_all_returned():
     queries, candidates = CLOUDS["clusters"][:2], CLOUDS["clusters"][2:9]
-    found = _search(queries, candidates, 100, cluster_rows=2)
+    found = _search(queries, candidates, 100, effort=TINY_BLOCKS)
     assert found == _true_neighbors(queries, candidates, 100)
-    assert _search(queries[:0], candidates, 100, cluster_rows=2) == []
+    assert _search(queries[:0], candidates, 100, effort=TINY_BLOCKS) == []
 
 
 def test_a_vote_is_the_share_of_wins_and_null_without_neighbors():
