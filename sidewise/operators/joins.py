@@ -13,6 +13,8 @@ from sidewise.session import materialize
 MAX_BROADCAST_ROWS = 500_000
 LOOKUP_SALTS = 64
 
+_SIEVE_WORDS = 1 << 22
+
 
 class Block(NamedTuple):
     """Some columns of a feature table, with at most one row per key.
@@ -45,6 +47,21 @@ def assemble_blocks(blocks: Sequence[Block], key: str = KEY) -> DataFrame:
     return assembled
 
 
+def with_sieve(rows: DataFrame, members: DataFrame, on: str, name: str) -> DataFrame:
+    """Add a flag that is true for every row whose key is among some members', and for few others.
+
+    The members are broadcast as a Bloom filter of at most ``_SIEVE_WORDS`` 64-bit words, however
+    many they are, so ``rows`` do not move. Up to 30 million members, under 3% of other rows pass.
+    """
+    word = F.pmod(F.xxhash64(on), _SIEVE_WORDS)
+    bits = [f"shiftleft(1L, int(shiftright(xxhash64({on}), {at}) & 63))" for at in (32, 40, 48)]
+    mask = F.expr(" | ".join(bits))
+    sieve = members.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve"))
+    sieved = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
+    passes = F.col("sieve").bitwiseAND(mask).eqNullSafe(mask)
+    return sieved.withColumn(name, passes).drop("sieve_word", "sieve")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

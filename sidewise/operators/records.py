@@ -47,10 +47,10 @@ def match_features(
     return matches.select(*identity_columns(matches), *columns)
 
 
-def flatten_matches(matches: DataFrame) -> DataFrame:
+def flatten_matches(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One wide row per match: its outcome, its own features, and every field of every seat."""
     roster = NestedRoster()
-    features: list[NamedFeature] = []
+    features: list[NamedFeature] = [(name, name) for name in keep]
     if "targets" in matches.columns:
         features.append((OUTCOME, F.when(is_train(matches), F.col("targets")[OUTCOME])))
     features += MATCH_FEATURES

@@ -10,13 +10,14 @@ A line is set aside for the first of these reasons that applies:
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from sidewise.operators.joins import MAX_BROADCAST_ROWS
+from sidewise.operators.joins import MAX_BROADCAST_ROWS, with_sieve
+from sidewise.operators.records import flatten_matches
 from sidewise.schema import KEY, MATCH_SCHEMA, SEATS, SIDES
 from sidewise.session import materialize, scratch_folder
 
@@ -33,30 +34,74 @@ _TEXT_FIELDS = (
     "players array<struct<hero_inventory: array<struct<id: variant>>>>"
 )
 _OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*)\z)"
+_UP_TO_UNQUOTED_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 _KEY_SALTS = 1024
 
 
-class Screening(NamedTuple):
-    """The outcome of ``screen_lines``.
+@dataclass(frozen=True)
+class Screening:
+    """The ``parsed`` lines, and the ids and verdicts of the ``surplus``: valid ones not kept.
 
-    ``verdicts`` has a row for every line, ``matches`` the records of the kept lines, and
-    ``rejected`` the text of all others.
+    A surplus that ``is_small`` is broadcast. Otherwise a Bloom filter of it is, and only the lines
+    that pass the filter are shuffled to be checked. Nested records never are.
     """
 
-    verdicts: DataFrame
-    matches: DataFrame
-    rejected: DataFrame
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
+    parsed: DataFrame
+    surplus: DataFrame
+    is_small: bool
+
+    @property
+    def verdicts(self) -> DataFrame:
+        """A row for every line."""
+        return _verdicts(self.parsed.join(self._lookup, "line_id", "left"))
+
+    @property
+    def matches(self) -> DataFrame:
+        """The kept lines as wide rows."""
+        records = self._valid.select("line_id", "split", "record.*")
+        valid = self._sifted(flatten_matches(records, keep=["line_id"]))
+        kept = valid.where("is_suspect").join(self._lookup, "line_id", "anti")
+        if not self.is_small:
+            kept = kept.unionByName(valid.where("NOT is_suspect"))
+        return kept.drop("line_id", "is_suspect")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The verdict and the text of every other line."""
+        invalid = self.parsed.where(F.col("defect").isNotNull()).withColumn("verdict", F.lit(None))
+        repeated = self._sifted(self._valid).where("is_suspect").join(self._lookup, "line_id")
+        return _verdicts(invalid, "line").union(_verdicts(repeated, "line"))
+
+    @property
+    def _valid(self) -> DataFrame:
+        return self.parsed.where(F.col("defect").isNull())
+
+    @property
+    def _lookup(self) -> DataFrame:
+        return F.broadcast(self.surplus) if self.is_small else self.surplus.hint("merge")
+
+    def _sifted(self, lines: DataFrame) -> DataFrame:
+        if self.is_small:
+            return lines.withColumn("is_suspect", F.lit(True))
+        return with_sieve(lines, self.surplus, "line_id", "is_suspect")
+
+
+def parse_lines(lines: DataFrame, nan_as_null: bool = True) -> DataFrame:
     """Add the parsed ``record`` of each ``line``, and its ``defect``, null if it is valid.
 
     Spark's parser ignores whatever follows the first JSON value. So the line is parsed inside an
     array, where it has to fill exactly the place between two marks that are derived from it.
+
+    JSON has no ``NaN``, but some writers put it unquoted for a missing number. It is read as null,
+    or without ``nan_as_null`` makes the line malformed.
     """
+    text = F.col("line")
+    if nan_as_null:
+        without_nan = F.regexp_replace(text, _UP_TO_UNQUOTED_NAN, "$1null")
+        text = F.when(text.contains("NaN"), without_nan).otherwise(text)
     mark = F.xxhash64("line").cast("string")
     marker = F.concat(F.lit(f'{{"{KEY}":"'), mark, F.lit('"}'))
-    entries = F.concat(marker, F.lit(","), "line", F.lit(","), marker)
+    entries = F.concat(marker, F.lit(","), text, F.lit(","), marker)
     envelope = F.concat(F.lit('{"records":['), entries, F.lit("]}"))
     # Filters do not pass a generator, so they cannot make copies of the costly parse.
     parsed = lines.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
@@ -69,46 +114,45 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         & after[KEY].eqNullSafe(mark)
     )
     defect = (
-        F.when(~well_formed | _has_mistyped_text(F.col("line"), record), "malformed")
+        F.when(~well_formed | _has_mistyped_text(text, record), "malformed")
         .when(F.coalesce(record[KEY], F.lit("")) == "", "no_key")
         .when(~F.array_size(record["players"]).eqNullSafe(len(SIDES) * SEATS), "bad_roster")
     )
     return parsed.select(*lines.columns, record.alias("record"), defect.alias("defect"))
 
 
-def screen_lines(lines: DataFrame, strict: bool = False) -> Screening:
+def screen_lines(
+    lines: DataFrame, strict: bool = False, nan_as_null: bool = True, stage: str | None = None
+) -> Screening:
     """Give a verdict on every ``line`` of every ``split``, and a ``line_id`` if it has none.
 
-    The lines are parsed once, into a table in the shared folder. Only keys and digests are
-    shuffled to find repeats and conflicts. If those are few they are broadcast back, and else
-    joined on the unique line id. With ``strict``, an invalid line is an error.
+    The lines are parsed once, into a table at the new path ``stage``, by default in the shared
+    folder. Only keys and digests are shuffled to find repeats and conflicts. With ``strict``, an
+    invalid line is an error.
     """
     spark = lines.sparkSession
     if "line_id" not in lines.columns:
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    parsed = parse_lines(lines.select("line_id", "split", "line"))
+    parsed = parse_lines(lines.select("line_id", "split", "line"), nan_as_null)
     parsed = parsed.withColumn("digest", F.unhex(F.sha2("line", 256)))
-    stage = scratch_folder(spark, "parsed-lines")
+    stage = stage or scratch_folder(spark, "parsed-lines")
     parsed.write.parquet(stage)
     parsed = spark.read.schema(parsed.schema).parquet(stage)
     if strict and (invalid := parsed.where(F.col("defect").isNotNull()).drop("record").first()):
         raise ValueError(f"Invalid {invalid.split} line ({invalid.defect}): {invalid.line!r:.200}")
 
     surplus = materialize(_repeats_and_conflicts(parsed.where(F.col("defect").isNull())))
-    if surplus.count() <= MAX_BROADCAST_ROWS:
-        surplus = F.broadcast(surplus)
+    return Screening(parsed, surplus, surplus.count() <= MAX_BROADCAST_ROWS)
+
+
+def _verdicts(judged: DataFrame, *more: str) -> DataFrame:
     has_key = F.col("defect").isNull() | (F.col("defect") == "bad_roster")
-    judged = parsed.join(surplus, "line_id", "left").withColumns(
-        {
-            KEY: F.when(has_key, F.col("record")[KEY]),
-            "verdict": F.coalesce("defect", "verdict", F.lit(KEPT)),
-        }
-    )
-    is_kept = F.col("verdict") == KEPT
-    return Screening(
-        verdicts=judged.select("line_id", "split", KEY, "verdict"),
-        matches=judged.where(is_kept).select("split", "record.*"),
-        rejected=judged.where(~is_kept).select("line_id", "split", KEY, "verdict", "line"),
+    return judged.select(
+        "line_id",
+        "split",
+        F.when(has_key, F.col("record")[KEY]).alias(KEY),
+        F.coalesce("defect", "verdict", F.lit(KEPT)).alias("verdict"),
+        *more,
     )
 
 

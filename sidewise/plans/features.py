@@ -16,7 +16,6 @@ from sidewise.operators.domains import (
     hero_domains,
     mode_domain,
 )
-from sidewise.operators.records import flatten_matches
 from sidewise.operators.screening import screen_lines
 from sidewise.operators.splits import exclude_mode, only_split, stack_splits, with_label
 from sidewise.plans.project import Project
@@ -74,11 +73,6 @@ class FeatureSet:
         rows = stack_splits(self.read("train_features"), self.read("test_features"))
         return FeatureTable(rows, catalog_from_frame(self.read("catalog")))
 
-    def labelled_rows(self) -> DataFrame:
-        """The features of the train matches that have a label, with that label."""
-        labels = self.read("labels").where(F.col("label").isNotNull())
-        return self.read("train_features").join(labels, KEY)
-
     def record_run(self, step: str, file_name: str) -> None:
         """Note that a step has finished a prediction file from these tables."""
         (self.folder / "_runs" / f"{file_name}@{step}").touch()
@@ -98,10 +92,12 @@ def build_features(
     """
     lines = read_match_lines(project.raw)
     source = raw_fingerprint(project.raw)
-    screening = screen_lines(lines, strict)
-    with CommitLog(project.processed).commit(source) as folder:
-        tables = FeatureSet(folder, source)
-        wide = flatten_matches(screening.matches)
+    with (
+        Location.temporary(project.spark, "screening") as scratch,
+        CommitLog(project.processed).commit(source) as folder,
+    ):
+        screening = screen_lines(lines, strict, stage=(scratch / "parsed").path)
+        tables, wide = FeatureSet(folder, source), screening.matches
         tables.write(
             {
                 "quarantine": screening.rejected,

@@ -249,13 +249,21 @@ _MATCH_SHAPE = f"""{{
     "players": [{_PLAYER_SHAPE}], "targets": {{"radiant_win": "BOOLEAN"}}
 }}"""
 
+_WITHOUT_NAN = r"""if(contains(line, 'NaN'), array_to_string([
+    if(part = 'NaN', 'null', part)
+    FOR part IN regexp_extract_all(line, '"(?:[^"\\]|\\.)*"|NaN|[^"N]+|.')
+], ''), line)"""
+
 # ``judged``: every raw line with its fields, its ``defect`` and its ``verdict``.
 JUDGED_LINES = f"""
     parsed AS (
         SELECT line_id, split, exported_at, line, unnest(from_json(object, '{_MATCH_SHAPE}')),
             json_type(object) = 'OBJECT'
             AND {" AND ".join(_has_types(*rule) for rule in _JSON_TYPES.items())} AS fits
-        FROM (SELECT *, if(json_valid(line), line, 'null') AS object FROM match_lines)
+        FROM (
+            SELECT *, {_WITHOUT_NAN} AS plain, if(json_valid(plain), plain, 'null') AS object
+            FROM match_lines
+        )
     ),
     checked AS (
         SELECT *, {_LOG_LENGTHS}, CASE
@@ -289,15 +297,16 @@ NEWEST_LINES = f"""
 # Parquet statistics ignore NaN, so DuckDB may drop the range check on their word.
 IS_USABLE = "radiant_win_prob BETWEEN 0 AND 1 AND NOT isnan(radiant_win_prob)"
 
-_RUN_NAME = r"submission_\d{4}(-\d\d){2}(_\d\d){3}_\w+\.csv"
+IS_RUN_NAME = r"regexp_full_match(file_name, 'submission_\d{4}(-\d\d){2}(_\d\d){3}_\w+\.csv')"
+MODEL_AND_TIME = (
+    "file_name[32:-5] AS model, try_strptime(file_name[12:30], '%Y-%m-%d_%H_%M_%S') AS run_ts"
+)
 
 # ``runs`` and the ``newest`` of each model, and ``file_values``: what a file says about a key.
 RUNS = f"""
     runs AS (
-        SELECT file_name, file_name[32:-5] AS model, count(*) AS row_count,
-            try_strptime(file_name[12:30], '%Y-%m-%d_%H_%M_%S') AS run_ts
-        FROM submissions
-        WHERE regexp_full_match(file_name, '{_RUN_NAME}')
+        SELECT file_name, {MODEL_AND_TIME}, count(*) AS row_count
+        FROM submissions WHERE {IS_RUN_NAME}
         GROUP BY file_name HAVING run_ts IS NOT NULL
     ),
     newest AS (SELECT * FROM runs QUALIFY run_ts = max(run_ts) OVER (PARTITION BY model)),

@@ -64,7 +64,7 @@ def lines(*texts: dict | str | None, split: str = "train", first_id: int = 0, da
     return frame(LINE_SCHEMA, *rows)
 
 
-def random_match(rng: random.Random, key: str, split: str = "train", nan: Any = NAN) -> dict:
+def random_match(rng: random.Random, key: str, split: str = "train") -> dict:
     """A record with gaps at every level. The side with more gold tends to win."""
 
     def maybe(value: Any) -> Any:
@@ -78,7 +78,7 @@ def random_match(rng: random.Random, key: str, split: str = "train", nan: Any =
         items = rng.choices(_ITEMS + ["item_novel"] * novel, k=rng.randrange(4))
         return {
             **{name: maybe(rng.randrange(-2, 30)) for name in PLAYER_SCALARS},
-            **{f: maybe(rng.choice([nan, 0.0, rng.uniform(-5, 90)])) for f in FRACTIONAL_SCALARS},
+            **{f: maybe(rng.choice([NAN, 0.0, rng.uniform(-5, 90)])) for f in FRACTIONAL_SCALARS},
             "hero_id": maybe(rng.choice([*_HEROES, 7 + novel, rng.randrange(300)])),
             "gold": maybe(rng.randrange(5000)),
             "roshans_killed": 0,
@@ -159,7 +159,7 @@ def _flat(records: list[dict]) -> pa.Table:
 
 def _match_lines(rng: random.Random) -> pa.Table:
     def line(key: str, split: str) -> str:
-        return json.dumps(random_match(rng, key, split, nan=None), ensure_ascii=rng.random() < 0.5)
+        return json.dumps(random_match(rng, key, split), ensure_ascii=rng.random() < 0.5)
 
     texts = [("train", line(f"m{n}", "train")) for n in [*range(70), 1, 2, 2, 3]]
     texts += [("test", line(f"m{n}", "test")) for n in [*range(60, 80), 61]]

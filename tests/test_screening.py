@@ -1,13 +1,15 @@
 """Verdicts on raw lines. The corrupt lines are made up for these tests."""
 
 import json
+import re
 
 import pytest
 
+from sidewise.operators.joins import with_sieve
 from sidewise.operators.screening import parse_lines, screen_lines
 from sidewise.schema import KEY
 from tests.made_up import lines, match
-from tests.support import rows_of
+from tests.support import NAN, physical_plan, rows_of
 
 WHOLE = json.dumps(match("a"))
 
@@ -28,13 +30,14 @@ DEFECTS = {
         match("a", targets={"next_roshan_team": 2}),
         match("a", r=[7]),
         match("a", r=[{"stuns": "NaN"}]),
+        *("NaN", WHOLE[:-1] + ', "x": -NaN}', WHOLE[:-1] + ', "x": Infinity}'),
         match("a", d=[{"damage": {"creep": "lots"}}]),
         match("a", d=[{"max_hero_hit": {"value": True}}]),
         match("a", d=[{"hero_inventory": [{"id": {"name": "x"}}]}]),
         match(12),
         match("", game_mode=[]),
     ],
-    "no_key": ["{}", match(None), match(""), {"MATCH_ID_HASH": "a"}],
+    "no_key": ["{}", match(None), match(NAN), match(""), {"MATCH_ID_HASH": "a"}],
     "bad_roster": [{KEY: "a"}, *({KEY: "a", "players": [{}] * size} for size in (0, 9, 11))],
     None: [
         f" \t{WHOLE} ",
@@ -79,6 +82,31 @@ def test_a_flood_of_copies_too_large_to_broadcast_keeps_exactly_one(monkeypatch)
     assert rows_of(counts) == [("kept", 1), ("repeat", 4999)]
 
 
+def test_with_a_large_surplus_only_suspects_are_shuffled_and_never_their_logs(monkeypatch):
+    raw = lines(*(match(f"m{n % 40}", game_time=n % 40 + n // 45) for n in range(50)), "junk")
+    small = screen_lines(raw)
+    monkeypatch.setattr("sidewise.operators.screening.MAX_BROADCAST_ROWS", 0)
+    large = screen_lines(raw)
+    for part in ("verdicts", "matches", "rejected"):
+        result = getattr(large, part)
+        plan = physical_plan(result)
+        shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+        assert "record#" not in shuffled
+        assert ("line#" in shuffled) == (part == "rejected")
+        assert bool(re.search(r"Condition : .*sieve", plan)) == (part != "verdicts")
+        assert rows_of(result) == rows_of(getattr(small, part))
+    sieved = with_sieve(large.parsed, large.surplus, "line_id", "is_suspect")
+    assert sieved.where("is_suspect").count() == large.surplus.count() == 15
+
+
+def test_an_unquoted_nan_is_null_unless_that_is_switched_off():
+    raw = lines(match('NaN \\" NaN', [{"gold": NAN, "stuns": NAN}], game_time=NAN, chat=[NAN]))
+    (record,) = parse_lines(raw).where("defect IS NULL").select("record.*").collect()
+    assert (record[KEY], record.game_time, record.chat) == ('NaN \\" NaN', None, [None])
+    assert (record.players[0].gold, record.players[0].stuns) == (None, None)
+    assert rows_of(parse_lines(raw, nan_as_null=False), "defect") == [("malformed",)]
+
+
 def test_strict_screening_stops_at_an_invalid_line():
     with pytest.raises(ValueError, match="bad_roster"):
         screen_lines(lines(match("a"), {KEY: "b"}), strict=True)
