@@ -66,18 +66,6 @@ def best_runs(runs: DataFrame, leaderboard: DataFrame, count: int = 3) -> DataFr
     return best.select("model", "file_name", "public_score")
 
 
-def condense(predictions: DataFrame) -> DataFrame:
-    """Only the lowest and highest usable probability per file and key, which decide its value."""
-    usable = usable_probability()
-    extremes = F.array_distinct(F.array(F.min(usable), F.max(usable)))
-    return (
-        predictions.groupBy("file_name", KEY)
-        .agg(extremes.alias("extremes"))
-        .select("file_name", KEY, F.explode("extremes").alias(PROBABILITY))
-        .dropna()
-    )
-
-
 def file_values(predictions: DataFrame, file_names: Sequence[str | None]) -> DataFrame:
     """One row per key, from a single shuffle.
 
@@ -109,10 +97,11 @@ def align(predictions: DataFrame, files: Mapping[str, str | None], keys: DataFra
     )
 
 
-def mean_of_values(rows: DataFrame) -> DataFrame:
+def mean_of_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per key, the plain mean of its non-null ``values``, and their number as ``models_used``."""
-    return rows.select(KEY, F.array_compact("values").alias("known")).selectExpr(
+    return rows.select(KEY, *keep, F.array_compact("values").alias("known")).selectExpr(
         KEY,
+        *keep,
         f"try_divide(aggregate(known, 0D, (a, b) -> a + b), array_size(known)) AS {PROBABILITY}",
         "coalesce(array_size(known), 0) AS models_used",
     )

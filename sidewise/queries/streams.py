@@ -2,14 +2,17 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sidewise.ml.encoding import SideDifferences
 from sidewise.ml.naive_bayes import BernoulliNaiveBayes
 from sidewise.operators.splits import exclude_mode
 from sidewise.queries.inputs import new_folder, scaled_differences
+from sidewise.schema import KEY
 from sidewise.sources.locations import Location
 from sidewise.sources.tables import read_table
 from sidewise.streaming.blending import blend_stream
+from sidewise.streaming.jobs import state_partitions_for
 from sidewise.streaming.replay import replay
 from sidewise.streaming.scoring import prediction_stream, unseen_category_stream
 from sidewise.streaming.training import (
@@ -31,7 +34,8 @@ def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "label-stream")
     matches = _stream(folder, data_dir, "train_features")
     targets = _stream(folder, data_dir, "train_targets")
-    return labelled_row_stream(matches, targets, folder, ["gold", "kills"]).catch_up()
+    partitions = state_partitions_for(read_table(spark, data_dir, "train_features").count())
+    return labelled_row_stream(matches, targets, folder, partitions, ["gold", "kills"]).catch_up()
 
 
 def stream_scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,9 @@ def stream_score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_blend_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blend of the newest LR, XGB and LGBM runs among the arriving prediction rows."""
     folder = new_folder(spark, "blend-stream")
-    return blend_stream(_stream(folder, data_dir, "submissions"), folder).catch_up()
+    (keys,) = read_table(spark, data_dir, "submissions").agg(F.approx_count_distinct(KEY)).first()
+    predictions = _stream(folder, data_dir, "submissions")
+    return blend_stream(predictions, folder, state_partitions_for(keys)).catch_up()
 
 
 def _stream(folder: Location, data_dir: str, table: str) -> DataFrame:

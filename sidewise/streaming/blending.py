@@ -5,72 +5,106 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.operators.blending import (
-    BLEND_MODELS,
-    condense,
-    file_values,
-    latest_runs,
-    mean_of_values,
-    runs_in,
-)
+from sidewise.functions.arrays import constant_array
+from sidewise.operators.blending import BLEND_MODELS, mean_of_values, usable_probability
 from sidewise.operators.upserts import UpsertTable
 from sidewise.schema import KEY, PROBABILITY
+from sidewise.session import materialize
 from sidewise.sources.locations import Location
 from sidewise.sources.stored import StoredTable
-from sidewise.streaming.jobs import StreamJob
-
-_RUNS = "model string, file_name string, run_ts timestamp_ntz, batch_id bigint"
-_PREDICTIONS = f"file_name string, {KEY} string, {PROBABILITY} double"
-_BLEND = f"{KEY} string, {PROBABILITY} double, models_used int, batch_id bigint"
+from sidewise.sources.submissions import tag_runs
+from sidewise.sources.tables import small_frame
+from sidewise.streaming.jobs import StreamJob, large_state
+
+_RUNS = "position int, file_name string, batch_id bigint"
+_BLEND = (
+    f"{KEY} string, says array<struct<file_name: string, value: double>>, "
+    f"{PROBABILITY} double, models_used int, batch_id bigint"
+)
 
 
 def blend_stream(
-    predictions: DataFrame, folder: Location, models: Sequence[str] = BLEND_MODELS
+    predictions: DataFrame,
+    folder: Location,
+    state_partitions: int,
+    models: Sequence[str] = BLEND_MODELS,
 ) -> StreamJob:
-    """Keep the mean of each model's newest run current. A file may span any number of batches."""
+    """Keep the mean of each model's newest run current. A file may span any number of batches.
+
+    The stream's state has one entry per key, in ``state_partitions`` parts, and forgets a run as
+    soon as a newer one names that key. A batch reads and writes only the entries of its own keys.
+    """
     blend = LiveBlend(folder, models)
-    return StreamJob(predictions.writeStream.foreachBatch(blend.absorb), folder, blend.read)
+    writer = newest_says(predictions, models).writeStream.outputMode("update")
+    settings = large_state(state_partitions)
+    return StreamJob(writer.foreachBatch(blend.absorb), folder, blend.read, settings)
+
+
+def newest_says(predictions: DataFrame, models: Sequence[str] = BLEND_MODELS) -> DataFrame:
+    """Per key, null included, what each model ``says``: its newest run there, and that run's value.
+
+    The names of one model's runs sort by their time.
+    """
+    says = []
+    for model in models:
+        high, low = (
+            F.max(F.when(F.col("model") == model, F.struct("file_name", value.alias("value"))))
+            for value in (usable_probability(), -usable_probability())
+        )
+        value = F.when(high.value == -low.value, high.value)
+        says.append(F.struct(high.file_name.alias("file_name"), value.alias("value")))
+    rows = tag_runs(predictions).where(F.col("model").isin(*models))
+    return rows.groupBy(KEY).agg(F.array(*says).alias("says"))
 
 
 class LiveBlend:
-    """The stored blend, and the runs and prediction rows that it was made from."""
+    """The stored blend, and the run of each model that it is made from."""
 
     def __init__(self, folder: Location, models: Sequence[str] = BLEND_MODELS):
-        self._models = models
+        self._spark, self._positions = folder.spark, range(len(models))
         self._runs = StoredTable(folder / "runs", _RUNS)
-        self._predictions = StoredTable(folder / "predictions", _PREDICTIONS)
         self._blend = UpsertTable(StoredTable(folder / "blend", _BLEND), [KEY], ["batch_id"])
 
-    def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in a batch of prediction rows. It is safe to repeat after a stop at any point.
+    def absorb(self, changes: DataFrame, batch_id: int) -> None:
+        """Take in the ``newest_says`` of a batch's keys. It is safe to repeat after any stop.
 
-        As long as the newest runs stay the same, only the keys in the batch are blended again.
-        The first rows of a newer run withdraw the whole older one, and so renew every key.
+        As long as the newest runs stay the same, those keys are appended and nothing is read. The
+        first rows of a newer run withdraw the whole older one, and so renew every key.
         """
-        this_batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-        runs = runs_in(rows).where(F.col("model").isin(*self._models))
-        self._runs.append(runs.select("model", "file_name", "run_ts", this_batch), batch_id)
-        first_batch_of = self._newest_files()
-
-        current = rows.where(F.col("file_name").isin(*first_batch_of))
-        self._predictions.append(condense(current), batch_id)
-
-        def blend(predictions: DataFrame) -> DataFrame:
-            values = file_values(predictions, list(first_batch_of))
-            return mean_of_values(values).select("*", this_batch)
-
-        stored = self._predictions.read()
-        if batch_id in first_batch_of.values():
-            self._blend.table.replace(blend(stored))
+        changes = materialize(changes)
+        files, is_renewed = self._note_runs(changes, batch_id)
+        changed = changes.where(F.col(KEY).isNotNull())
+        if is_renewed:
+            untouched = self._blend.read("says").drop("batch_id").join(changed, KEY, "anti")
+            self._blend.table.replace(_blended(changed.union(untouched), files, batch_id))
         else:
-            self._blend.upsert(blend(stored.join(current.select(KEY).distinct(), KEY)), batch_id)
+            self._blend.upsert(_blended(changed, files, batch_id), batch_id)
 
     def read(self) -> DataFrame:
         """The keys that have a value in at least one of the newest runs, with their blend."""
-        return self._blend.read().where(F.col("models_used") > 0).drop("batch_id")
-
-    def _newest_files(self) -> dict[str, int]:
-        """The file of each model's newest run, and the batch in which it first appeared."""
-        runs = self._runs.read().groupBy("model", "file_name", "run_ts")
-        newest = latest_runs(runs.agg(F.min("batch_id").alias("batch_id")))
-        return {run.file_name: run.batch_id for run in sorted(newest.collect())}
+        current = self._blend.read(PROBABILITY, "models_used")
+        return current.where(F.col("models_used") > 0).drop("batch_id")
+
+    def _note_runs(self, changes: DataFrame, batch_id: int) -> tuple[list[str], bool]:
+        """The file of each model's newest run, and whether this batch brought one of them."""
+        newest = dict.fromkeys(self._positions, ("", -1))
+        newest |= {position: (name, since) for position, name, since in self._runs.read().collect()}
+        seen = changes.select(*(F.max(F.col("says")[at].file_name) for at in self._positions))
+        newer = {
+            position: (name, batch_id)
+            for position, name in enumerate(seen.first())
+            if name and name > newest[position][0]
+        }
+        if newer:
+            newest |= newer
+            rows = [(position, *run) for position, run in newest.items()]
+            self._runs.replace(small_frame(self._spark, rows, _RUNS))
+        files, batches = zip(*newest.values())
+        return list(files), batch_id in batches
+
+
+def _blended(rows: DataFrame, files: Sequence[str], batch_id: int) -> DataFrame:
+    current = constant_array(files, "string")
+    values = F.zip_with("says", current, lambda say, name: F.when(say.file_name == name, say.value))
+    blend = mean_of_values(rows.withColumn("values", values), keep=["says"])
+    return blend.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -1,5 +1,6 @@
 """A streaming query together with the stored table that it keeps current."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -14,6 +15,7 @@ from sidewise.sources.stored import StoredTable
 # Every partition of a job's state writes files in every batch. Their number is fixed at its start.
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 4
+_KEYS_PER_STATE_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,24 @@ class StreamJob:
         return self.read()
 
 
+def large_state(partitions: int) -> dict[str, str]:
+    """Settings for state that grows with the data: in RocksDB, not on the executors' heaps.
+
+    A job keeps the number of partitions that it first started with.
+    """
+    store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return {
+        "spark.sql.streaming.stateStore.providerClass": store,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        STATE_PARTITIONS: str(partitions),
+    }
+
+
+def state_partitions_for(keys: int) -> int:
+    """How many partitions suit a state that will one day have so many keys."""
+    return max(_SMALL_STATE_PARTITIONS, math.ceil(keys / _KEYS_PER_STATE_PARTITION))
+
+
 def appending_job(rows: DataFrame, folder: Location) -> StreamJob:
     """Append each row of a stream to a Parquet table exactly once."""
     path = (folder / "table").path

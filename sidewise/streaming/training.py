@@ -1,30 +1,23 @@
 """Streams that keep the inputs of training current."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from sidewise.operators.cells import moments, name_positions, number_cells, numeric_columns
 from sidewise.operators.sides import difference_columns
 from sidewise.operators.splits import exclude_mode, with_label
 from sidewise.plans.merging import MatchStore
 from sidewise.schema import KEY, OUTCOME
-from sidewise.session import core_count
 from sidewise.sources.locations import Location
-from sidewise.streaming.jobs import STATE_PARTITIONS, StreamJob, appending_job, snapshot_job
+from sidewise.streaming.jobs import StreamJob, appending_job, large_state, snapshot_job
 
-_REPEAT_SALTS = 32
-
-# State that grows with the data belongs in RocksDB on local disk, not on the executors' heaps.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+_HALVES = f"{KEY} string, row string, label int"
 
 
 def match_feature_stream(lines: DataFrame, folder: Location) -> StreamJob:
@@ -45,29 +38,30 @@ def labelled_row_stream(
     matches: DataFrame,
     targets: DataFrame,
     folder: Location,
+    state_partitions: int,
     statistics: Sequence[str] | None = None,
-    state_partitions: int | None = None,
 ) -> StreamJob:
     """Write a training row as soon as both a match and its outcome have arrived.
 
-    Either may come first, by any length of time, so nothing is ever evicted from the join's
-    state; only the few columns of the output enter it. Repeated outcomes are dropped in salted
-    groups first, so that a flood of one outcome does not all reach one task.
-
-    The state has one partition per core unless told otherwise, and keeps that number for good.
+    Either may come first, by any length of time, so there is no watermark. The state has one entry
+    per key, in ``state_partitions`` parts. It holds the half that came first, and once the row is
+    written only a flag. Each task drops its repeated outcomes before they are shuffled, so that a
+    flood of one outcome does not reach the key's task.
     """
-    features = exclude_mode(matches).select(
-        KEY, "game_time", *difference_columns(matches, statistics)
+    described = exclude_mode(matches).select(
+        KEY, F.struct("game_time", *difference_columns(matches, statistics)).alias("row")
+    )
+    labels = with_label(targets.select(KEY, OUTCOME).dropna())
+    # As JSON, whole numbers and nulls pass through pandas unchanged.
+    halves = described.withColumn("row", F.to_json("row")).unionByName(
+        labels.mapInArrow(_distinct_per_batch, labels.schema), allowMissingColumns=True
     )
-    labels = (
-        with_label(targets.select(KEY, OUTCOME).dropna())
-        .withColumn("salt", F.floor(F.rand(seed=0) * _REPEAT_SALTS))
-        .dropDuplicates([KEY, "salt"])
-        .drop("salt")
-        .dropDuplicates([KEY])
+    paired = halves.groupBy(KEY).applyInPandasWithState(
+        _pair_up, _HALVES, "is_done boolean, row string, label int", "append", "NoTimeout"
     )
-    settings = _LARGE_STATE | {STATE_PARTITIONS: str(state_partitions or core_count(folder.spark))}
-    return replace(appending_job(features.join(labels, KEY), folder), settings=settings)
+    rows = paired.withColumn("row", F.from_json("row", described.schema["row"].dataType))
+    job = appending_job(rows.select(KEY, "row.*", "label"), folder)
+    return replace(job, settings=large_state(state_partitions))
 
 
 def scaler_statistics_stream(matches: DataFrame, folder: Location) -> StreamJob:
@@ -83,3 +77,25 @@ def scaler_statistics_stream(matches: DataFrame, folder: Location) -> StreamJob:
         return name_positions(job.read(), columns).drop("position").fillna(0, ["n", "missing"])
 
     return replace(job, read=read)
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
+def _pair_up(
+    key: tuple, halves: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    is_done, row, label = state.getOption or (False, None, None)
+    for arrivals in halves:
+        for _, text, outcome in arrivals.to_numpy():
+            row, label = (text, label) if isinstance(text, str) else (row, int(outcome))
+    if is_done:
+        return
+    if row is None or label is None:
+        state.update((False, row, label))
+    else:
+        state.update((True, None, None))
+        yield pd.DataFrame({KEY: key, "row": [row], "label": [label]})

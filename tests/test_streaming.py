@@ -2,13 +2,15 @@
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 from pytest import approx
 
 from sidewise.ml.encoding import SideDifferences
 from sidewise.ml.linear import LinearModel
 from sidewise.operators.upserts import UpsertTable
 from sidewise.schema import KEY, PROBABILITY
-from sidewise.streaming.blending import LiveBlend, blend_stream
+from sidewise.sources.stored import StoredTable
+from sidewise.streaming.blending import LiveBlend, blend_stream, newest_says
 from sidewise.streaming.jobs import appending_job
 from sidewise.streaming.replay import replay
 from sidewise.streaming.scoring import prediction_stream, unseen_category_stream
@@ -73,7 +75,18 @@ def test_a_label_is_attached_once_whichever_side_comes_first(deliver, folder):
     ]
     for records, targets, expected in deliveries:
         streams = deliver(matches(*records)), deliver(frame(TARGETS, *targets), "targets")
-        assert rows_of(labelled_row_stream(*streams, folder).catch_up(), KEY, "label") == expected
+        table = labelled_row_stream(*streams, folder, state_partitions=2).catch_up()
+        assert rows_of(table, KEY, "label") == expected
+
+    state = folder.spark.read.format("statestore").load((folder / "checkpoint").path)
+    held = state.select(f"key.{KEY}", "value.groupState.*").withColumn("row", F.isnotnull("row"))
+    assert rows_of(held) == [
+        ("a", True, False, None),
+        ("b", True, False, None),
+        ("c", False, True, None),
+        ("x", False, False, 1),
+    ]
+    assert {"0", "1"} == set((folder / "checkpoint/state/0").names()) - {"_metadata"}
 
 
 def test_scaler_statistics_equal_one_pass_over_all_rows(deliver, folder):
@@ -124,12 +137,25 @@ def test_a_newer_run_withdraws_the_older_one(deliver, folder):
         ([("LR", 3, None, NAN)], [("a", 0.75, 1)]),
     ]
     for rows, expected in deliveries:
-        assert rows_of(blend_stream(deliver(_predictions(*rows)), folder).catch_up()) == expected
+        assert rows_of(blend_stream(deliver(_predictions(*rows)), folder, 2).catch_up()) == expected
+
+
+def test_a_blend_batch_without_a_newer_run_touches_only_its_own_keys(deliver, folder, monkeypatch):
+    first = _predictions(*(("LR", 1, str(key), 0.5) for key in range(500)))
+    blend_stream(deliver(first), folder, 2).catch_up()
+    job = blend_stream(deliver(_predictions(("LR", 1, "7", 0.25), ("LR", 1, "x", 0.5))), folder, 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(UpsertTable, "read", stop)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 2
+    assert StoredTable(folder / "blend").read(start=1).count() == 2
+    assert job.read().count() == 500
 
 
 def test_a_blend_batch_that_was_stopped_can_be_repeated(folder, monkeypatch):
-    LiveBlend(folder).absorb(_predictions(("LR", 1, "a", 0.25)), 0)
-    second = _predictions(("LR", 1, "b", 0.5))
+    LiveBlend(folder).absorb(newest_says(_predictions(("LR", 1, "a", 0.25))), 0)
+    second = newest_says(_predictions(("LR", 1, "b", 0.5)))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(UpsertTable, "upsert", stop)
         LiveBlend(folder).absorb(second, 1)
