@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.functions import sql
-from sidewise.operators.records import MATCH_FEATURES, flatten_matches, match_features
+from sidewise.operators.records import MATCH_FEATURES
 from sidewise.operators.rosters import NestedRoster
 from sidewise.operators.screening import screen_lines
-from sidewise.operators.splits import is_train, outcomes, stack_splits
+from sidewise.operators.splits import stack_splits
 from sidewise.plans.merging import MatchStore, arrival_batches
-from sidewise.queries.inputs import new_folder, project_with_raw_files
+from sidewise.queries.inputs import new_folder, project_with_exports, project_with_raw_files
 from sidewise.schema import KEY, OUTCOME
-from sidewise.session import map_concurrently, spread
-from sidewise.sources.keyed_csv import csv_writer, read_csv
+from sidewise.session import spread
+from sidewise.sources.exports import load_exports
 from sidewise.sources.match_files import read_match_lines
 from sidewise.sources.stored import StoredTable, store_tables
 from sidewise.sources.tables import read_table
@@ -29,29 +29,19 @@ def audit_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JSON-lines files of both splits, and describe each match that is kept."""
-    matches = _kept_matches(spark, data_dir)
-    outcome = F.when(is_train(matches), F.col("targets")[OUTCOME])
-    return match_features(matches, [*MATCH_FEATURES, (OUTCOME, outcome)])
+    return _kept_matches(spark, data_dir).select("split", KEY, *dict(MATCH_FEATURES), OUTCOME)
 
 
 def raw_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matches of the JSON-lines files as one wide table, and read it back."""
-    wide = flatten_matches(_kept_matches(spark, data_dir))
+    wide = _kept_matches(spark, data_dir)
     return store_tables(new_folder(spark, "raw-table"), {"matches": wide})["matches"]
 
 
 def scan_keyed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three CSV exports: the test matches, and the train matches that have a target."""
-    folder = new_folder(spark, "csv-exports")
-
-    def through_csv(name: str) -> DataFrame:
-        table, path = read_table(spark, data_dir, name), (folder / f"{name}.csv").path
-        csv_writer(table).save(path)
-        return read_csv(spark, path, table.schema)
-
-    names = ["train_features", "train_targets", "test_features"]
-    train, targets, test = map_concurrently(spark, through_csv, names)
-    return stack_splits(outcomes(targets).join(train, KEY), test)
+    exports = load_exports(project_with_exports(spark, data_dir, "csv-exports").raw)
+    return stack_splits(exports.train, exports.test)
 
 
 def merge_match_batches(spark: SparkSession, data_dir: str) -> DataFrame:

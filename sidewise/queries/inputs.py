@@ -1,5 +1,6 @@
 """The inputs that several queries start from."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from sidewise.ml.preparation import Standardizer, StandardizerModel
 from sidewise.operators.splits import attach_labels, exclude_mode, stack_splits, with_label
 from sidewise.plans.project import Project
 from sidewise.session import materialize, scratch_folder
+from sidewise.sources.exports import EXPORTS, write_exports
 from sidewise.sources.locations import Location
 from sidewise.sources.match_files import export_match_lines
 from sidewise.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 class Scaled(NamedTuple):
     """Standardised training ``rows``, and the ``scaler`` that treats other rows alike."""
@@ -63,9 +67,10 @@ def scoring_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder in the shared folder."""
+    """A new, empty folder in the shared folder. Its path is logged."""
     folder = Location(spark, scratch_folder(spark, purpose))
     folder.make_folder()
+    log.info("The %s output goes to %s", purpose, folder.path)
     return folder
 
 
@@ -79,3 +84,10 @@ def project_with_raw_files(spark: SparkSession, data_dir: str, purpose: str) ->
     project = new_project(spark, purpose)
     export_match_lines(read_table(spark, data_dir, "match_lines"), project.raw)
     return project
+
+
+def project_with_exports(spark: SparkSession, data_dir: str, purpose: str) -> Project:
+    """A new project whose raw folder holds the three wide tables as CSV exports."""
+    project = new_project(spark, purpose)
+    write_exports({name: read_table(spark, data_dir, name) for name in EXPORTS}, project.raw)
+    return project

@@ -7,6 +7,7 @@ import pytest
 from sidewise.functions.run_names import run_name
 from sidewise.operators.upserts import UpsertTable
 from sidewise.schema import KEY, PREDICTION_SCHEMA, PROBABILITY
+from sidewise.sources.exports import load_exports
 from sidewise.sources.keyed_csv import csv_writer, read_csv
 from sidewise.sources.stored import StoredTable
 from sidewise.sources.submissions import list_runs, scan_runs, tag_runs, write_run
@@ -67,7 +68,8 @@ def test_compaction_leaves_the_bulk_of_a_table_alone(spark, folder):
 
 def test_csv_files_read_back_exactly(spark, folder):
     texts = [None, "", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "#note", KEY, "ключ"]
-    numbers = [None, NAN, 1e-300, -0.5, 0.1 + 0.2, 1e22, 0.0, 1.0, 2.0]
+    texts += ["\0", "a\0"]
+    numbers = [None, NAN, 1e-300, -0.5, 0.1 + 0.2, 1e22, 0.0, 1.0, 2.0, 3.0, 4.0]
     table = frame(PREDICTIONS, *zip(texts, numbers))
     path = (folder / "table.csv").path
     csv_writer(table).save(path)
@@ -109,6 +111,24 @@ def test_plain_files_and_folders_of_parts_read_alike(folder, tmp_path):
     ]
 
 
+def test_a_plain_file_does_not_change_how_other_runs_are_read(folder):
+    write_run(frame(PREDICTIONS, ("two\nlines", 0.5)), folder, "LR", NOON)
+    write_run(frame(PREDICTIONS, ("\0", 0.25)), folder, "NB", NOON, single_file=True)
+    assert rows_of(scan_runs(folder), "model", KEY) == [("LR", "two\nlines"), ("NB", "\0")]
+
+
+def test_any_folder_of_exports_is_loaded_by_its_headers(folder, tmp_path):
+    with pytest.raises(FileNotFoundError, match="train_features.csv"):
+        load_exports(folder)
+    (tmp_path / "train_features.csv").write_text(f"r1_stuns,{KEY},chat_len\n1,007,2\n3,b,\n4,c,5\n")
+    (tmp_path / "train_targets.csv").write_text(f"{KEY},radiant_win\n007,True\n007,True\nb,\nz,\n")
+    (tmp_path / "test_features.csv").write_text(f"{KEY},d5_gold\nt,9\n")
+    exports = load_exports(folder)
+    assert rows_of(exports.train) == [("007", True, 1.0, 2), ("b", None, 3.0, None)]
+    assert exports.train.dtypes[2:] == [("r1_stuns", "double"), ("chat_len", "bigint")]
+    assert (exports.test.dtypes[1], rows_of(exports.test)) == (("d5_gold", "bigint"), [("t", 9)])
+
+
 def test_a_stopped_write_leaves_no_run(folder):
     with pytest.raises(Exception, match="stopped"):
         write_run(failing(frame(PREDICTIONS, ("a", 0.5), ("b", 0.5))), folder, "LR")
