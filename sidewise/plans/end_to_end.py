@@ -9,7 +9,7 @@ from sidewise.operators.blending import BLEND_MODELS, BLEND_TAG
 from sidewise.plans.blending import blend_files
 from sidewise.plans.features import FeatureSet, build_features
 from sidewise.plans.project import Project
-from sidewise.plans.training import train_models
+from sidewise.plans.training import train_models, training_step
 from sidewise.sources.match_files import raw_fingerprint
 
 
@@ -22,7 +22,8 @@ def raw_to_submission(
     """Build features, train the models and blend them. Returns the file name for each tag.
 
     Finished work is not redone. Features are kept while the raw files are unchanged, a model's
-    file while it stems from those features, and the blend while it stems from those files.
+    file while it stems from those features and the same settings, and the blend while it stems
+    from those files.
     """
     models = presets(*BLEND_MODELS) if models is None else models
     tables = FeatureSet.find(project)
@@ -30,11 +31,12 @@ def raw_to_submission(
         tables = build_features(project)
 
     finished = _finished_steps(project, tables)
-    untrained = {tag: model for tag, model in models.items() if tag not in finished}
+    steps = {tag: training_step(tag, model, holdouts) for tag, model in models.items()}
+    untrained = {tag: model for tag, model in models.items() if steps[tag] not in finished}
     if untrained:
         runs = train_models(project, untrained, holdouts, single_file=single_file)
-        finished |= {run.model: run.file_name for run in runs}
-    files = {tag: finished[tag] for tag in models}
+        finished |= {steps[run.model]: run.file_name for run in runs}
+    files = {tag: finished[steps[tag]] for tag in models}
 
     inputs = sorted(files.values())
     blending = f"{BLEND_TAG}-{hashlib.sha256(' '.join(inputs).encode()).hexdigest()}"

@@ -1,12 +1,18 @@
 """Paths on any file system that Spark can reach."""
 
+import hashlib
+import json
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from sidewise.session import scratch_folder
+
 
 @dataclass(frozen=True)
 class Location:
@@ -15,6 +21,17 @@ class Location:
     spark: SparkSession
     path: str
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Location"]:
+        """Make a new folder in the shared folder, and remove it after a ``with`` block."""
+        own = cls(spark, scratch_folder(spark, purpose))
+        own.make_folder()
+        try:
+            yield own
+        finally:
+            own._file_system.delete(own._hadoop_path, True)
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, posixpath.join(self.path, name))
 
@@ -46,10 +63,16 @@ class Location:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when files here are added, removed or resized."""
-        content = self._file_system.getContentSummary(self._hadoop_path)
-        modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-        return f"{content.getFileCount()}-{content.getLength()}-{modified}"
+        """A digest of the name, length and time of this file, or of each file in this folder."""
+
+        def listing(status: JavaObject) -> list:
+            name = status.getPath().getName()
+            if status.isFile():
+                return [name, status.getLen(), status.getModificationTime()]
+            return [name, *sorted(map(listing, self._file_system.listStatus(status.getPath())))]
+
+        files = listing(self._file_system.getFileStatus(self._hadoop_path))
+        return hashlib.sha256(json.dumps(files).encode()).hexdigest()[:32]
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
