@@ -59,6 +59,23 @@ class Feature(NamedTuple):
         """Whether this counts a hero, mode or item, and so is mostly 0."""
         return self.family in COUNT_FAMILIES
 
+    def is_among(
+        self,
+        families: Collection[str] = (),
+        names: Collection[str] = (),
+        pattern: str | None = None,
+    ) -> bool:
+        """Whether this is in one of some families, is listed, or matches a pattern."""
+        is_match = pattern is not None and re.search(pattern, self.name) is not None
+        return self.family in families or self.name in names or is_match
+
+
+def dense_catalog(matches: DataFrame) -> list[Feature]:
+    """The features that need no vocabulary, and so no scan: differences and match columns."""
+    statistics = in_text_order(roster_of(matches).statistics)
+    differences = [Feature(difference_name(name), "diff") for name in statistics]
+    return differences + [Feature(name, "match") for name in MATCH_COLUMNS]
+
 
 def learn_catalog(matches: DataFrame, min_hero_id: int | None = None) -> list[Feature]:
     """The features of a table of matches in their fixed order, from one scan.
@@ -70,18 +87,15 @@ def learn_catalog(matches: DataFrame, min_hero_id: int | None = None) -> list[Fe
         is_hero = F.col("domain").startswith("hero_")
         cells = cells.where(~is_hero | (F.col("value").try_cast("bigint") >= min_hero_id))
     seen = collect_small(cells, "distinct heroes, modes and items")
-    names = {
-        "diff": [difference_name(name) for name in in_text_order(roster_of(matches).statistics)],
-        "match": MATCH_COLUMNS,
-    }
+    catalog = dense_catalog(matches)
     for name, family in COUNT_FAMILIES.items():
         vocabulary = in_text_order(
             value
             for split, domain, value in seen
             if split in family.vocabulary_splits and domain in family.vocabulary_domains
         )
-        names[name] = [family.prefix + value + family.suffix for value in vocabulary]
-    return [Feature(name, family) for family in FAMILY_ORDER for name in names[family]]
+        catalog += [Feature(family.prefix + value + family.suffix, name) for value in vocabulary]
+    return sorted(catalog, key=lambda feature: FAMILY_ORDER.index(feature.family))
 
 
 def catalog_frame(spark: SparkSession, catalog: Iterable[Feature]) -> DataFrame:
@@ -116,18 +130,9 @@ class FeatureTable:
         """Only the rows of train."""
         return FeatureTable(self.rows.where(is_train(self.rows)), self.catalog)
 
-    def positions(
-        self,
-        families: Collection[str] = (),
-        names: Collection[str] = (),
-        pattern: str | None = None,
-    ) -> list[int]:
-        """Where the features are that are in a family, are listed, or match a pattern."""
-        return [
-            position
-            for position, (name, family) in enumerate(self.catalog)
-            if family in families or name in names or (pattern and re.search(pattern, name))
-        ]
+    def positions(self, **selection: Collection[str] | str) -> list[int]:
+        """Where the features are that ``Feature.is_among`` accepts for the same arguments."""
+        return [at for at, feature in enumerate(self.catalog) if feature.is_among(**selection)]
 
     def keep(self, **selection: Collection[str] | str) -> "FeatureTable":
         """Only the features that ``positions`` finds for the same arguments."""

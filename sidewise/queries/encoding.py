@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidewise.ml.encoding import FeatureEncoder, encode_features
+from sidewise.ml.encoding import FeatureEncoder, FeatureEncoderModel, encode_features
 from sidewise.operators import categories, domains
-from sidewise.operators.catalog import catalog_frame, learn_catalog
+from sidewise.operators.catalog import catalog_frame, dense_catalog, learn_catalog
 from sidewise.operators.splits import exclude_mode, only_split
 from sidewise.queries.inputs import flat_matches, nested_matches
 from sidewise.schema import TRAIN
@@ -59,10 +59,14 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that need no vocabulary, as columns, less the lobby type and log lengths."""
-    table = encode_features(exclude_mode(nested_matches(spark, data_dir)))
-    dense = table.keep(families=["diff", "match"])
-    return dense.drop(names=["lobby_type"], pattern="_len$").to_wide()
+    """The features that need no vocabulary, as columns, less the lobby type and log lengths.
+
+    They are chosen before anything is encoded, so the scan skips heroes, items and event logs.
+    """
+    matches = exclude_mode(nested_matches(spark, data_dir))
+    unwanted = {"names": ["lobby_type"], "pattern": "_len$"}
+    chosen = [feature for feature in dense_catalog(matches) if not feature.is_among(**unwanted)]
+    return FeatureEncoderModel(features=chosen).feature_table(matches).to_wide()
 
 
 def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:

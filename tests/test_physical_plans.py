@@ -36,6 +36,8 @@ def test_features_need_neither_a_shuffle_nor_python(spark, odd_tables, query):
     [
         (encoding.hero_counts, "hero_id", "gold"),
         (encoding.item_counts, "hero_inventory", "hero_id"),
+        (encoding.select_columns, "gold", "hero_inventory"),
+        (encoding.select_columns, "game_time", "chat"),
         (matches.unnest_players, "gold", "purchase_log"),
         (matches.player_metrics, "purchase_log", "gold"),
         (matches.side_differences, "radiant_win", "hero_inventory"),
