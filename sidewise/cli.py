@@ -14,6 +14,7 @@ from sidewise.plans.blending import blend_best, blend_latest
 from sidewise.plans.end_to_end import raw_to_submission
 from sidewise.plans.features import build_features
 from sidewise.plans.project import Project
+from sidewise.plans.selection import select_features
 from sidewise.plans.training import DEFAULT_MODELS, train_models
 from sidewise.session import create_session
 from sidewise.sources.keyed_csv import read_csv
@@ -32,6 +33,10 @@ def _features(project: Project, options: argparse.Namespace) -> None:
     build_features(project, options.strict, FeatureEncoder.legacy() if options.legacy else None)
 
 
+def _select(project: Project, options: argparse.Namespace) -> None:
+    select_features(project, options.holdouts)
+
+
 def _train(project: Project, options: argparse.Namespace) -> None:
     models = presets(*options.models)
     train_models(project, models, options.holdouts, single_file=options.single_file)
@@ -66,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--legacy", action="store_true", help="keep the gaps of older tables")
     features.set_defaults(job=_features)
 
+    select = jobs.add_parser("select", parents=[common], help="CSV exports to the best features")
+    select.add_argument("--holdouts", type=int, default=HOLDOUTS, help="default: %(default)s")
+    select.set_defaults(job=_select)
+
     train = jobs.add_parser("train", parents=[writing], help="feature tables to prediction files")
     train.set_defaults(job=_train, models=DEFAULT_MODELS, holdouts=HOLDOUTS)
 

@@ -90,6 +90,11 @@ class StandardizerModel(Stage, Model):
 
     entries = Setting("each entry's centre, scale and result for a gap; None if it is left out")
 
+    @property
+    def kept_positions(self) -> list[int]:
+        """Where the entries of a standardised vector were in the original one."""
+        return [at for at, entry in enumerate(self["entries"]) if entry["centre"] is not None]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         def standardized(value: Column, entry: Column) -> Column:
             return F.coalesce((nan_to_null(value) - entry["centre"]) / entry["scale"], entry["gap"])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.operators.blending import align
-from sidewise.plans import blending, end_to_end, features, training
-from sidewise.queries.inputs import new_project, project_with_raw_files
+from sidewise.plans import blending, end_to_end, features, selection, training
+from sidewise.queries.inputs import new_project, project_with_exports, project_with_raw_files
 from sidewise.schema import KEY, PROBABILITY
 from sidewise.sources.submissions import export_files, read_runs
 from sidewise.sources.tables import read_table, small_frame
@@ -17,6 +17,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_features(project).feature_table().to_long()
 
 
+def eliminate_weak_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select features from the CSV exports; how far each one came, and whether it is kept."""
+    project = project_with_exports(spark, data_dir, "selection")
+    return selection.select_features(project).to_frame(spark)
+
+
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate and refit the four default models; each prediction with its model's AUC."""
     project = new_project(spark, "training")

@@ -14,4 +14,17 @@ BUILD_FEATURES = statement(
     "SELECT * FROM feature_cells",
 )
 
+# What feature selection starts from: every feature of the labelled wide matches, in long form.
+LABELLED_ATTRIBUTES = statement(
+    shared.MODELLED_FLAT,
+    shared.FLAT_FEATURES,
+    shared.LABELS,
+    """
+    SELECT match_id_hash, label, feature,
+        if(family IN ('diff', 'match'), value, coalesce(value, 0)) AS value
+    FROM matches JOIN labels USING (match_id_hash) CROSS JOIN catalog
+    LEFT JOIN feature_cells USING (split, match_id_hash, feature)
+    WHERE split = 'train'""",
+)
+
 ENSEMBLE_SUBMISSIONS = statement(shared.RUNS, shared.NEWEST_BLEND_RUNS, shared.BLEND_OF_CHOSEN)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.ml.logistic import LogisticRegression
-from sidewise.operators import blending
+from sidewise.operators import blending, comparisons
 from sidewise.operators.splits import attach_labels
 from sidewise.plans.blending import blend_best
 from sidewise.queries.inputs import new_folder, new_project
@@ -63,6 +63,18 @@ def stack_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacker.transform(vectors).select(*aligned.columns, PROBABILITY)
 
 
+def submission_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with its public score, its gain over earlier runs, and how far it moved."""
+    tables = ("submissions", "leaderboard", "test_matches")
+    return comparisons.run_history(*(read_table(spark, data_dir, name) for name in tables))
+
+
+def correlate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike every two models' newest predictions are. Unlike ones add most to a blend."""
+    tables = ("submissions", "test_matches")
+    return comparisons.model_correlations(*(read_table(spark, data_dir, name) for name in tables))
+
+
 def _newest_predictions(spark: SparkSession, data_dir: str, models: tuple[str, ...]) -> DataFrame:
     predictions = read_table(spark, data_dir, "submissions")
     files = blending.latest_files(blending.runs_in(predictions), models)

@@ -74,6 +74,63 @@ BLEND_LEADERBOARD_BEST = statement(
     shared.BLEND_OF_CHOSEN,
 )
 
+_TEST_VALUES = "known AS (FROM file_values SEMI JOIN test_matches USING (match_id_hash))"
+
+SUBMISSION_HISTORY = statement(
+    shared.RUNS,
+    _TEST_VALUES,
+    f"""
+    named AS (
+        SELECT file_name, {shared.MODEL_AND_TIME},
+            max(public_score) FILTER (NOT isnan(public_score)) AS public_score
+        FROM (FROM leaderboard UNION ALL BY NAME SELECT file_name FROM runs)
+        WHERE {shared.IS_RUN_NAME} GROUP BY file_name HAVING run_ts IS NOT NULL
+    ),
+    history AS (
+        SELECT *,
+            public_score - (
+                SELECT max(public_score) FROM named WHERE model = n.model AND run_ts < n.run_ts
+            ) AS score_gain,
+            (
+                SELECT arg_max(file_name, run_ts) FROM runs
+                WHERE model = n.model AND run_ts < n.run_ts
+            ) AS previous_file
+        FROM named n
+    )""",
+    """
+    SELECT history.*, count(b.value) AS shared_matches, avg(abs(a.value - b.value)) AS mean_shift
+    FROM history LEFT JOIN known a ON a.file_name = history.file_name
+    LEFT JOIN known b ON b.file_name = previous_file AND b.match_id_hash = a.match_id_hash
+    GROUP BY ALL""",
+)
+
+CORRELATE_MODELS = statement(
+    shared.RUNS,
+    _TEST_VALUES,
+    """
+    said AS (FROM known JOIN newest USING (file_name)),
+    pairs AS (
+        SELECT a.model AS model_a, b.model AS model_b
+        FROM newest a, newest b WHERE a.model < b.model
+    ),
+    ranked AS (
+        SELECT *,
+            2 * rank() OVER (PARTITION BY model_a, model_b ORDER BY x)
+                + count(*) OVER (PARTITION BY model_a, model_b, x) AS rank_x,
+            2 * rank() OVER (PARTITION BY model_a, model_b ORDER BY y)
+                + count(*) OVER (PARTITION BY model_a, model_b, y) AS rank_y
+        FROM (
+            SELECT a.model AS model_a, b.model AS model_b, a.value AS x, b.value AS y
+            FROM said a JOIN said b USING (match_id_hash)
+        )
+    )""",
+    """
+    SELECT model_a, model_b, count(x) AS shared_matches,
+        if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS pearson,
+        if(min(x) < max(x) AND min(y) < max(y), corr(rank_x, rank_y), NULL) AS spearman
+    FROM pairs LEFT JOIN ranked USING (model_a, model_b) GROUP BY ALL""",
+)
+
 # What the stacked model is fitted on.
 STACKING_CASES = statement(
     shared.LABELS,

@@ -11,6 +11,7 @@ from sidewise import cli
 from sidewise.ml.naive_bayes import BernoulliNaiveBayes
 from sidewise.ml.presets import presets
 from sidewise.ml.stages import Identity
+from sidewise.operators.records import flatten_matches
 from sidewise.plans import features
 from sidewise.plans.blending import blend_best, blend_latest
 from sidewise.plans.end_to_end import raw_to_submission
@@ -18,7 +19,9 @@ from sidewise.plans.features import FeatureSet, build_features, store_features
 from sidewise.plans.merging import MatchStore, arrival_batches
 from sidewise.plans.project import Project
 from sidewise.plans.training import train_models
-from sidewise.schema import KEY, PROBABILITY
+from sidewise.schema import KEY, METRICS, PROBABILITY
+from sidewise.sources.exports import EXPORTS, write_exports
+from sidewise.sources.stored import StoredTable
 from sidewise.sources.submissions import list_runs, read_runs, write_run
 from tests.made_up import heroes, lines, match, matches
 from tests.support import NAN, frame, rows_of, stop
@@ -110,6 +113,37 @@ def test_a_stopped_run_resumes_and_new_raw_files_start_it_over(raw_project, tmp_
     assert rows_of(read_runs(raw_project.submissions, [renewed["ENSEMBLE"]]), KEY) == [("m50",)]
 
 
+def test_new_settings_retrain_and_an_edit_of_equal_length_rebuilds(raw_project, tmp_path):
+    parts = tmp_path / "data" / "raw" / "test_matches.jsonl"
+    part = parts.rename(tmp_path / "part-0")
+    parts.mkdir()
+    part = part.rename(parts / part.name)
+    first = raw_to_submission(raw_project, presets("NB"))["NB"]
+    tables = FeatureSet.current(raw_project)
+
+    smoother = {"NB": BernoulliNaiveBayes(smoothing=9.0)}
+    retrained = [raw_to_submission(raw_project, smoother, holdouts)["NB"] for holdouts in (0, 1)]
+    assert len({first, *retrained}) == 3
+    assert FeatureSet.current(raw_project) == tables
+
+    part.write_text(part.read_text().replace('"gold": 140', '"gold": 940'))
+    raw_to_submission(raw_project, presets("NB"))
+    assert (940,) in rows_of(FeatureSet.current(raw_project).read("raw_test"), "r1_gold")
+
+
+def test_selection_stores_both_splits_with_the_selected_features(project, tmp_path):
+    train, test = (flatten_matches(matches(*map(_played, ids))) for ids in (range(40), [50]))
+    wide = [c for c in train.drop("radiant_win").columns if c[3:] not in (*METRICS, "items")]
+    tables = train.select(wide), train.select(KEY, "radiant_win"), test.select(wide)
+    write_exports(dict(zip(EXPORTS, tables)), project.raw)
+    cli.main(["select", str(tmp_path), "--holdouts", "3"])
+    report = project.report("feature_selection").read()
+    assert rows_of(report.where("is_selected"), "feature", "round_auc") == [("gold_diff", 1.0)]
+    stored = {split: StoredTable(project.selected / split).read() for split in ("train", "test")}
+    assert stored["train"].columns == stored["test"].columns == [KEY, "gold_diff"]
+    assert (stored["train"].count(), rows_of(stored["test"])) == (40, [("m50", 150.0)])
+
+
 def test_a_blend_of_other_models_is_not_taken_as_finished(raw_project):
     both = raw_to_submission(raw_project, presets("LR", "NB"))
     single = raw_to_submission(raw_project, presets("NB"))

@@ -112,6 +112,28 @@ def test_raw_files_become_a_blend_of_three_models(result, tables):
     assert _rank_correlation(rows.lgbm_prob, gold.value) > 0.6
 
 
+@checks(jobs.eliminate_weak_features)
+def test_each_holdout_has_an_elimination_of_its_own(result, tables):
+    cells = tables.pandas(jobs_sql.LABELLED_ATTRIBUTES)
+    wide = cells.pivot(index=[KEY, "label"], columns="feature", values="value")
+    wide = wide.dropna(axis=1, how="all").fillna(wide.mean())
+    keys, labels = (wide.index.get_level_values(level).to_numpy() for level in (KEY, "label"))
+    matrix, names = brute_force.standardize(wide.to_numpy(), wide.to_numpy()), list(wide.columns)
+
+    aucs = []
+    for held in (brute_force.holdout(keys, split) for split in range(10)):
+        rounds = brute_force.halvings(matrix[~held], labels[~held], names)
+        scores = [(matrix[held][:, used] @ weights[:-1]).round(9) for used, weights in rounds]
+        aucs.append([brute_force.auc(score, labels[held]) for score in scores])
+    means = np.nanmean(np.array(aucs, float), axis=0)
+    best = np.flatnonzero(means >= means.max() - 1e-12)[-1]
+    rounds = enumerate(brute_force.halvings(matrix, labels, names))
+    last = {names[at]: number for number, (used, _) in rounds for at in used}
+    assert {name: rest for name, *rest in result.to_pandas().to_numpy()} == {
+        name: [number, approx(means[number]), number >= best] for name, number in last.items()
+    }
+
+
 @checks(models.ordered_boosting)
 @pytest.mark.on_tables("made-up")
 def test_long_boosting_follows_the_gold_difference(result, tables):
