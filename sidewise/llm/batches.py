@@ -8,16 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-import sidewise
-
-# Task code travels with the tasks, so the executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sidewise)
-
 SLICE_BYTES = 1 << 21
 
 ArrayFunction = Callable[..., pa.Array]
