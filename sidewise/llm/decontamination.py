@@ -8,6 +8,9 @@ different names stay different. That tells a re-parameterised question from a lo
 
 Case, punctuation and spacing never matter. A name is any capitalised word. A window that is mostly
 slots would match too much, so it is compared word for word.
+
+The corpus's windows first pass a Bloom filter of bounded size, so however large the benchmark is,
+little more than the matches is shuffled.
 """
 
 from collections.abc import Sequence
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sidewise.functions.arrays import constant_array
 from sidewise.llm.documents import ID, TEXT, identity, unused_name
-from sidewise.operators.joins import join_lookup
+from sidewise.operators.joins import join_lookup, with_sieve
 from sidewise.session import materialize
 
 WINDOW_WORDS = 8
@@ -40,8 +43,6 @@ UNIT_NAMES = """
 
 _TOKEN = r"\p{Nd}+(?:[.,]\p{Nd}+){0,8}|[\p{L}\p{M}]+|[\p{Sc}%°]"
 _NUMBER, _UNIT, _NAME = 1, 2, 3
-# The sieve has at most this many rows of one 64-bit mask each, whatever the benchmark's size.
-_SIEVE_ROWS = 1 << 20
 
 
 def find_leaks(
@@ -65,7 +66,8 @@ def find_leaks(
     sizes = [size for (size,) in index.select(F.array_size("codes")).distinct().collect()]
     windows = _windows(_canonical(docs.select(identity().alias("doc"), TEXT)), sizes)
     windows = windows.select("doc", "start", "key", _in_window("words").alias("doc_words"))
-    hits = join_lookup(_sieved(windows, index), index, ["key"])
+    sieved = with_sieve(windows, index, "key", "may_match").where("may_match")
+    hits = join_lookup(sieved, index, ["key"])
 
     matched, consistent = F.col("matched_words"), F.col("is_consistent")
     counted = F.collect_set(F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places")))
@@ -193,16 +195,6 @@ def _index_items(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The windows that pass a broadcast Bloom filter of the index, so that few are shuffled."""
-    row = F.pmod("key", F.lit(_SIEVE_ROWS))
-    bits = [F.expr(f"shiftleft(1L, int(shiftright(key, {at}) & 63))") for at in (32, 40, 48)]
-    mask = reduce(Column.bitwiseOR, bits)
-    sieve = index.groupBy(row.alias("sieve_row")).agg(F.bit_or(mask).alias("sieve"))
-    passes = (row == F.col("sieve_row")) & (F.col("sieve").bitwiseAND(mask) == mask)
-    return windows.join(F.broadcast(sieve), passes).drop("sieve_row", "sieve")
-
-
 def _alignments(hits: DataFrame) -> DataFrame:
     """The words that a document and an item share at each shift, and how their slots are filled."""
     word = F.col("word")
