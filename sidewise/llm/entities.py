@@ -58,7 +58,7 @@ def find_mentions(texts: pa.Array) -> pa.Array:
     """
     detectors = {
         "@": _emails,
-        r"\d[\d ().-]{5}\d": _numbers,
+        r"\d[\d ().-]{5,}\d": _numbers,
         r"[A-Z]{2}\d\d ?[A-Z\d]{4}": _ibans,
         "[:=]": _keys_and_addresses,
         rf"(?:(?:{_ANY_TITLE})\.?|{_ANY_GIVEN_NAME}) \p{{Lu}}": _people,

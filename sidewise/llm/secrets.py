@@ -73,7 +73,7 @@ _FINDINGS = pa.list_(
 
 
 def scan_secrets(
-    docs: DataFrame, max_expansion: int = 16, free_chars: int = 32_000_000
+    docs: DataFrame, max_expansion: int = 16, free_chars: int = 8_000_000
 ) -> DataFrame:
     """``doc_id`` and ``findings`` of every row, by start and then in the order of ``RULES``.
 

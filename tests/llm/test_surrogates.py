@@ -39,7 +39,7 @@ def shape(value: str) -> str:
     return re.sub(r"\d", "9", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", value)))
 
 
-@pytest.mark.parametrize(("kind", "value"), FORMATTED.items())
+@pytest.mark.parametrize(("kind", "value"), [*FORMATTED.items(), ("ipv4", "1.2.33.4")])
 def test_each_kind_is_found_between_punctuation(kind, value):
     assert mentioned(f"é😀 [{value}]. Or {value}.") == [(kind, value)] * 2
 
