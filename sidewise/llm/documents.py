@@ -4,21 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.session import core_count
-from sidewise.sources.tables import read_table
+from sidewise.sources.locations import Location
 
 ID = "doc_id"
 TEXT = "text"
 
+_SMALL_PART_BYTES = 16 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a folder."""
-    return on_all_cores(read_table(spark, data_dir, "documents"))
+    return read_on_all_cores(Location(spark, data_dir) / "documents.parquet")
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of documents that has fewer parts than there are cores."""
-    cores = core_count(scan.sparkSession)
-    return scan.repartition(cores, ID) if scan.rdd.getNumPartitions() < cores else scan
+def read_on_all_cores(table: Location) -> DataFrame:
+    """A Parquet table of documents, dealt out if it is small and has fewer files than cores."""
+    docs, cores = table.spark.read.parquet(table.path), core_count(table.spark)
+    is_narrow = table.size() < cores * _SMALL_PART_BYTES and len(docs.inputFiles()) < cores
+    return docs.repartition(cores, ID) if is_narrow else docs
 
 
 def text_or_empty(text: Column | str = TEXT) -> Column:
