@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidewise.llm.bpe import Tokenizer
 from sidewise.llm.decontamination import without_contaminated
-from sidewise.llm.documents import on_all_cores
+from sidewise.llm.documents import read_documents, read_on_all_cores
 from sidewise.llm.jaccard import JaccardJoin
 from sidewise.llm.language import learn_languages
 from sidewise.llm.line_dedup import without_repeated_chunks
 from sidewise.session import scratch_folder
+from sidewise.sources.locations import Location
 from sidewise.sources.tables import read_table
 
 
@@ -67,10 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        stage(spark, on_all_cores(docs), sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
-    return docs
+    """Apply all stages to the table ``documents``. Only the last one's output outlives the run."""
+    docs, result = read_documents(spark, sf_dir), scratch_folder(spark, "corpus-tokens")
+    *filters, (_, last) = STAGES
+    with Location.temporary(spark, "corpus-stages") as between:
+        for name, stage in filters:
+            stage(spark, docs, sf_dir).write.parquet((between / name).path)
+            docs = read_on_all_cores(between / name)
+        last(spark, docs, sf_dir).write.parquet(result)
+    return spark.read.parquet(result)
