@@ -33,7 +33,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | str) -> None:
         """Merge a batch of rows in. Replaying a batch changes nothing."""
-        self.table.append(rows, batch_id)
+        self.table.append(self._newest(rows), batch_id)
         if len(self.table.segments()) > self._max_segments:
             self.compact()
 
@@ -52,12 +52,14 @@ class UpsertTable:
     def read(self, *columns: Column | str) -> DataFrame:
         """The current row of every key.
 
-        Given ``columns``, only those are shuffled and returned beside the key and version.
+        Given ``columns``, only those are shuffled and returned beside the key and version. A
+        segment has one row per key, so a table of one segment needs no shuffle.
         """
-        rows = self.table.read()
+        segments = self.table.segments()
+        rows = self.table.read_segments(segments)
         if columns:
             rows = rows.select(*self._key, *self._version, *columns)
-        return self._newest(rows)
+        return self._newest(rows) if len(segments) > 1 else rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self._key, [F.desc(name) for name in self._version])

@@ -82,13 +82,16 @@ class StoredTable:
 
     def read(self, start: int = 0) -> DataFrame:
         """The table, or its segments from ``start`` on. Later writes do not change the frame."""
-        reader = self._folder.spark.read
-        segments = [segment.path for segment in self.segments()[start:]]
+        return self.read_segments(self.segments()[start:])
+
+    def read_segments(self, segments: list[Location]) -> DataFrame:
+        """The rows of some of the table's ``segments``."""
+        reader, paths = self._folder.spark.read, [segment.path for segment in segments]
         if self._schema is not None:
-            return reader.schema(self._schema).parquet(*segments)
-        if not segments:
+            return reader.schema(self._schema).parquet(*paths)
+        if not paths:
             raise FileNotFoundError(f"No table has been written to {self._folder.path}")
-        return reader.parquet(*segments)
+        return reader.parquet(*paths)
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self._log.commit(label) as folder:

@@ -12,7 +12,7 @@ from sidewise.sources.keyed_csv import csv_writer, read_csv
 from sidewise.sources.stored import StoredTable
 from sidewise.sources.submissions import list_runs, scan_runs, tag_runs, write_run
 from sidewise.sources.tables import collect_small
-from tests.support import NAN, assert_same_table, failing, frame, rows_of
+from tests.support import NAN, assert_same_table, failing, frame, physical_plan, rows_of
 
 NOON = datetime(2024, 3, 1, 12)
 PREDICTIONS = f"{KEY} string, {PROBABILITY} double"
@@ -56,6 +56,13 @@ def test_upserts_keep_the_highest_version_across_compaction(folder):
     assert rows_of(upserts.read()) == [("a", 5), ("b", 2)]
 
 
+def test_a_batch_is_stored_without_its_repeats_and_read_without_a_shuffle(folder):
+    upserts = UpsertTable(StoredTable(folder), ["id"], ["version"])
+    upserts.upsert(frame("id string, version int", ("a", 1), ("a", 2), ("a", 2)), 0)
+    assert rows_of(upserts.table.read()) == rows_of(upserts.read()) == [("a", 2)]
+    assert "Exchange" not in physical_plan(upserts.read())
+
+
 def test_compaction_leaves_the_bulk_of_a_table_alone(spark, folder):
     upserts = UpsertTable(StoredTable(folder), ["id"], ["version"], max_segments=3)
     upserts.upsert(spark.range(20_000).selectExpr("id", "1 AS version"), "bulk")
