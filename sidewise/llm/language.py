@@ -52,7 +52,7 @@ _PREDICTION = pa.struct(
 
 
 class Language(NamedTuple):
-    """A learned language: the automaton of a reference text of ``size`` bytes."""
+    """A learned language: the automaton of a sample text of ``size`` bytes."""
 
     name: str
     size: int
@@ -95,9 +95,9 @@ class LanguageIdentifier:
 
 
 def learn_languages(
-    docs: DataFrame, label: str = "lang", reference_bytes: int = 65_536
+    docs: DataFrame, label: str = "lang", sample_bytes: int = 65_536
 ) -> LanguageIdentifier:
-    """Build an automaton for each label, of at most ``reference_bytes`` of its text.
+    """Build an automaton for each label, of at most ``sample_bytes`` of its text.
 
     That text is made of distinct passages drawn by hash, evenly from all of the label's documents,
     so a task's share is bounded however common the language is. Rows with a null label or
@@ -109,13 +109,13 @@ def learn_languages(
 
     def build(passages: pa.Table) -> pa.Table:
         ordered = passages.sort_by("draw")["passage"].combine_chunks()
-        reference = b"".join(normalize(ordered))[:reference_bytes]
-        edges = np.stack(SuffixAutomaton.of(reference)).tobytes()
+        sample = b"".join(normalize(ordered))[:sample_bytes]
+        edges = np.stack(SuffixAutomaton.of(sample)).tobytes()
         name = passages["language"][:1]
-        return pa.table({"language": name, "size": [len(reference)], "edges": [edges]})
+        return pa.table({"language": name, "size": [len(sample)], "edges": [edges]})
 
     built = (
-        _draw_passages(labelled, _SURPLUS * reference_bytes)
+        _draw_passages(labelled, _SURPLUS * sample_bytes)
         .groupBy("language")
         .applyInArrow(build, "language string, size long, edges binary")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from sidewise.llm.batches import column_function
 from sidewise.llm.decoding import Decoded, unwrap
-from sidewise.llm.documents import ID, TEXT, text_or_empty
+from sidewise.llm.documents import ID, text_or_empty
 
 OVERSIZED = "oversized"
 
