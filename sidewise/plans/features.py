@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sidewise.ml.encoding import FeatureEncoder
 from sidewise.operators.catalog import FeatureTable, catalog_frame, catalog_from_frame
