@@ -44,6 +44,15 @@ _MAGIC = {
 }
 _ANY_MAGIC = tuple(magic for magics in _MAGIC.values() for magic in magics)
 
+# In the syntax of Arrow's fast matcher: any text that ``unwrap`` can decode has one of these.
+_NOT_A_WORD = r"(?:[\d+/_-]|[a-z][A-Z]|[A-Z]{2}[a-z])"
+ENCODING_CUES = (
+    r"%[0-9A-Fa-fu]|\\[uUx]|&#|[\xe2\xef][\x80-\xbf]",
+    r"[\x00\x{200b}-\x{200d}\x{2060}\x{feff}\x{ff01}-\x{ff5e}]",
+    rf"[\w+/-]{{7}}{_NOT_A_WORD}|{_NOT_A_WORD}[\w+/-]{{7}}|[\w+/-]{{60}}",
+    *("^" + "".join(rf"\x{ord(byte):02x}" for byte in magic) for magic in _ANY_MAGIC),
+)
+
 
 class Decoded(NamedTuple):
     """A decoded part of a text. Character ``i`` came from ``starts[i]`` up to ``ends[i]``."""

@@ -14,11 +14,12 @@ from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
 from sidewise.llm.batches import column_function
-from sidewise.llm.decoding import Decoded, unwrap
+from sidewise.llm.decoding import ENCODING_CUES, Decoded, unwrap
 from sidewise.llm.documents import ID, text_or_empty
 
 OVERSIZED = "oversized"
@@ -90,6 +91,12 @@ def scan_secrets(
     return docs.select(ID, column_function(scan, _FINDINGS)(text_or_empty()).alias("findings"))
 
 
+def may_hold_secrets(texts: pa.Array) -> pa.Array:
+    """Whether a rule or a decoder could apply to each text, by one quick pass over all of them."""
+    rules = (f"(?i:{rule.pattern.pattern.replace('?P<value>', '')})" for rule in RULES)
+    return pc.match_substring_regex(texts, "|".join([*rules, *ENCODING_CUES]))
+
+
 def find_secrets(text: str, max_decoded_chars: int) -> list[Finding]:
     """The findings in one text. A secret that several layers show counts for the outermost."""
     found: dict[tuple, Finding] = {}
@@ -153,7 +160,8 @@ def _layers(text: str, allowance: int) -> Iterator[tuple[_Layer, bool]]:
 
 
 def _scan_texts(texts: pa.Array, max_expansion: int, free_chars: int) -> pa.Array:
-    found = [
-        find_secrets(text, free_chars + max_expansion * len(text)) for text in texts.to_pylist()
-    ]
+    found: list[list[Finding]] = [[] for _ in range(len(texts))]
+    for row in pc.indices_nonzero(may_hold_secrets(texts)).to_pylist():
+        text = texts[row].as_py()
+        found[row] = find_secrets(text, free_chars + max_expansion * len(text))
     return pa.array(found, _FINDINGS)

@@ -8,6 +8,7 @@ import lzma
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from sidewise.llm import secrets
 from sidewise.llm.decoding import Decoded
 from sidewise.llm.queries import secret_report
-from sidewise.llm.secrets import find_secrets, scan_secrets
+from sidewise.llm.secrets import find_secrets, may_hold_secrets, scan_secrets
 from tests.llm.support import by_id, documents, values
 
 SECRET = "password = hunter2hunter2"
@@ -40,6 +41,10 @@ WRAPPERS = {
 }
 
 
+def is_scanned(text: str) -> bool:
+    return may_hold_secrets(pa.array([text]))[0].as_py()
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
     rules = [
@@ -62,6 +67,7 @@ def test_plain_findings_are_the_matches_that_are_long_enough(parts):
     text = "".join(parts)
     found = [finding[:3] for finding in find_secrets(text, ALLOWANCE) if not finding.codecs]
     assert found == plain_spans(text)
+    assert is_scanned(text) or not found
 
 
 @settings(max_examples=150)
@@ -74,6 +80,7 @@ def test_any_nesting_is_unwrapped_and_mapped_into_the_encoded_part(layers):
     found = [f for f in find_secrets(f"é😀 {blob} end", ALLOWANCE) if f.kind == "assign"]
     assert " ".join(layers) in [" ".join(finding.codecs) for finding in found]
     assert all(3 <= finding.start < finding.end <= 3 + len(blob) for finding in found)
+    assert is_scanned(blob)
 
 
 @pytest.mark.parametrize(
@@ -90,6 +97,7 @@ def test_any_nesting_is_unwrapped_and_mapped_into_the_encoded_part(layers):
 def test_spans_cover_exactly_what_encodes_the_secret(before, hidden, after):
     text = before + hidden + after
     assert [text[f.start : f.end] for f in find_secrets(text, ALLOWANCE)] == [hidden]
+    assert is_scanned(text)
 
 
 def test_depth_is_not_limited():
