@@ -13,10 +13,10 @@ null text is an empty one.
 
 import base64
 import os
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from array import array
+from collections.abc import Callable, Mapping, Sequence
 from itertools import takewhile
 from pathlib import Path
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,12 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NOTHING = -1
-_MEMO_ENTRIES = 400_000
-_MEMO_PIECE_CHARS = 64
+# A worker forgets the pieces and the pairs that it has seen when they come to more than this.
+_MEMO_BYTES = 3_000_000
+_MEMO_PAIRS = 600_000
 
 _IDS = pa.list_(pa.int32())
+_ROUND_TRIP = pa.struct({"token_ids": _IDS, "decoded": pa.binary()})
 _EDITED = pa.struct(
     {TEXT: pa.string(), "last_tokens": _IDS, "token_ids": _IDS, "n_recomputed": pa.int64()}
 )
@@ -75,14 +77,21 @@ class Tokenizer:
         encoded = docs.select(ID, self.token_ids().alias("token_ids"))
         return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
 
-    def with_digests(self, encoded: DataFrame) -> DataFrame:
-        """Add ``ids_sha256``, of the ids in decimal with spaces between, and ``decoded_sha256``.
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like ``encode``, and the ids are decoded again in the same task.
 
-        The latter equals the SHA-256 of the text exactly if nothing was lost.
+        ``ids_sha256`` digests the ids, in decimal with spaces between, and ``decoded_sha256`` their
+        bytes. The latter equals the SHA-256 of the text exactly if nothing was lost.
         """
-        listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-        digested = {"ids_sha256": listed, "decoded_sha256": self.decoded("token_ids")}
-        return encoded.withColumns({name: F.sha2(data, 256) for name, data in digested.items()})
+        both = self._function(PrefixEncoder.round_trip_all, _ROUND_TRIP)(text_or_empty())
+        listed = F.array_join(both.token_ids.cast("array<string>"), " ")
+        return docs.select(
+            ID,
+            both.token_ids.alias("token_ids"),
+            F.array_size(both.token_ids).cast("long").alias("n_tokens"),
+            F.sha2(listed, 256).alias("ids_sha256"),
+            F.sha2(both.decoded, 256).alias("decoded_sha256"),
+        )
 
     def prefix_tables(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``text``, ``token_ids`` and ``last_tokens``: what ``edit`` starts from."""
@@ -131,18 +140,22 @@ class PrefixEncoder:
         self._tokens = {rank: token for token, rank in ranks.items()} | {_NOTHING: b""}
         self._by_id = pa.array(map(self._tokens.get, range(max(self._tokens) + 1)), pa.binary())
         self._split = regex.compile(pattern).findall
-        self._may_follow = _Memo(self._is_valid_pair, lambda pair: True)
-        self._packed = _Memo(self._pack_piece, lambda piece: len(piece) <= _MEMO_PIECE_CHARS)
+        self._may_follow: dict[int, bool] = {}
+        self._packed: dict[str, bytes] = {}
+        self._packed_bytes = 0
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of every prefix of a piece, given those of its first few."""
         table, rank_of, may_follow = [_NOTHING, *known], self._ranks.get, self._may_follow
         for end in range(len(table), len(piece) + 1):
-            for start in range(end - 1, -1, -1):
-                token = rank_of(piece[start:end])
-                if token is not None and may_follow[table[start], token]:
-                    table.append(token)
-                    break
+            start, fits = end, False
+            while not fits:
+                start -= 1
+                if (token := rank_of(piece[start:end])) is not None:
+                    pair = table[start] << 32 | token
+                    if (fits := may_follow.get(pair)) is None:
+                        fits = may_follow[pair] = self._is_valid_pair(table[start], token)
+            table.append(token)
         # A piece that is a token stands for itself, even if no chain of merges leads to it.
         table[-1] = rank_of(piece, table[-1])
         return table[1:]
@@ -174,8 +187,9 @@ class PrefixEncoder:
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A piece met before is looked up."""
-        packed_ids = self._packed.__getitem__
-        packed = [b"".join(map(packed_ids, self._split(text))) for text in texts.to_pylist()]
+        pieces = [self._split(text) for text in texts.to_pylist()]
+        self._learn(set().union(*pieces))
+        packed = [b"".join(map(self._packed.__getitem__, own)) for own in pieces]
         offsets = offsets_of([len(ids) // 4 for ids in packed])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
@@ -187,6 +201,11 @@ class PrefixEncoder:
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
+    def round_trip_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, and the bytes that they decode to."""
+        ids = self.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, self.decode_all(ids)], fields=list(_ROUND_TRIP))
+
     def edit_all(self, *columns: pa.Array) -> pa.Array:
         """Apply one edit to each text. A text without a table is encoded afresh."""
         rows = []
@@ -197,12 +216,24 @@ class PrefixEncoder:
             rows.append((edited, revised, self.read_back(revised), computed))
         return pa.array(rows, _EDITED)
 
-    def _pack_piece(self, piece: str) -> bytes:
-        return np.array(self.read_back(self.last_tokens(piece.encode())), np.int32).tobytes()
-
-    def _is_valid_pair(self, pair: tuple[int, int]) -> bool:
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode the pieces that are new. In sorted order, each extends a prefix of the last."""
+        if self._packed_bytes > _MEMO_BYTES:
+            self._packed, self._packed_bytes = {}, 0
+        if len(self._may_follow) > _MEMO_PAIRS:
+            self._may_follow = {}
+        table, shared = [], b""
+        for piece in sorted(pieces.difference(self._packed)):
+            data = piece.encode()
+            while not data.startswith(shared):
+                shared = shared[:-1]
+            table, shared = self.last_tokens(data, table[: len(shared)]), data[:-1]
+            self._packed[piece] = array("i", self.read_back(table)).tobytes()
+            self._packed_bytes += len(data)
+
+    def _is_valid_pair(self, first: int, second: int) -> bool:
         """Whether merging two tokens' bytes by rank rebuilds both and never crosses between."""
-        left, right = self._tokens[pair[0]], self._tokens[pair[1]]
+        left, right = self._tokens[first], self._tokens[second]
         data, rank_of = left + right, self._ranks.get
         cuts = list(range(len(data) + 1))
         while True:
@@ -219,21 +250,5 @@ class PrefixEncoder:
             cuts.remove(middle)
 
 
-class _Memo(dict):
-    """A function's recent results. It starts afresh when it is full."""
-
-    def __init__(self, compute: Callable, worth_keeping: Callable[[Any], bool]):
-        super().__init__()
-        self._compute, self._worth_keeping = compute, worth_keeping
-
-    def __missing__(self, key: Hashable) -> Any:
-        value = self._compute(key)
-        if self._worth_keeping(key):
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
 def _common_length(left: Sequence, right: Sequence) -> int:
     return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(left, right)))

@@ -78,9 +78,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of tokens, a digest of their ids, and one of the bytes they decode to."""
-    tokenizer = Tokenizer.load(spark)
-    encoded = tokenizer.encode(read_documents(spark, data_dir))
-    return tokenizer.with_digests(encoded).drop("token_ids")
+    return Tokenizer.load(spark).round_trip(read_documents(spark, data_dir)).drop("token_ids")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
