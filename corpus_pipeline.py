@@ -54,8 +54,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text has no tokens.
     """
-    tokenizer = Tokenizer.load(spark)
-    return tokenizer.with_digests(tokenizer.encode(docs))
+    return Tokenizer.load(spark).round_trip(docs)
 
 
 STAGES = [
