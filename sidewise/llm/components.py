@@ -18,9 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     partition can see, which leaves a node one parent there, and then lets every node skip to its
     grandparent. Links never grow in number, and the many children of one root stay spread out.
     """
-    links = links.select("node", "parent").mapInArrow(_merge_batches, "node long, parent long")
+    links = links.select("node", "parent").distinct()
     while True:
-        links = materialize(links.repartition("node").mapInArrow(_merge_batches, links.schema))
+        by_node = links.repartition("node")
+        links = materialize(by_node.mapInArrow(_merge_batches, "node long, parent long"))
         if _is_forest_of_stars(links):
             return links
         above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")

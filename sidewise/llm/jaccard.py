@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sidewise.llm.components import connected_components, least_reachable
 from sidewise.llm.documents import ID, unused_name
@@ -29,21 +30,23 @@ from sidewise.session import materialize
 # Handling a set costs about as much as this many of its tokens.
 _TOKENS_PER_SET = 500
 
+_LINKS = pa.schema(dict.fromkeys(["node", "parent", "links"], pa.int64()))
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``words``-word shingles are ``percent`` percent alike or more.
 
     A text with fewer words is one shingle. A null text, or one without words, has an empty set and
-    links with nothing. A row without an id links with nothing and has a null component. Rows that
-    share an id are one document that has the links of all of them, and each gets a result row.
+    links with nothing. A row without an id links with nothing and has a null component. Repeated
+    rows are copies like any others. Two sets whose least ids are equal fall in one group.
 
     ``tree_tokens`` and ``block_bytes`` bound the work of a task and never change the result.
     """
 
     words: int = 5
     percent: int = 80
-    tree_tokens: int = 500_000
+    tree_tokens: int = 100_000
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self) -> None:
@@ -54,17 +57,11 @@ class JaccardJoin:
         """Every row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id it reaches."""
         sets = ordered_sets(docs, self.words, self.percent, self.block_bytes)
         nodes = self._nodes(sets)
-
-        by_block = nodes.withColumn("label", F.col("block"))
-        first = self._traverse(nodes, self._routes(by_block, exhaustive=False), at_home=True)
-        parents = connected_components(first)
-
-        labelled = nodes.join(parents, "node", "left")
-        labelled = materialize(
-            labelled.withColumns({"label": F.coalesce("parent", "node"), "tokens": self._prefix()})
-        )
-        rest = self._traverse(nodes, self._routes(labelled, exhaustive=True), at_home=False)
-        parents = connected_components(parents.unionByName(rest.drop("links")))
+        parents = connected_components(self._traverse(nodes, _to_centres(nodes), at_home=True))
+        remaining = self._to_other_groups(nodes, parents)
+        bridges = materialize(self._traverse(nodes, remaining, at_home=False))
+        if bridges.count():
+            parents = connected_components(parents.union(bridges.drop("links")))
         return _per_document(sets, nodes.join(parents, "node", "left")).drop("copies")
 
     def groups_with_link_counts(self, docs: DataFrame) -> DataFrame:
@@ -75,9 +72,10 @@ class JaccardJoin:
         """
         sets = ordered_sets(docs, self.words, self.percent, self.block_bytes)
         nodes = self._nodes(sets)
-        postings = self._postings(nodes.withColumn("label", F.col("node")))
-        meetings = _meetings(postings, _cells(postings)).where(F.col("block") < F.col("cell.block"))
-        routes = meetings.select(F.col("label").alias("node"), "size", "cell.block").distinct()
+        labelled = self._labelled(nodes, F.col("node"))
+        meetings = _meetings(self._postings(labelled), self._contested_cells(labelled))
+        onward = meetings.where(F.col("block") < F.col("cell.block"))
+        routes = onward.select(F.col("label").alias("node"), "size", "cell.block").distinct()
         found = materialize(self._traverse(nodes, routes, at_home=True))
 
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -96,28 +94,34 @@ class JaccardJoin:
         """One row per distinct set that may have a link, named by its least id, with its block."""
         distinct = (
             sets.dropna(subset=[ID, "digest"])
-            .groupBy("digest", "anchor", "size")
+            .groupBy("digest")
             .agg(
                 F.min(ID).alias("node"),
                 F.count("*").alias("copies"),
-                F.any_value("tokens").alias("tokens"),
+                *(F.any_value(name).alias(name) for name in ("size", "anchors", "tokens")),
             )
         )
-        pieces = self._pieces(distinct, "anchor")
-        placed = join_salted(distinct, pieces, ["anchor"], spread_by="node").withColumns(
-            {"block": F.xxhash64("anchor", _piece()), "shared": F.array_size("tokens")}
-        )
-        return materialize(placed.drop("anchor", "pieces"))
+        anchor = F.col("anchors")[0]
+        placed = self._in_pieces(distinct, anchor).withColumn("block", F.xxhash64(anchor, "piece"))
+        return materialize(placed.drop("piece"))
 
-    def _pieces(self, sets: DataFrame, key: str) -> DataFrame:
-        """Into how many ``pieces`` the sets of each key must be cut to be of bounded size."""
-        load = F.sum(F.least(F.col("size") + _TOKENS_PER_SET, F.lit(self.tree_tokens)))
-        return sets.groupBy(key).agg(F.ceil(load / self.tree_tokens).alias("pieces"))
+    def _in_pieces(self, sets: DataFrame, key: Column) -> DataFrame:
+        """Add ``piece``, which cuts the sets of each key, however hot, into parts of bounded size.
 
-    def _prefix(self) -> Column:
-        """The first tokens of a set, one of which every similar set must have."""
-        least_overlap = F.ceil(F.col("size") * self.percent / 100)
-        return F.slice("tokens", 1, (F.col("shared") - least_overlap + 1).cast("int"))
+        Any such cut will do, but it may differ between runs, so the result has to be stored.
+        """
+        load = F.ceil(F.log2(F.col("size") + _TOKENS_PER_SET))
+        capacity = F.ceil(self.tree_tokens / F.pow(2, load))
+        in_order = sets.repartitionByRange(key, "node").sortWithinPartitions(key)
+        piece = F.xxhash64(load, F.floor(F.monotonically_increasing_id() / capacity))
+        return in_order.withColumn("piece", piece)
+
+    def _labelled(self, nodes: DataFrame, label: Column) -> DataFrame:
+        """Each node with a label and its ``prefix``: tokens of which every similar set has one."""
+        shared, least_overlap = F.array_size("tokens"), F.ceil(F.col("size") * self.percent / 100)
+        prefix = F.slice("tokens", 1, (shared - least_overlap + 1).cast("int"))
+        columns = {"label": label, "shared": shared.cast("long"), "prefix": prefix}
+        return materialize(nodes.withColumns(columns).select("node", "size", "block", *columns))
 
     def _postings(self, labelled: DataFrame) -> DataFrame:
         """Per prefix token, block and label: the ``count`` of sets and their least ``size``.
@@ -125,10 +129,11 @@ class JaccardJoin:
         ``reach`` is the size of the largest set that can still be similar to one of them if this
         token is the first that the two share.
         """
-        remaining = F.col("shared").cast("long") - F.col("position")
+        remaining = F.col("shared") - F.col("position")
         reach = F.floor(remaining * (100 + self.percent) / self.percent) - F.col("size")
         return (
-            labelled.select("*", F.posexplode(self._prefix()).alias("position", "token"))
+            labelled.repartition("block")
+            .select("*", F.posexplode("prefix").alias("position", "token"))
             .groupBy("token", "block", "label")
             .agg(
                 F.count("*").alias("count"),
@@ -137,64 +142,83 @@ class JaccardJoin:
             )
         )
 
-    def _routes(self, labelled: DataFrame, exhaustive: bool) -> DataFrame:
-        """The ``node`` and ``size`` of sets, each with another ``block`` that it has to visit.
+    def _contested_cells(self, labelled: DataFrame) -> DataFrame:
+        """A row per token and block, for the tokens that occur in several blocks and labels.
+
+        Those rows are all that a hot token gathers. Its ``leader`` is its largest posting's label.
+        """
+        cells = (
+            self._postings(labelled)
+            .groupBy("token", "block")
+            .agg(
+                F.max("count").alias("count"),
+                F.max_by("label", "count").alias("label"),
+                F.count("*").alias("labels"),
+                F.min("size").alias("size"),
+                F.max("reach").alias("reach"),
+            )
+        )
+        token = Window.partitionBy("token")
+
+        def varies(name: str) -> Column:
+            return F.min(name).over(token) < F.max(name).over(token)
+
+        leader = F.max(F.struct("count", "label")).over(token).label
+        is_contested = varies("block") & (varies("label") | (F.max("labels").over(token) > 1))
+        marked = cells.withColumns({"leader": leader, "is_contested": is_contested})
+        return materialize(marked.where("is_contested"))
+
+    def _to_other_groups(self, nodes: DataFrame, parents: DataFrame) -> DataFrame:
+        """Routes to every block that may hold a similar set which is not yet known to be connected.
 
-        Sets with one label need not meet. Each token has a centre: its largest posting. Sets with
-        the centre's label stay at home. The others visit all blocks that have the token, or else
-        only the largest centre of all their tokens.
+        For each token, the sets of its leading group stay at home, as all others come to them.
         """
-        postings = self._postings(labelled)
-        centre = F.max("top").over(Window.partitionBy("token"))
-        cells = _cells(postings).withColumn("centre", centre)
-        visitors = postings.join(cells.select("token", "block", "centre"), ["token", "block"])
-        visitors = visitors.where(F.col("label") != F.col("centre.label"))
-        if exhaustive:
-            trips = _meetings(visitors, cells).select("block", "label", "cell.block").distinct()
-        else:
-            trips = visitors.groupBy("block", "label").agg(F.max("centre").block)
-        routes = labelled.join(trips.toDF("block", "label", "target"), ["block", "label"])
+        labelled = self._labelled(nodes.join(parents, "node", "left"), F.coalesce("parent", "node"))
+        cells = self._contested_cells(labelled)
+        leaders = cells.select("token", "block", "leader")
+        visitors = self._postings(labelled).join(leaders, ["token", "block"])
+        meetings = _meetings(visitors.where(F.col("label") != F.col("leader")), cells)
+        trips = meetings.select("block", "label", F.col("cell.block").alias("target")).distinct()
+        routes = labelled.join(trips, ["block", "label"])
         return routes.select("node", "size", F.col("target").alias("block"))
 
     def _traverse(self, nodes: DataFrame, routes: DataFrame, at_home: bool) -> DataFrame:
-        """Send sets down the trees of the blocks they visit, and of their own if ``at_home``.
+        """Send each ``node`` of some routes down the tree of a ``block``.
 
-        A block with many visitors is copied for each piece of them.
+        A block is copied for each piece of its visitors. With ``at_home``, the sets of every block
+        also descend their own tree.
         """
-        routes = materialize(routes)
-        pieces = self._pieces(routes, "block")
-        guests = join_salted(routes, pieces, ["block"], spread_by="node")
-        hosts = nodes.select("node", "block").join(pieces, "block", "left" if at_home else "inner")
-        every_piece = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("pieces") - 1, F.lit(0))))
-        seats = (
-            guests.select("node", "block", _piece(), F.lit(False))
-            .union(hosts.select("node", "block", every_piece, F.lit(True)))
-            .toDF("node", "block", "piece", "is_host")
-        )
+        guests = materialize(self._in_pieces(routes, F.col("block")).drop("size"))
+        homes = nodes.select("node", "block")
+        hosts = homes.join(guests.select("block", "piece").distinct(), "block")
+        if at_home:
+            hosts = hosts.unionByName(homes, allowMissingColumns=True)
+        seats = hosts.withColumn("is_host", F.lit(True))
+        seats = seats.unionByName(guests.withColumn("is_host", F.lit(False)))
         percent = self.percent
 
         def link(tile: pa.Table) -> pa.Table:
-            return _link_tile(tile, percent, at_home and tile["piece"][0].as_py() == 0)
+            return _link_tile(tile, percent)
 
         return (
             seats.join(nodes.select("node", "size", "copies", "tokens"), "node")
             .groupBy("block", "piece")
-            .applyInArrow(link, "node long, parent long, links long")
+            .applyInArrow(link, from_arrow_schema(_LINKS))
         )
 
 
-def _piece() -> Column:
-    return F.pmod(F.xxhash64("node"), "pieces")
-
-
-def _cells(postings: DataFrame) -> DataFrame:
-    """The postings of each token and block in one row, which is all that a hot token gathers."""
-    return postings.groupBy("token", "block").agg(
-        F.max(F.struct("count", "label", "block")).alias("top"),
-        F.count("*").alias("labels"),
-        F.min("size").alias("size"),
-        F.max("reach").alias("reach"),
+def _to_centres(nodes: DataFrame) -> DataFrame:
+    """Routes from each block to the one in which most sets have one of its anchors."""
+    cells = nodes.select("block", F.explode("anchors").alias("anchor")).groupBy("anchor", "block")
+    largest = F.max(F.struct("count", "block")).over(Window.partitionBy("anchor"))
+    trips = (
+        cells.count()
+        .select("block", largest.alias("largest"))
+        .groupBy("block")
+        .agg(F.max("largest").block.alias("target"))
+        .where(F.col("target") != F.col("block"))
     )
+    return nodes.join(trips, "block").select("node", "size", F.col("target").alias("block"))
 
 
 def _meetings(postings: DataFrame, cells: DataFrame) -> DataFrame:
@@ -211,21 +235,24 @@ def _meetings(postings: DataFrame, cells: DataFrame) -> DataFrame:
         .join(targets, ["token", "late"])
         .where((cell.size <= F.col("reach")) & (F.col("size") <= cell.reach))
         .where(cell.block != F.col("block"))
-        .where((cell.labels > 1) | (cell.top.label != F.col("label")))
+        .where((cell.labels > 1) | (cell.label != F.col("label")))
     )
 
 
-def _link_tile(tile: pa.Table, percent: int, among_hosts: bool) -> pa.Table:
-    """Each linked set of a tile, the least node it is connected with there, and its links."""
+def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Each linked set of a tile, the least node it is connected with there, and its links.
+
+    The guests descend the hosts' tree. Without guests the hosts do so themselves.
+    """
+    if len(tile) == 1:
+        return _LINKS.empty_table()
     tile = tile.sort_by("node")
     node, size, copies, is_host = map(np.array, tile.select(["node", "size", "copies", "is_host"]))
-    hosts, probes = np.flatnonzero(is_host), np.flatnonzero(~is_host | among_hosts)
-    pairs = [np.empty((2, 0), int)]
-    if len(tile) > 1:
-        sets = [tokens.values.to_numpy() for tokens in tile["tokens"]]
-        tree = PrefixTree([sets[n] for n in hosts], size[hosts])
-        for stored, found in tree.similar([sets[n] for n in probes], size[probes], percent):
-            pairs.append(np.stack([np.full(len(found), hosts[stored]), probes[found]]))
+    hosts, probes = np.flatnonzero(is_host), np.flatnonzero(~is_host | is_host.all())
+    sets = [tokens.values.to_numpy() for tokens in tile["tokens"]]
+    tree, pairs = PrefixTree([sets[n] for n in hosts], size[hosts]), [np.empty((2, 0), int)]
+    for stored, found in tree.similar([sets[n] for n in probes], size[probes], percent):
+        pairs.append(np.stack([np.full(len(found), hosts[stored]), probes[found]]))
     host, probe = np.concatenate(pairs, axis=1)
     once = ~is_host[probe] | (host < probe)
     host, probe = host[once], probe[once]

@@ -27,6 +27,7 @@ from sidewise.session import core_count, materialize
 BLOCK_BYTES = 8 << 20
 
 _NOT_WHITE_SPACE = byte_classes(set(range(256)) - set(b" \t\n\v\f\r"))
+_ANCHORS = 4
 _POSITION_FACTOR = 0x9E3779B97F4A7C13
 
 _COUNTS = pa.schema(
@@ -37,7 +38,7 @@ _SETS = pa.schema(
         ID: pa.int64(),
         "size": pa.int64(),
         "digest": pa.binary(),
-        "anchor": pa.int64(),
+        "anchors": pa.list_(pa.int64()),
         "tokens": pa.list_(pa.int64()),
     }
 )
@@ -51,7 +52,7 @@ def ordered_sets(
     A set of which other rows hold less than ``percent`` percent cannot be that similar to any, and
     its other columns are null. For the rest, ``tokens`` has the shared shingles as ascending
     numbers (the unique ones would come before them); ``digest`` is equal for equal sets; and
-    ``anchor`` is a shingle that near copies most likely agree on. A task holds about
+    ``anchors`` are a few shingles that near copies most likely agree on. A task holds about
     ``block_bytes`` of text at a time.
     """
     (total,) = docs.select(F.sum(F.octet_length(TEXT))).first()
@@ -168,7 +169,7 @@ def _order_sets(
             rows.append((doc_id, len(members), None, None, None))
             continue
         ordered = np.sort(tokens[start:stop])
-        # The least hash of the rarer half, which leaves out what unrelated documents share.
-        anchor = (ordered[: len(ordered) // 2 + 1] << 8).min()
-        rows.append((doc_id, len(members), xxhash.xxh3_128_digest(members), anchor, ordered))
+        # The least hashes of the rarer half, which leaves out what unrelated documents share.
+        anchors = np.sort(ordered[: len(ordered) // 2 + 1] << 8)[:_ANCHORS]
+        rows.append((doc_id, len(members), xxhash.xxh3_128_digest(members), anchors, ordered))
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(_SETS)))
