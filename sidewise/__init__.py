@@ -9,6 +9,7 @@ The layers, each built on those before it:
 ``plans``      whole jobs that work on a project folder
 ``streaming``  Structured Streaming jobs
 ``queries``    ready-made reports over a folder of Parquet tables
+``llm``        optional operators for text corpora, which nothing else imports
 """
 
 __version__ = "0.1.0"
