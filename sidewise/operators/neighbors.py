@@ -28,6 +28,7 @@ from sidewise.schema import KEY, PROBABILITY
 from sidewise.session import materialize
 
 _TIE_DECIMALS = 9
+_MIN_BUDGETED_NEIGHBORS = 100
 
 
 class Effort(NamedTuple):
@@ -35,7 +36,8 @@ class Effort(NamedTuple):
 
     It visits its ``probes * sqrt(blocks)`` nearest blocks at most, and is compared with about
     ``comparisons * sqrt(k * n)`` candidates: those of its nearest cells, and most in the nearest
-    blocks. Blocks hold about ``block_rows`` candidates, and cells about ``cell_rows``.
+    blocks. Few neighbours are hardly easier to find than many, so ``k`` counts as 100 at least.
+    Blocks hold about ``block_rows`` candidates, and cells about ``cell_rows``.
     """
 
     probes: float
@@ -110,7 +112,8 @@ def _budgets(effort: Effort, k: int, index: InvertedFile) -> np.ndarray:
     """The comparisons that a query may spend in its nearest block, in the next, and so on."""
     blocks = len(index.shards)
     shares = 1 / np.arange(1, math.ceil(min(blocks, effort.probes * math.sqrt(blocks))) + 1)
-    return effort.comparisons * math.sqrt(k * max(index.size, 1)) * shares / shares.sum()
+    total = effort.comparisons * math.sqrt(max(k, _MIN_BUDGETED_NEIGHBORS) * max(index.size, 1))
+    return total * shares / shares.sum()
 
 
 def _stops(index: InvertedFile, budgets: np.ndarray, ranks: slice) -> Column:

@@ -45,7 +45,7 @@ def test_the_search_is_exact_across_many_blocks_cells_and_tiles(monkeypatch, clo
 def test_the_approximate_search_finds_most_neighbors_among_many_clusters():
     points = RNG.normal(size=(20_100, 21))
     queries, candidates = points[:100], points[100:]
-    found = _search(queries, candidates, 20, effort=APPROXIMATE._replace(comparisons=5))
+    found = _search(queries, candidates, 20, effort=APPROXIMATE)
     true = {(query, neighbor) for query, _, neighbor in _true_neighbors(queries, candidates, 20)}
     assert len(found) == len(true)
     assert sum((query, neighbor) in true for query, _, neighbor in found) >= 0.9 * len(true)
