@@ -108,13 +108,14 @@ class JaccardJoin:
     def _in_pieces(self, sets: DataFrame, key: Column) -> DataFrame:
         """Add ``piece``, which cuts the sets of each key, however hot, into parts of bounded size.
 
-        Any such cut will do, but it may differ between runs, so the result has to be stored.
+        There are no more pieces than that takes, as a set may have to visit each of them.
         """
-        load = F.ceil(F.log2(F.col("size") + _TOKENS_PER_SET))
-        capacity = F.ceil(self.tree_tokens / F.pow(2, load))
-        in_order = sets.repartitionByRange(key, "node").sortWithinPartitions(key)
-        piece = F.xxhash64(load, F.floor(F.monotonically_increasing_id() / capacity))
-        return in_order.withColumn("piece", piece)
+        keyed = materialize(sets.withColumn("key", key))
+        load = F.sum(F.least(F.col("size") + _TOKENS_PER_SET, F.lit(self.tree_tokens)))
+        pieces = keyed.groupBy("key").agg(F.ceil(load / self.tree_tokens).alias("pieces"))
+        counted = join_salted(keyed, pieces, ["key"], spread_by="node")
+        piece = F.pmod(F.xxhash64("node", "key"), "pieces")
+        return counted.withColumn("piece", piece).drop("key", "pieces")
 
     def _labelled(self, nodes: DataFrame, label: Column) -> DataFrame:
         """Each node with a label and its ``prefix``: tokens of which every similar set has one."""
