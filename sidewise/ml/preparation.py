@@ -12,7 +12,7 @@ from sidewise.functions import sql
 from sidewise.functions.arrays import constant_array, if_length, pick
 from sidewise.functions.numbers import nan_to_null
 from sidewise.ml.stages import Setting, Stage
-from sidewise.operators.cells import moments, number_cells, numeric_columns, vector_cells
+from sidewise.operators.cells import means_and_scales, moments, number_cells, numeric_columns
 
 
 class MeanImputer(Stage, Estimator):
@@ -69,14 +69,12 @@ class Standardizer(Stage, Estimator):
     exempt = Setting("positions that are filled, but neither centred nor scaled", ())
 
     def _fit(self, dataset: DataFrame) -> "StandardizerModel":
-        cells = vector_cells(dataset).withColumn("value", nan_to_null("value"))
-        found = moments(cells).select("position", "mean", "scale").collect()
         exempt = set(self["exempt"])
         entries = [
             {"centre": 0.0, "scale": 1.0, "gap": mean}
             if position in exempt and mean is not None
             else {"centre": mean, "scale": scale, "gap": None if mean is None else 0.0}
-            for position, mean, scale in sorted(found)
+            for position, (mean, scale) in enumerate(means_and_scales(dataset))
         ]
         return StandardizerModel(entries=entries)
 

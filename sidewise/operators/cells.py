@@ -5,6 +5,7 @@ partial aggregation leaves each task one row per column to shuffle. One aggregat
 per column would take longer to compile than to run.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from sidewise.functions import sql
+from sidewise.functions.numbers import nan_to_null
 from sidewise.sources.tables import small_frame
 
 
@@ -63,6 +65,43 @@ def moments(cells: DataFrame, by: Sequence[str] = ("position",)) -> DataFrame:
     )
 
 
+def means_and_scales(rows: DataFrame) -> list[tuple[float | None, float | None]]:
+    """The ``mean`` and ``scale`` of ``moments`` for each entry of equally long ``features``.
+
+    Most entries are counts of 0, so zeros are not aggregated: their number follows from that of the
+    rows. Only the last entry is taken in full, which gives that number and the vectors' length.
+    """
+    value = nan_to_null("value")
+    sized = rows.select("features", (F.array_size("features") - 1).alias("last"))
+    summaries = (
+        vector_cells(sized, keep=["last"])
+        .where(~F.col("value").eqNullSafe(0.0) | (F.col("position") == F.col("last")))
+        .groupBy("position")
+        .agg(F.count("*"), *(of(value) for of in (F.count, F.sum, F.var_pop, F.min, F.max)))
+    )
+    found = {position: summary for position, *summary in summaries.collect()}
+    if not found:
+        return []
+    last = max(found)
+    n_rows = found[last][0]
+
+    def completed(
+        cells: int, n: int, total: float, variance: float, low: float, high: float
+    ) -> tuple[float | None, float | None]:
+        zeros = n_rows - cells
+        if not n:
+            return (0.0, 1.0) if zeros else (None, None)
+        if low == high and not zeros:
+            return low, 1.0
+        mean = total / (n + zeros)
+        squares = n * (variance + (total / n - mean) ** 2) + zeros * mean**2
+        return mean, math.sqrt(squares / n_rows) or 1.0
+
+    if any(cells > n_rows for cells, *_ in found.values()):
+        raise ValueError(f"Every vector in 'features' must have {last + 1} entries")
+    return [completed(*found[at]) if at in found else (0.0, 1.0) for at in range(last + 1)]
+
+
 def name_positions(
     report: DataFrame, names: Sequence[str], name_column: str = "column_name"
 ) -> DataFrame:

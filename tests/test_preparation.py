@@ -1,5 +1,6 @@
 """Imputing, scaling, and saving fitted stages."""
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pytest import approx
 
@@ -7,9 +8,10 @@ from sidewise.ml.encoding import FeatureEncoder
 from sidewise.ml.logistic import LogisticRegression
 from sidewise.ml.preparation import MeanImputer, Standardizer
 from sidewise.ml.stages import Identity
+from sidewise.operators.cells import means_and_scales
 from sidewise.operators.splits import with_label
 from sidewise.schema import KEY
-from tests.support import NAN, assert_same_table, column_of, frame, rows_of
+from tests.support import NAN, assert_same_table, column_of, frame, rows_of, vectors
 
 VECTORS = f"{KEY} string, features array<double>"
 
@@ -37,6 +39,20 @@ def test_scaling_uses_the_population_deviation_after_filling():
     assert column_of(scaler.transform(test), "features") == [approx([3.674235, 2.0])]
 
 
+def test_statistics_without_the_zeros_equal_those_of_all_cells():
+    random = np.random.default_rng(0)
+    matrix = random.poisson(0.2, (200, 6)) * random.choice([1, -3.5, NAN], (200, 6))
+    matrix[:, [1, 5]] = 0
+    matrix[:, 2] = random.choice([0, NAN], 200)
+    matrix[:, 3] = random.choice([0, 1], 200)
+    means, scales = zip(*means_and_scales(vectors(matrix).repartition(3)))
+    expected = np.nanmean(matrix, axis=0)
+    deviations = np.where(np.isnan(matrix), expected, matrix).std(axis=0)
+    assert means == approx(expected)
+    assert scales == approx(np.where(deviations > 0, deviations, 1))
+    assert means_and_scales(frame(VECTORS)) == []
+
+
 def test_exempt_features_are_only_filled():
     train = frame(VECTORS, ("a", [1.0, 1.0]), ("b", [3.0, 3.0]))
     scaled = Standardizer(exempt=[1]).fit(train).transform(frame(VECTORS, ("t", [None, None])))
