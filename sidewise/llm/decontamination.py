@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.functions.arrays import constant_array
-from sidewise.llm.documents import ID, TEXT, identity, unused_name
+from sidewise.llm.documents import ID, TEXT, identity
+from sidewise.llm.skew import without_keys
 from sidewise.operators.joins import join_lookup, with_sieve
 from sidewise.session import materialize
 
@@ -123,10 +124,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows, unchanged, that leak no item. The options are those of ``find_leaks``."""
-    leaked = unused_name(docs, "leaked")
     leaks = find_leaks(docs, benchmark, **options).where("is_leak")
-    found = materialize(leaks.select(F.col("doc").alias(leaked)))
-    return docs.join(found, identity() == F.col(leaked), "left_anti")
+    return without_keys(docs, identity(), leaks.select("doc"))
 
 
 def _canonical(texts: DataFrame) -> DataFrame:

@@ -35,11 +35,3 @@ def identity() -> Column:
     Unlike the id alone, it is never null, and it tells apart rows that share an id but differ.
     """
     return F.struct(F.col(ID).alias(ID), F.xxhash64(TEXT).alias("text_hash"))
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of a frame's own columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sidewise.llm.components import connected_components, least_reachable
-from sidewise.llm.documents import ID, unused_name
+from sidewise.llm.documents import ID
 from sidewise.llm.shingles import BLOCK_BYTES, ordered_sets
-from sidewise.llm.skew import join_salted
+from sidewise.llm.skew import join_salted, without_keys
 from sidewise.llm.trie import PrefixTree
 from sidewise.session import materialize
 
@@ -86,9 +86,8 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, that have the least id of their group or no id at all."""
-        surplus = unused_name(docs, "surplus")
         later = self.groups(docs).where(F.col(ID) != F.col("component_id"))
-        return docs.join(later.select(ID).toDF(surplus), F.col(ID) == F.col(surplus), "anti")
+        return without_keys(docs, F.col(ID), later.select(ID))
 
     def _nodes(self, sets: DataFrame) -> DataFrame:
         """One row per distinct set that may have a link, named by its least id, with its block."""

@@ -1,10 +1,13 @@
-"""A lookup join for keys that may hold a large share of all rows."""
+"""Joins for keys that may hold a large share of all rows, and for rows too heavy to shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sidewise.operators.joins import MAX_BROADCAST_ROWS, with_sieve
+from sidewise.session import materialize
+
 
 def join_salted(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
@@ -18,3 +21,20 @@ def join_salted(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*on, "salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
+
+
+def without_keys(
+    rows: DataFrame, key: Column, unwanted: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The rows, unchanged, whose ``key`` is null or is not in a one-column table of any size.
+
+    The unwanted keys are computed and counted first. A few are broadcast, so ``rows`` never move.
+    More become a Bloom filter: ``rows`` is read twice, and only those that pass it are shuffled.
+    """
+    unwanted = materialize(unwanted.toDF("key"))
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    if unwanted.count() <= max_broadcast_rows:
+        return keyed.join(F.broadcast(unwanted), "key", "anti").select("row.*")
+    sieved = with_sieve(keyed, unwanted, "key", "is_suspect")
+    cleared = sieved.where("is_suspect").join(unwanted.hint("merge"), "key", "anti")
+    return sieved.where(~F.col("is_suspect")).unionByName(cleared).select("row.*")
