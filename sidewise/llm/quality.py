@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.functions.arrays import constant_array
@@ -153,15 +153,17 @@ class CoTraining:
 
     def _telling_features(self, lessons: DataFrame) -> DataFrame:
         """Each target's and view's best features by likelihood ratio, if that is beyond chance."""
-        every_row = -1
+        taught = lessons.where(~F.col("held"))
+        per_view = taught.groupBy("target", "view").agg(
+            F.sum("label").alias("all_yes"), F.count("*").alias("all_seen")
+        )
         counts = (
-            lessons.where(~F.col("held"))
-            .withColumn("feature", F.explode(F.array_append("features", every_row)))
+            taught.withColumn("feature", F.explode("features"))
             .groupBy("target", "view", "feature")
             .agg(F.sum("label").alias("yes"), F.count("*").alias("seen"))
+            .join(F.broadcast(per_view), ["target", "view"])
         )
-        yes, seen, in_view = F.col("yes"), F.col("seen"), Window.partitionBy("target", "view")
-        all_yes, all_seen = F.max(yes).over(in_view), F.max(seen).over(in_view)
+        yes, seen, all_yes, all_seen = map(F.col, ["yes", "seen", "all_yes", "all_seen"])
 
         def likelihood(hits: Column, trials: Column) -> Column:
             outcomes = hits, trials - hits
