@@ -5,11 +5,12 @@ bounded sample of labelled documents. In each round they score the whole corpus,
 most confident verdicts to the other as new training labels. Part of the sample is never trained on:
 it calibrates both classifiers, and weighs them against each other in the final score.
 
-A classifier is a logistic regression on the features most associated with the label. Spark counts
-and selects those, so only a matrix of bounded rows and columns is collected for the fit.
+A classifier is a logistic regression on every feature that is tied to the label beyond chance.
+Spark counts and selects those, so only a sparse matrix of bounded rows is collected for the fit.
+Copies of a text are one piece of evidence, so they make one lesson however many there are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sidewise.functions.arrays import constant_array
 from sidewise.llm.batches import column_function, offsets_of, sums_between
 from sidewise.llm.documents import ID
-from sidewise.llm.views import VIEWS, document_views
+from sidewise.llm.views import TEXT_HASH, VIEWS, document_views
 from sidewise.operators.groups import first_per_group
 from sidewise.session import materialize
 
@@ -53,9 +54,8 @@ class CoTraining:
     """Learns the 0/1 columns ``targets`` of a table of labels, all in the same passes.
 
     ``metadata`` names the documents' columns for the metadata view. The fit uses the
-    ``max_labelled`` labelled documents with the least hashes. In each of ``rounds`` rounds, each
-    view labels up to ``picks`` more per class, if it is at least ``confidence`` sure of them.
-    A classifier has at most ``max_features`` features.
+    ``max_labelled`` distinct labelled texts with the least hashes. In each of ``rounds`` rounds,
+    each view labels up to ``picks`` more per class, if it is at least ``confidence`` sure of them.
     """
 
     targets: Sequence[str] = ("quality",)
@@ -64,7 +64,6 @@ class CoTraining:
     rounds: int = 2
     picks: int = 250
     confidence: float = 0.95
-    max_features: int = 128
 
     def __post_init__(self) -> None:
         if not 0 < self.picks <= MAX_PICKS:
@@ -77,7 +76,8 @@ class CoTraining:
         Null labels, labels of unknown documents and labels that contradict each other are ignored,
         and repeated ones count once. Rows with a null id are scored but never trained on, and
         repeated rows get equal scores. Without any label, every probability is one half. Ties in
-        confidence are broken by a hash of the id.
+        confidence are broken by a hash of the id. Labelled copies of a text count once, with the
+        label that most of them have and the metadata of the one with the least id.
         """
         views = materialize(document_views(docs, self.metadata))
         log_odds = _log_odds(self.fit(views, labels)).items()
@@ -95,7 +95,7 @@ class CoTraining:
     def pseudo_labels(
         self, views: DataFrame, verdicts: Mapping[str, Verdict], lessons: DataFrame
     ) -> DataFrame:
-        """New lessons for each view: the other's surest verdicts on documents it has not had."""
+        """New lessons for each view: the other's surest verdicts on texts it has not had."""
         log_odds = _log_odds(verdicts)
         offers = [
             F.struct(
@@ -107,29 +107,37 @@ class CoTraining:
             for target in self.targets
             for teacher, pupil in zip(VIEWS, reversed(VIEWS))
         ]
-        lesson_key = [ID, "target", "view"]
+        lesson_key = [TEXT_HASH, "target", "view"]
         confident = (
-            views.select(ID, F.inline(F.array(*offers)))
+            views.select(ID, TEXT_HASH, F.inline(F.array(*offers)))
             .where(F.col(ID).isNotNull() & (F.col("confidence") >= self.confidence))
             .join(F.broadcast(lessons.select(*lesson_key)), lesson_key, "anti")
         )
-        # Rounding keeps the longest texts and their copies from taking all the picks.
+        # Rounding keeps the longest texts from taking all the picks.
         order = [F.round("confidence", 2).desc(), F.xxhash64(ID)]
-        picked = first_per_group(confident, ["target", "view", "label"], order, self.picks)
+        distinct = first_per_group(confident, lesson_key, [*order, "label"])
+        picked = first_per_group(
+            distinct, ["target", "view", "label"], [*order, TEXT_HASH], self.picks
+        )
         return _with_features(picked.drop("confidence").withColumn("held", F.lit(False)), views)
 
     def _labelled_lessons(self, views: DataFrame, labels: DataFrame) -> DataFrame:
-        """A row per sampled document, target and view. Those ``held`` are kept for calibration."""
+        """A row per sampled text, target and view. Those ``held`` are kept for calibration."""
         values = {target: (F.col(target).cast("int") > 0).cast("int") for target in self.targets}
         agreed = [F.when(F.min(v) == F.max(v), F.min(v)).alias(name) for name, v in values.items()]
+        shares = {target: F.avg(target) for target in self.targets}
+        voted = [F.when(s != 0.5, (s > 0.5).cast("int")).alias(name) for name, s in shares.items()]
         sample = (
             labels.groupBy(ID)
             .agg(*agreed)
             .dropna(how="all", subset=list(self.targets))
-            .join(views.select(ID), ID, "semi")
-            .orderBy(F.xxhash64(ID))
+            .join(views.select(ID, TEXT_HASH).distinct(), ID)
+            .groupBy(TEXT_HASH)
+            .agg(F.min(ID).alias(ID), *voted)
+            .dropna(how="all", subset=list(self.targets))
+            .orderBy(F.xxhash64(ID), TEXT_HASH)
             .limit(self.max_labelled)
-            .unpivot(ID, list(self.targets), "target", "label")
+            .unpivot([ID, TEXT_HASH], list(self.targets), "target", "label")
             .dropna()
             .withColumn("view", F.explode(constant_array(VIEWS, "string")))
             .withColumn("held", F.pmod(F.xxhash64(ID), _CALIBRATION_ONE_IN) == 0)
@@ -140,9 +148,9 @@ class CoTraining:
         chosen = {pair: [] for pair in product(self.targets, VIEWS)}
         for target, view, feature in sorted(self._telling_features(lessons).collect()):
             chosen[target, view].append(feature)
-        kept = constant_array(sorted(set().union(*chosen.values())), "int")
-        narrowed = lessons.withColumn("features", F.array_intersect(kept, "features"))
-        rows = narrowed.toArrow().sort_by(ID)
+        kept = np.array(sorted(set().union(*chosen.values())), np.int32)
+        narrow = column_function(partial(_narrow, features=kept), pa.list_(pa.int32()))
+        rows = lessons.withColumn("features", narrow("features")).toArrow().sort_by(TEXT_HASH)
         return {
             target: _fit_verdict(
                 rows.filter(pc.field("target") == target),
@@ -152,7 +160,7 @@ class CoTraining:
         }
 
     def _telling_features(self, lessons: DataFrame) -> DataFrame:
-        """Each target's and view's best features by likelihood ratio, if that is beyond chance."""
+        """All features of each target and view whose likelihood ratio is beyond chance."""
         every_row = -1
         counts = (
             lessons.where(~F.col("held"))
@@ -170,54 +178,96 @@ class CoTraining:
         apart = likelihood(yes, seen) + likelihood(all_yes - yes, all_seen - seen)
         gain = apart - likelihood(all_yes, all_seen) - F.log(all_seen)
         telling = counts.where(seen > 1).withColumn("gain", gain).where(F.col("gain") > 0)
-        order = [F.desc("gain"), "feature"]
-        best = first_per_group(telling, ["target", "view"], order, self.max_features)
-        return best.select("target", "view", "feature")
+        return telling.select("target", "view", "feature")
 
 
 def _with_features(lessons: DataFrame, views: DataFrame) -> DataFrame:
     """Give each of a bounded number of lessons the features of its document in its view."""
     features = F.coalesce(*(F.when(F.col("view") == view, F.col(view)) for view in VIEWS))
-    found = views.join(F.broadcast(lessons), ID)
+    found = views.join(F.broadcast(lessons), [ID, TEXT_HASH])
     return found.groupBy(*lessons.columns).agg(F.max(features).alias("features"))
 
 
+class _Sparse(NamedTuple):
+    """A matrix as the ``columns`` and ``values`` of its entries, row after row from ``offsets``."""
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray | float
+    width: int
+
+    @classmethod
+    def of(cls, dense: np.ndarray) -> "_Sparse":
+        rows, width = dense.shape
+        columns = np.tile(np.arange(width), rows)
+        return cls(np.arange(rows + 1) * width, columns, dense.ravel(), width)
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum. The last weight is a bias."""
+        return sums_between(self.values * weights[self.columns], self.offsets) + weights[-1]
+
+    def totals(self, per_row: np.ndarray) -> np.ndarray:
+        """The transpose of ``margins``: each column's weighted sum, then the sum for the bias."""
+        per_entry = self.values * np.repeat(per_row, np.diff(self.offsets))
+        return np.append(np.bincount(self.columns, per_entry, self.width), per_row.sum())
+
+
 def _fit_verdict(rows: pa.Table, features: Mapping[str, np.ndarray]) -> Verdict:
     """Fit each view's classifier, scale it on the held rows (Platt, 1999), then blend the views."""
     classifiers, calibrated = {}, []
     for view in VIEWS:
         own = rows.filter(pc.field("view") == view)
         labels, held = own["label"].to_numpy(), own["held"].to_numpy()
-        matrix = _indicators(own["features"].combine_chunks(), features[view])
-        weights = _fit_logistic(matrix[~held], labels[~held], np.zeros(matrix.shape[1] + 1))
-        raw = matrix[held] @ weights[:-1] + weights[-1]
-        slope, shift = _fit_logistic(raw[:, None], labels[held], np.array([1.0, 0.0]))
+        lists = own["features"].combine_chunks()
+        fitting, calibrating = (_indicators(lists.filter(m), features[view]) for m in (~held, held))
+        weights = _fit_logistic(fitting, labels[~held], np.zeros(fitting.width + 1))
+        raw = calibrating.margins(weights)
+        slope, shift = _fit_logistic(_Sparse.of(raw[:, None]), labels[held], np.array([1.0, 0.0]))
         weights = slope * weights
         classifiers[view] = Classifier(features[view], weights[:-1], weights[-1] + shift)
         calibrated.append(slope * raw + shift)
     even = np.append(np.full(len(VIEWS), 1 / len(VIEWS)), 0.0)
-    return Verdict(classifiers, _fit_logistic(np.column_stack(calibrated), labels[held], even))
+    both = _Sparse.of(np.column_stack(calibrated))
+    return Verdict(classifiers, _fit_logistic(both, labels[held], even))
 
 
-def _fit_logistic(matrix: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Weights, then a bias, that minimise log loss plus half the squared distance to a prior."""
-    design = np.column_stack([matrix, np.ones(len(matrix))])
+def _fit_logistic(matrix: _Sparse, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Weights, then a bias, that minimise log loss plus half the squared distance to a prior.
+
+    The Newton steps only multiply by the curvature, so nothing is quadratic in the features.
+    """
 
     def loss(weights: np.ndarray) -> float:
-        margins, distance = design @ weights, weights - prior
+        margins, distance = matrix.margins(weights), weights - prior
         return (np.logaddexp(0, margins) - labels * margins).sum() + distance @ distance / 2
 
+    def curved(variances: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return matrix.totals(variances * matrix.margins(direction)) + direction
+
     weights, step = prior, np.inf
     while np.abs(step).max() > 1e-6:
-        predicted = np.exp(-np.logaddexp(0, -design @ weights))
-        curvature = (design.T * predicted * (1 - predicted)) @ design + np.eye(len(prior))
-        step = np.linalg.solve(curvature, design.T @ (predicted - labels) + weights - prior)
+        predicted = np.exp(-np.logaddexp(0, -matrix.margins(weights)))
+        gradient = matrix.totals(predicted - labels) + weights - prior
+        step = _solve(partial(curved, predicted * (1 - predicted)), gradient)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step
     return weights
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.ndarray:
+    """What a positive definite map takes to within a hundredth of a goal (conjugate gradients)."""
+    solution, residual, direction = np.zeros(len(goal)), goal, goal
+    error = first_error = goal @ goal
+    while error > 1e-4 * first_error:
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        error, last_error = residual @ residual, error
+        direction = residual + error / last_error * direction
+    return solution
+
+
 def _positions(lists: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places among some features of those that each list has, and the lists' offsets."""
     places = pc.index_in(lists.flatten(), pa.array(features)).fill_null(-1).to_numpy()
@@ -225,11 +275,14 @@ def _positions(lists: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.nd
     return places[found], found.searchsorted(offsets_of(pc.list_value_length(lists)))
 
 
-def _indicators(lists: pa.Array, features: np.ndarray) -> np.ndarray:
+def _narrow(lists: pa.Array, features: np.ndarray) -> pa.Array:
+    places, offsets = _positions(lists, features)
+    return pa.ListArray.from_arrays(offsets, features[places])
+
+
+def _indicators(lists: pa.Array, features: np.ndarray) -> _Sparse:
     places, offsets = _positions(lists, features)
-    matrix = np.zeros((len(lists), len(features)))
-    matrix[np.repeat(np.arange(len(lists)), np.diff(offsets)), places] = 1
-    return matrix
+    return _Sparse(offsets, places.astype(np.intp), 1.0, len(features))
 
 
 def _classify(*columns: pa.Array, verdicts: Mapping[str, Verdict]) -> pa.Array:

@@ -17,10 +17,11 @@ from sidewise.llm.batches import (
     text_bytes,
     tokenize,
 )
-from sidewise.llm.documents import ID, TEXT
+from sidewise.llm.documents import ID, TEXT, text_or_empty
 
 VIEWS = ("content", "metadata")
 FEATURE_BITS = 20
+TEXT_HASH = "text_hash"
 
 _SYMBOLS = string.punctuation.encode()
 _WORDS_AND_SYMBOLS = byte_classes(set(range(33, 256)) - set(_SYMBOLS), _SYMBOLS)
@@ -38,7 +39,7 @@ _DESCRIBED = pa.struct({"content": pa.list_(pa.int32()), **dict.fromkeys(_LAYOUT
 
 
 def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
-    """Every row's ``doc_id`` and its features in both ``VIEWS``.
+    """Every row's ``doc_id``, the ``text_hash`` its copies share, and its features in ``VIEWS``.
 
     ``content`` has the text's distinct words and runs of symbols. ``metadata`` knows no word: it
     has the values of the columns ``metadata`` and the page's layout, such as its shares of markup
@@ -55,7 +56,12 @@ def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
         is_number = isinstance(docs.select(name).schema[0].dataType, NumericType)
         facts[name] = in_bin(F.col(name)) if is_number else F.col(name)
     hashes = [F.pmod(F.hash(F.lit(name), fact), 1 << FEATURE_BITS) for name, fact in facts.items()]
-    return docs.select(ID, described.content.alias("content"), F.array(*hashes).alias("metadata"))
+    return docs.select(
+        ID,
+        F.xxhash64(text_or_empty()).alias(TEXT_HASH),
+        described.content.alias("content"),
+        F.array(*hashes).alias("metadata"),
+    )
 
 
 def _describe(texts: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sidewise.llm.documents import read_documents
 from sidewise.llm.quality import CoTraining
 from sidewise.llm.queries import quality_scores
+from sidewise.llm.views import document_views
 from sidewise.sources.tables import read_table
 from tests.llm.support import DOCUMENT_SCHEMA, by_id, documents, prose
 from tests.support import frame, rows_of
@@ -32,6 +33,38 @@ def test_metadata_teaches_the_content_view_a_word_that_no_label_covers():
     assert taught.quality_score < 0.5
 
 
+@pytest.mark.parametrize("ending", ["", " page{}"], ids=["exact copies", "near copies"])
+def test_a_text_copied_to_a_third_of_the_rows_does_not_hide_the_toxic_words(ending):
+    # The texts and their insults are made up for this test.
+    insults = ["dolt", "oaf", "lout", "twit"]
+    toxic = [f"{prose(n, 12)} {insults[n % 4]}" for n in range(160)]
+    clean = [prose(n, 13) for n in range(160, 800)]
+    copies = [f"{prose('copied', 400)} dolt{ending.format(n)}" for n in range(400)]
+    labels = frame("doc_id long, toxic int", *((n, int(not 160 <= n < 800)) for n in range(1200)))
+    training = CoTraining(targets=("toxic",), rounds=1)
+    scores = training.score(documents(*toxic, *clean, *copies), labels.where("doc_id >= 40"))
+    is_flagged = [row.toxic_score > 0.5 for row in by_id(scores).values()]
+    assert all(is_flagged[:40]) and all(is_flagged[800:])
+    assert not any(is_flagged[160:800])
+
+
+def test_copies_make_one_lesson_whether_labelled_or_picked(monkeypatch):
+    good = [(f"{prose(n, 12)} theorem", "journal") for n in range(150)]
+    bad = [(f"{prose(n, 12)} jackpot", "farm") for n in range(150, 301)]
+    pages = [*good, *bad[:150], *[bad[0]] * 100, *[bad[150]] * 100]
+    rows = [(n, text, "en", source, 90) for n, (text, source) in enumerate(pages)]
+    labels = frame(LABEL_SCHEMA, *((n, int(n < 150)) for n in range(350)))
+    counts, learn = [], CoTraining._learn
+
+    def count_and_learn(training, lessons):
+        counts.append(lessons.where("view = 'content'").count())
+        return learn(training, lessons)
+
+    monkeypatch.setattr(CoTraining, "_learn", count_and_learn)
+    CoTraining(rounds=1).fit(document_views(frame(DOCUMENT_SCHEMA, *rows), ["source"]), labels)
+    assert counts == [300, 301]
+
+
 def test_unusable_labels_leave_every_score_at_one_half():
     labels = frame(LABEL_SCHEMA, (0, 1), (0, 0), (1, None), (None, 1), (99, 1))
     scores = CoTraining(rounds=1).score(documents("some text", None), labels)
