@@ -7,6 +7,8 @@
    a passage is shifted to. Chunks have three lines on average, and a cut never leaves just one.
 3. Chunks are grouped by their bytes, not by a hash, so nothing goes on the word of a collision.
    The first of a group, by ``doc_id`` and then by line, stays, and the others are removed.
+4. A line that is a passage by itself is also grouped alone, whatever chunk it lies in, so its later
+   copies go even where their neighbours differ. Its first copy is never in a chunk that goes.
 
 A line or chunk in a third of all documents does no harm: both are only ever aggregated, in each
 task first, and every join is on the document.
@@ -31,8 +33,9 @@ def dedup_lines(
     """Every row's ``doc_id``, remaining ``text``, ``n_lines`` and ``removed_lines`` (from 0).
 
     A chunk is removed only if it has ``min_chars`` characters on two or more lines that are not
-    blank, or more than ``passage_words`` words, as a passage that was not wrapped does. Lines
-    end at a line feed. Repeats within one document count as well.
+    blank, or more than ``passage_words`` words. A line of that many words, like a passage that was
+    not wrapped, is removed wherever it is repeated. Lines end at a line feed. Repeats within one
+    document count as well.
 
     A null text stays null and has no lines. Rows equal in id and text are one document, and each
     gets its result. A null id comes before all others, and different texts under one id are
@@ -115,18 +118,31 @@ def _deduplicated(docs: DataFrame, min_chars: int, passage_words: int) -> DataFr
     ranges = line_chunks(docs).groupBy("doc").agg(F.collect_list(F.struct("first", "last")))
     lines = F.col("lines")
 
+    def numbers(chunk: Column) -> Column:
+        return F.sequence(chunk.first, chunk.last)
+
     def with_body(chunk: Column) -> Column:
         body = F.array_join(F.slice(lines, chunk.first + 1, chunk.last - chunk.first + 1), "\n")
         return chunk.withField("body", body)
 
+    def is_passage(body: Column) -> Column:
+        has_room = F.octet_length(body) > 2 * passage_words
+        return has_room & (F.regexp_count(body, F.lit(r"\S+")) > passage_words)
+
     def is_removable(chunk: Column) -> Column:
         is_multi_line = (F.length(chunk.body) >= min_chars) & chunk.body.rlike(_TWO_LINES)
-        return is_multi_line | (F.regexp_count(chunk.body, F.lit(r"\S+")) > passage_words)
+        return is_multi_line | is_passage(chunk.body)
 
+    longer = F.filter("ranges", lambda chunk: chunk.last > chunk.first)
+    passages = F.filter(F.flatten(F.transform(longer, numbers)), lambda n: is_passage(lines[n]))
+    candidates = F.concat(
+        F.filter(F.transform("ranges", with_body), is_removable),
+        F.transform(passages, lambda n: _span(n, n).withField("body", lines[n])),
+    )
     chunked = (
         rows.join(materialize(ranges.toDF("doc", "ranges")), "doc", "left")
         .withColumn("lines", F.explode(F.array(F.split(TEXT, "\n"))))
-        .withColumn("chunks", F.filter(F.transform("ranges", with_body), is_removable))
+        .withColumn("chunks", candidates)
     )
     firsts = (
         chunked.select("doc", F.inline_outer("chunks"))
@@ -134,10 +150,11 @@ def _deduplicated(docs: DataFrame, min_chars: int, passage_words: int) -> DataFr
         .groupBy("body")
         .agg(F.min(F.struct("doc", "first", "last")).alias("kept"))
         .groupBy("kept.doc")
-        .agg(F.flatten(F.collect_list(F.sequence("kept.first", "kept.last"))).alias("kept"))
+        .agg(F.collect_list(_packed(F.col("kept"))).alias("kept"))
     )
-    in_chunks = F.flatten(F.transform("chunks", lambda chunk: F.sequence(chunk.first, chunk.last)))
-    removed = F.sort_array(F.array_except(_or_no_lines(in_chunks), _or_no_lines("kept")))
+    later = F.array_except(F.transform("chunks", _packed), F.coalesce("kept", F.array()))
+    repeats = F.transform(later, _unpacked)
+    removed = F.sort_array(F.array_distinct(_or_no_lines(F.flatten(F.transform(repeats, numbers)))))
     left = F.transform(F.array_except(_line_numbers(lines), "removed_lines"), lambda n: lines[n])
     text = F.coalesce(F.when(F.array_size("removed_lines") > 0, F.array_join(left, "\n")), TEXT)
     return (
@@ -147,6 +164,19 @@ def _deduplicated(docs: DataFrame, min_chars: int, passage_words: int) -> DataFr
     )
 
 
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.cast("int").alias("first"), last.cast("int").alias("last"))
+
+
+def _packed(span: Column) -> Column:
+    """A span as one number, because set operations on arrays of structs take quadratic time."""
+    return F.shiftleft(span.first.cast("long"), 32) + span.last
+
+
+def _unpacked(number: Column) -> Column:
+    return _span(F.shiftright(number, 32), number % (1 << 32))
+
+
 def _line_numbers(per_line: Column | str) -> Column:
     return F.sequence(F.lit(0), F.array_size(per_line) - 1)
 

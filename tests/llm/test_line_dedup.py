@@ -43,6 +43,20 @@ def test_single_and_trivial_lines_stay_but_a_long_passage_goes():
     assert values(dedup_lines(documents(*texts)), "removed_lines") == [[], [10]]
 
 
+def test_a_long_line_goes_beside_a_frequent_header():
+    header, long, short = prose("header", 6), prose("long", 51), prose("short", 50)
+    headed = [f"{header}\n{line}" for line in (lines(0, 1), lines(1, 1), long, short)]
+    result = dedup_lines(documents(long, short, *headed))
+    assert values(result, "removed_lines") == [[], [], [], [], [1], []]
+
+
+def test_a_long_line_goes_when_the_document_it_came_from_has_a_copy():
+    long = prose("long", 51)
+    source, quoting = (f"{lines((n, 'before'), 2)}\n{long}\n{lines(n, 2)}" for n in range(2))
+    result = dedup_lines(documents(source, source, quoting))
+    assert values(result, "removed_lines") == [[], [0, 1, 2, 3, 4], [2]]
+
+
 def test_repeats_within_a_document_go_and_emptied_documents_are_dropped():
     refrain, verse = lines("refrain", 2), lines("verse", 1)
     kept = without_repeated_chunks(documents(f"{refrain}\n{verse}\n{refrain}", refrain, None, ""))
