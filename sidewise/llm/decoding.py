@@ -10,7 +10,7 @@ import lzma
 import re
 import unicodedata
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +43,19 @@ _MAGIC = {
     "zstd": ("\x28\xb5\x2f\xfd",),
 }
 _ANY_MAGIC = tuple(magic for magics in _MAGIC.values() for magic in magics)
+_READERS = {
+    "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
+    "zlib": lambda: zlib.decompressobj(),
+    "bzip2": lambda: bz2.BZ2Decompressor(),
+    "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 28),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+_PADDING = re.compile(rb"\x00*")
+# Readers are fed so little at a time that those without an output limit return a few MB at most.
+_FEED_BYTES = 128
+_OUTPUT_BYTES = 1 << 16
+
+MIN_PIECE_CHARS = 1 << 12
 
 # In the syntax of Arrow's fast matcher: any text that ``unwrap`` can decode has one of these.
 _NOT_A_WORD = r"(?:[\d+/_-]|[a-z][A-Z]|[A-Z]{2}[a-z])"
@@ -55,22 +68,31 @@ ENCODING_CUES = (
 
 
 class Decoded(NamedTuple):
-    """A decoded part of a text. Character ``i`` came from ``starts[i]`` up to ``ends[i]``."""
+    """A decoded part of a text. Character ``i`` came from ``starts[i]`` up to ``ends[i]``.
+
+    ``is_piece`` marks one of the overlapping pieces of a part that is too large to hold at once.
+    """
 
     codec: str
     text: str
     starts: Sequence[int]
     ends: Sequence[int]
+    is_piece: bool = False
 
 
-def unwrap(text: str, max_chars: Callable[[], int]) -> Iterator[Decoded]:
+def unwrap(text: str, max_chars: int) -> Iterator[Decoded]:
     """Every way to take one layer off some part of a text.
 
-    Decompression stops just beyond ``max_chars()``, so that a bomb costs no more than that.
+    What inflates to more than ``max_chars`` comes in pieces of that size, or ``MIN_PIECE_CHARS``,
+    that overlap by a quarter, so a bomb takes time but little memory. Whatever follows a
+    compressed stream is unwrapped too.
     """
-    if text.startswith(_ANY_MAGIC) and (inflated := _decompress(text, max_chars() + 1)):
-        yield inflated
-        return
+    start = (yield from _decompress(text, max_chars)) if text.startswith(_ANY_MAGIC) else 0
+    for part in _decode(text[start:]):
+        yield part._replace(starts=part.starts + start, ends=part.ends + start) if start else part
+
+
+def _decode(text: str) -> Iterator[Decoded]:
     if "%" in text:
         yield from _unescape_lines(text, "url", _URL_ESCAPE, _escaped_character)
     if _UNICODE_CUE.search(text):
@@ -129,19 +151,53 @@ def _decode_base64(run: re.Match) -> Iterator[Decoded]:
             yield Decoded("base64", text, places[first_digit], places[first_digit + 1] + 1)
 
 
-def _decompress(text: str, limit: int) -> Decoded | None:
-    """As much of a stream as is intact. Every byte of it maps back to the whole stream."""
-    codec = next(name for name, magics in _MAGIC.items() if text.startswith(magics))
-    readers = {
-        "gzip": lambda data: zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data, limit),
-        "zlib": lambda data: zlib.decompressobj().decompress(data, limit),
-        "bzip2": lambda data: bz2.BZ2Decompressor().decompress(data, limit),
-        "xz": lambda data: lzma.LZMADecompressor(memlimit=1 << 28).decompress(data, limit),
-        "zstd": lambda data: zstandard.ZstdDecompressor().stream_reader(data).read(limit),
-    }
-    try:
-        data = readers[codec](text.encode("latin-1"))
-    except (UnicodeEncodeError, OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        return None
-    starts, ends = (np.broadcast_to(place, len(data)) for place in (0, len(text)))
-    return Decoded(codec, data.decode("latin-1"), starts, ends) if data else None
+def _decompress(text: str, max_chars: int) -> Generator[Decoded, None, int]:
+    """Inflate all streams that a text begins with, and return where the intact ones end.
+
+    Their contents are joined, as a secret may lie across two. Every byte maps to the whole text.
+    """
+    streams, size = _Streams(text), max(max_chars, MIN_PIECE_CHARS)
+    codec, held, is_piece = _codec_at(text, 0), bytearray(), False
+
+    def decoded(data: bytearray) -> Decoded:
+        starts, ends = (np.broadcast_to(place, len(data)) for place in (0, len(text)))
+        return Decoded(codec, data.decode("latin-1"), starts, ends, is_piece)
+
+    for output in streams:
+        held += output
+        while len(held) > size:
+            is_piece = True
+            yield decoded(held[:size])
+            del held[: size - size // 4]
+    if held:
+        yield decoded(held)
+    return streams.end
+
+
+def _codec_at(text: str, start: int) -> str | None:
+    return next((name for name, magics in _MAGIC.items() if text.startswith(magics, start)), None)
+
+
+class _Streams:
+    """The contents of consecutive compressed streams, bit by bit, up to the first damage."""
+
+    def __init__(self, text: str) -> None:
+        self.text, self.data, self.end = text, text.encode("latin-1", "replace"), 0
+
+    def __iter__(self) -> Iterator[bytes]:
+        while codec := _codec_at(self.text, self.end):
+            reader, place = _READERS[codec](), self.end
+            try:
+                while not reader.eof and (fed := self.data[place : place + _FEED_BYTES]):
+                    place += len(fed)
+                    if codec in ("bzip2", "xz"):
+                        yield reader.decompress(fed, _OUTPUT_BYTES)
+                        while not (reader.eof or reader.needs_input):
+                            yield reader.decompress(b"", _OUTPUT_BYTES)
+                    else:
+                        yield reader.decompress(fed)
+            except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+                return
+            if not reader.eof:
+                return
+            self.end = _PADDING.match(self.data, place - len(reader.unused_data)).end()

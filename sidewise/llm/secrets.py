@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from sidewise.llm.batches import column_function
-from sidewise.llm.decoding import ENCODING_CUES, Decoded, unwrap
+from sidewise.llm.decoding import ENCODING_CUES, MIN_PIECE_CHARS, Decoded, unwrap
 from sidewise.llm.documents import ID, text_or_empty
 
 OVERSIZED = "oversized"
@@ -81,9 +81,10 @@ def scan_secrets(
     A finding is a ``Finding`` in the original text, with ``end`` exclusive. Its ``codecs`` run
     from the outermost layer inwards, and are empty if the secret stands in plain sight.
 
-    A text may unwrap to ``free_chars`` plus ``max_expansion`` times its length, at any depth. A
-    part that needs over half of what is left, like a decompression bomb, is scanned that far and
-    is itself reported, as ``oversized``.
+    A text's layers may take up ``free_chars`` plus ``max_expansion`` times its length. A part that
+    needs over half of what is left is still scanned to its end and unwrapped, but by itself, and
+    in overlapping pieces if it was compressed. It is also reported, as ``oversized``, because a
+    compressed stream inside it may be too long for a piece.
 
     There is no shuffle: ids may be null or repeat. A null or empty text has no findings.
     """
@@ -100,9 +101,12 @@ def may_hold_secrets(texts: pa.Array) -> pa.Array:
 def find_secrets(text: str, max_decoded_chars: int) -> list[Finding]:
     """The findings in one text. A secret that several layers show counts for the outermost."""
     found: dict[tuple, Finding] = {}
-    for layer, is_affordable in _layers(text, max_decoded_chars):
+    original = _Layer(Decoded("", text, (), ()), None)
+    for layer, is_affordable in _layers(original, max_decoded_chars, set()):
         for finding in chain(layer.scan(), [] if is_affordable else [layer.whole(OVERSIZED)]):
-            found.setdefault((finding.start, _KIND_ORDER[finding.kind], finding.end), finding)
+            place = (finding.start, _KIND_ORDER[finding.kind], finding.end)
+            if place not in found or len(finding.codecs) < len(found[place].codecs):
+                found[place] = finding
     return [found[place] for place in sorted(found)]
 
 
@@ -125,24 +129,24 @@ class _Layer(NamedTuple):
         """A span of this layer as a span of the original text."""
         layer, codecs = self, []
         while layer.parent:
-            codec, _, starts, ends = layer.decoded
+            codec, _, starts, ends, _ = layer.decoded
             start, end, value_start = starts[start], ends[end - 1], starts[value_start]
             codecs.append(codec)
             layer = layer.parent
         return Finding(kind, int(start), int(end), int(value_start), codecs[::-1])
 
 
-def _layers(text: str, allowance: int) -> Iterator[tuple[_Layer, bool]]:
-    """Every layer of a text, outer ones first, and whether the allowance let it be unwrapped."""
+def _layers(top: _Layer, allowance: int, seen: set[tuple]) -> Iterator[tuple[_Layer, bool]]:
+    """A layer and all those inside it, and whether each fitted the allowance.
 
-    def most_for_one_part() -> int:
-        return allowance // 2
-
-    worklist, seen = deque([_Layer(Decoded("", text, (), ()), None)]), set()
+    One that does not fit never waits on the worklist. It is searched at once, with an allowance of
+    its own that is half as large. That bounds the memory, and ends a stream that grows for ever.
+    """
+    worklist, left = deque([top]), allowance
     while worklist:
         layer = worklist.popleft()
-        yield layer, True
-        for decoded in unwrap(layer.decoded.text, most_for_one_part):
+        yield layer, layer is not top or top.parent is None
+        for decoded in unwrap(layer.decoded.text, allowance // 2):
             if not decoded.text:
                 continue
             inner = _Layer(decoded, layer)
@@ -151,11 +155,12 @@ def _layers(text: str, allowance: int) -> Iterator[tuple[_Layer, bool]]:
             if state in seen:
                 continue
             seen.add(state)
-            if len(decoded.text) <= most_for_one_part():
-                allowance -= len(decoded.text)
+            if not decoded.is_piece and len(decoded.text) <= left // 2:
+                left -= len(decoded.text)
                 worklist.append(inner)
+            elif allowance >= MIN_PIECE_CHARS:
+                yield from _layers(inner, allowance // 2, seen)
             else:
-                allowance -= most_for_one_part()
                 yield inner, False
 
 

@@ -39,6 +39,13 @@ WRAPPERS = {
     "base64 xz": lambda text: in_base64(lzma.compress(text.encode(), preset=0)),
     "base64 zstd": lambda text: in_base64(zstandard.compress(text.encode())),
 }
+COMPRESSORS = {
+    "gzip": gzip.compress,
+    "zlib": zlib.compress,
+    "bzip2": bz2.compress,
+    "xz": lzma.compress,
+    "zstd": zstandard.compress,
+}
 
 
 def is_scanned(text: str) -> bool:
@@ -113,6 +120,36 @@ def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     assert [finding.kind for finding in find_secrets(SECRET, ALLOWANCE)] == ["assign"]
 
 
+@pytest.mark.parametrize("codec", COMPRESSORS)
+@pytest.mark.parametrize("cut", [0, 5], ids=["in the last stream", "across two streams"])
+def test_every_stream_of_a_layer_is_read(codec, cut):
+    filler = "a word passes. " * 20
+    parts = [filler, filler + SECRET[:cut], f"{SECRET[cut:]} {filler}"]
+    blob = in_base64(b"".join(COMPRESSORS[codec](part.encode()) for part in parts))
+    found = [(finding.kind, finding.codecs) for finding in find_secrets(blob, ALLOWANCE)]
+    assert ("assign", ["base64", codec]) in found
+
+
+def test_whatever_follows_a_stream_is_unwrapped():
+    for rest in (bytes(4) + bz2.compress(SECRET.encode()), WRAPPERS["url"](SECRET).encode()):
+        blob = in_base64(gzip.compress(b"harmless ") + rest)
+        assert [finding.kind for finding in find_secrets(blob, ALLOWANCE)] == ["assign"]
+
+
+@pytest.mark.parametrize("codec", COMPRESSORS)
+def test_a_large_layer_is_scanned_and_unwrapped_to_its_end(codec):
+    content = f"{'. ' * 500_000}{ACCESS_KEY} {WRAPPERS['base64 gzip'](SECRET)}"
+    found = find_secrets(in_base64(COMPRESSORS[codec](content.encode())), 100_000)
+    inside = {f.kind: f.codecs[2:] for f in found if f.codecs[1:2] == [codec]}
+    assert inside == {"access": [], "assign": ["base64", "gzip"], "oversized": []}
+
+
+def test_no_secret_is_lost_between_two_pieces():
+    for before in range(0, 12_000, 17):
+        blob = WRAPPERS["base64 gzip"](f"{' ' * before}{ACCESS_KEY}".ljust(13_000))
+        assert [finding.kind for finding in find_secrets(blob, 10_000)] == ["access", "oversized"]
+
+
 def test_bombs_are_reported_and_broken_encodings_are_ignored():
     bomb = in_base64(gzip.compress(b"z" * 3_000_000))
     broken = in_base64(b"\x1f\x8b not a stream at all") + " %zz \\ud800 \\UFFFFFFFF &#99999999;"
