@@ -7,7 +7,8 @@ be filled consistently: a value that recurs in the item is replaced by the same
 different names stay different. That tells a re-parameterised question from a look-alike.
 
 Case, punctuation and spacing never matter. A name is any capitalised word. A window that is mostly
-slots would match too much, so it is compared word for word.
+slots would match too much, so it is compared word for word. In scripts that are written without
+spaces, such as Chinese, Japanese and Thai, each letter with its marks counts as a word.
 
 The corpus's windows first pass a Bloom filter of bounded size, so however large the benchmark is,
 little more than the matches is shuffled.
@@ -42,7 +43,15 @@ UNIT_NAMES = """
     rupee peso percent degree watt volt joule calorie byte
 """.split()
 
-_TOKEN = r"\p{Nd}+(?:[.,]\p{Nd}+){0,8}|[\p{L}\p{M}]+|[\p{Sc}%°]"
+_UNSPACED_SCRIPTS = """
+    Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet
+    Balinese Javanese
+""".split()
+# The kana length and voicing signs are letters of no one script.
+_UNSPACED = "".join(rf"\p{{Is{name}}}" for name in _UNSPACED_SCRIPTS) + r"\u30fc\uff70\uff9e\uff9f"
+# No such script comes before U+0E00, which spares most letters the lookups.
+_SPACED_WORD = rf"[[\p{{L}}\p{{M}}]&&[\x00-\u0dff[^{_UNSPACED}]]]+"
+_TOKEN = rf"\p{{Nd}}+(?:[.,]\p{{Nd}}+){{0,8}}|{_SPACED_WORD}|\p{{L}}\p{{M}}*|[\p{{Sc}}%°]"
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 
 

@@ -54,6 +54,20 @@ def test_slots_must_be_filled_consistently(benchmark):
     assert rows_of(leaks.where("is_leak"), "coverage", "changed_slots") == [(1.0, 5)]
 
 
+def test_items_in_scripts_without_spaces_are_caught_inside_other_text():
+    items = [
+        "小明在市场买了一些大米，回家的路上他还剩下多少？",
+        "ねこがスーパーのまえでのどをならすのはなぜですか。",
+        "ทำไมแมวจึงชอบนอนกลางวันอยู่หน้าตลาด",
+        "为什么Python里的列表可以修改？",
+    ]
+    benchmark = frame("item_id long, text string", *enumerate(items))
+    copies = [f"{item[-3:-1]}{item}{item[:2]}" for item in items]
+    wrapped, unrelated = f"{items[0][:5]}\n{items[0][5:]}", "小明在市场遇见了朋友，他们一起回家。"
+    marked = mark_contaminated(documents(*copies, items[0], wrapped, unrelated), benchmark)
+    assert values(marked, "item_ids") == [[0], [1], [2], [3], [0], [0], []]
+
+
 def test_clean_documents_stay(benchmark):
     clean = [
         "1 2 3 4 5 6 7 8 9 10 11 12",
