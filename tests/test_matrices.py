@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from sidewise.operators import matrices
-from sidewise.operators.matrices import merge_over_batches, sum_over_batches
+from sidewise.operators.matrices import merge_over_batches, sum_by_number, sum_over_batches
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 11])
@@ -21,3 +21,11 @@ def test_every_total_is_complete_before_it_is_finished(spark, monkeypatch, parti
         rows, lambda batch: enumerate(power_sums(batch)), partitions, finish=lambda _, t: [*t]
     )
     assert list(finished.items()) == [(power, [total]) for power, total in enumerate(expected)]
+
+
+@pytest.mark.parametrize(("numbers", "partitions"), [(1, 3), (5, 1), (2, 7)])
+def test_numbered_arrays_are_summed_in_any_number_of_steps(spark, monkeypatch, numbers, partitions):
+    monkeypatch.setattr(matrices, "_MERGE_FAN_IN", 3)
+    terms = [(n % numbers, np.array([n])) for n in range(100)]
+    totals = sum_by_number(spark.sparkContext.parallelize(terms, partitions), numbers, partitions)
+    assert totals == {number: sum(range(number, 100, numbers)) for number in range(numbers)}
