@@ -34,7 +34,7 @@ def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "label-stream")
     matches = _stream(folder, data_dir, "train_features")
     targets = _stream(folder, data_dir, "train_targets")
-    partitions = state_partitions_for(read_table(spark, data_dir, "train_features").count())
+    partitions = state_partitions_for(spark, read_table(spark, data_dir, "train_features").count())
     return labelled_row_stream(matches, targets, folder, partitions, ["gold", "kills"]).catch_up()
 
 
@@ -67,7 +67,7 @@ def stream_blend_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "blend-stream")
     (keys,) = read_table(spark, data_dir, "submissions").agg(F.approx_count_distinct(KEY)).first()
     predictions = _stream(folder, data_dir, "submissions")
-    return blend_stream(predictions, folder, state_partitions_for(keys)).catch_up()
+    return blend_stream(predictions, folder, state_partitions_for(spark, keys)).catch_up()
 
 
 def _stream(folder: Location, data_dir: str, table: str) -> DataFrame:

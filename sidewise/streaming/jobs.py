@@ -5,10 +5,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sidewise.session import overridden
+from sidewise.session import core_count, overridden
 from sidewise.sources.locations import Location
 from sidewise.sources.stored import StoredTable
 
@@ -16,6 +16,7 @@ from sidewise.sources.stored import StoredTable
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 4
 _KEYS_PER_STATE_PARTITION = 1_000_000
+_KEYS_WORTH_A_CORE = 5_000
 
 
 @dataclass(frozen=True)
@@ -59,9 +60,14 @@ def large_state(partitions: int) -> dict[str, str]:
     }
 
 
-def state_partitions_for(keys: int) -> int:
-    """How many partitions suit a state that will one day have so many keys."""
-    return max(_SMALL_STATE_PARTITIONS, math.ceil(keys / _KEYS_PER_STATE_PARTITION))
+def state_partitions_for(spark: SparkSession, keys: int) -> int:
+    """How many partitions suit a state that will one day have so many keys.
+
+    A partition is one task in each batch, so a state of some size gives every core equally many.
+    """
+    cores = min(core_count(spark), math.ceil(keys / _KEYS_WORTH_A_CORE))
+    at_once = max(_SMALL_STATE_PARTITIONS, cores)
+    return at_once * max(1, math.ceil(keys / _KEYS_PER_STATE_PARTITION / at_once))
 
 
 def appending_job(rows: DataFrame, folder: Location) -> StreamJob:

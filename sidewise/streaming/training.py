@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from sidewise.sources.locations import Location
 from sidewise.streaming.jobs import StreamJob, appending_job, large_state, snapshot_job
 
 _HALVES = f"{KEY} string, row string, label int"
+_HALF_NAMES = pd.Index([KEY, "row", "label"])
 
 
 def match_feature_stream(lines: DataFrame, folder: Location) -> StreamJob:
@@ -52,9 +54,11 @@ def labelled_row_stream(
         KEY, F.struct("game_time", *difference_columns(matches, statistics)).alias("row")
     )
     labels = with_label(targets.select(KEY, OUTCOME).dropna())
-    # As JSON, whole numbers and nulls pass through pandas unchanged.
-    halves = described.withColumn("row", F.to_json("row")).unionByName(
-        labels.mapInArrow(_distinct_per_batch, labels.schema), allowMissingColumns=True
+    labels = labels.mapInArrow(_distinct_per_batch, labels.schema)
+    # Each column is converted to pandas key by key, so both halves share one. As JSON, whole
+    # numbers and nulls pass through unchanged.
+    halves = described.select(KEY, F.to_json("row").alias("half")).union(
+        labels.select(KEY, F.col("label").cast("string"))
     )
     paired = halves.groupBy(KEY).applyInPandasWithState(
         _pair_up, _HALVES, "is_done boolean, row string, label int", "append", "NoTimeout"
@@ -90,12 +94,14 @@ def _pair_up(
 ) -> Iterator[pd.DataFrame]:
     is_done, row, label = state.getOption or (False, None, None)
     for arrivals in halves:
-        for _, text, outcome in arrivals.to_numpy():
-            row, label = (text, label) if isinstance(text, str) else (row, int(outcome))
+        for _, half in arrivals.to_numpy():
+            row, label = (half, label) if half.startswith("{") else (row, int(half))
     if is_done:
         return
     if row is None or label is None:
         state.update((False, row, label))
     else:
         state.update((True, None, None))
-        yield pd.DataFrame({KEY: key, "row": [row], "label": [label]})
+        # One block under ready-made names spares pandas its inference for every single row.
+        cells = np.array([[*key, row, label]], object)
+        yield pd.DataFrame(cells, columns=_HALF_NAMES, dtype=object)

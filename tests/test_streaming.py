@@ -11,7 +11,7 @@ from sidewise.operators.upserts import UpsertTable
 from sidewise.schema import KEY, PROBABILITY
 from sidewise.sources.stored import StoredTable
 from sidewise.streaming.blending import LiveBlend, blend_stream, newest_says
-from sidewise.streaming.jobs import appending_job
+from sidewise.streaming.jobs import appending_job, state_partitions_for
 from sidewise.streaming.replay import replay
 from sidewise.streaming.scoring import prediction_stream, unseen_category_stream
 from sidewise.streaming.training import (
@@ -89,6 +89,12 @@ def test_a_label_is_attached_once_whichever_side_comes_first(deliver, folder):
     assert {"0", "1"} == set((folder / "checkpoint/state/0").names()) - {"_metadata"}
 
 
+def test_a_large_state_keeps_every_core_busy(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    sizes = [0, 7000, 700_000, 4_200_000, 30_000_000]
+    assert [state_partitions_for(spark, keys) for keys in sizes] == [4, 4, 12, 12, 36]
+
+
 def test_scaler_statistics_equal_one_pass_over_all_rows(deliver, folder):
     schema = "game_mode bigint, x double, constant double, empty double"
     for rows in (
