@@ -5,13 +5,13 @@ cell the unit that a search can skip. Only the blocks' centres are broadcast.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.functions.arrays import pick
@@ -74,12 +74,16 @@ class InvertedFile:
         return cls(materialize(members), sum(sizes), shards, centres)
 
     def meet(
-        self, visitors: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+        self,
+        visitors: DataFrame,
+        compare: Callable[[pa.Table, pa.Table], Iterator[pa.Table]],
+        schema: str,
     ) -> DataFrame:
         """Call ``compare(visits, members)`` for each visitor's ``stops``: a block and a budget.
 
         A visitor is sent once to each shard of such a block, with that shard's share of the budget.
         The visits of a block are cut into groups of bounded size, so a popular one is many tasks.
+        What ``compare`` yields is passed on at once, so a task never holds all of its results.
         """
         shards = pick(self.shards, "int", "block")
         visits = visitors.select("*", F.inline("stops")).drop("stops").where(shards > 0)
@@ -89,16 +93,24 @@ class InvertedFile:
         first_tiles = np.cumsum([0, *np.multiply(groups, self.shards)]).tolist()
         tile = pick(first_tiles, "int", "block") + F.col("group") * shards + F.col("shard")
 
-        def tiled(rows: DataFrame) -> GroupedData:
-            numbered = rows.withColumn("tile", tile)
-            return numbered.repartition(max(2 * first_tiles[-1], 1), "tile").groupBy("tile")
+        def tiled(rows: DataFrame, side: str) -> DataFrame:
+            return rows.select(tile.alias("tile"), F.struct("*").alias(side))
+
+        def compare_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sides = ((batch["visit"].drop_null(), batch["member"].drop_null()) for batch in batches)
+            ours, theirs = map(pa.Table.from_struct_array, map(pa.chunked_array, zip(*sides)))
+            if len(ours) and len(theirs):
+                for found in compare(ours, theirs):
+                    yield from found.to_batches()
 
         visits = visits.withColumns({"group": _one_of(groups), "budget": F.col("budget") / shards})
         hosts = self.members.where(pick(groups, "int", "block") > 0)
         return (
-            tiled(visits.withColumn("shard", _each_of(self.shards)))
-            .cogroup(tiled(hosts.withColumn("group", _each_of(groups))))
-            .applyInArrow(lambda ours, theirs: compare(ours, theirs), schema)
+            tiled(visits.withColumn("shard", _each_of(self.shards)), "visit")
+            .unionByName(tiled(hosts.withColumn("group", _each_of(groups)), "member"), True)
+            .repartition(max(2 * first_tiles[-1], 1), "tile")
+            .groupBy("tile")
+            .applyInArrow(compare_sides, schema)
         )
 
 

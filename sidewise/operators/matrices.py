@@ -51,9 +51,9 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return left @ right.T
 
 
-def row_chunks(rows: int, columns: int) -> Iterator[slice]:
+def row_chunks(rows: int, columns: int, cells: int = _MAX_CHUNK_CELLS) -> Iterator[slice]:
     """Slices of the rows of a matrix that is too large to hold at once."""
-    step = max(1, _MAX_CHUNK_CELLS // columns)
+    step = max(1, cells // columns)
     return (slice(start, start + step) for start in range(0, rows, step))
 
 

@@ -10,7 +10,7 @@ given a budget, of blocks and of comparisons, that grows with the square root of
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +29,7 @@ from sidewise.session import materialize
 
 _TIE_DECIMALS = 9
 _MIN_BUDGETED_NEIGHBORS = 100
+_MAX_HELD_PAIRS = 200_000
 
 
 class Effort(NamedTuple):
@@ -146,39 +147,45 @@ def _stops(index: InvertedFile, budgets: np.ndarray, ranks: slice) -> Column:
 
 def _search_tile(
     k: int, carry: Sequence[str], work: Accumulator | None, visits: pa.Table, members: pa.Table
-) -> pa.Table:
-    """Pair each visitor with its k nearest members within its bound, cell by cell."""
+) -> Iterator[pa.Table]:
+    """Pair each visitor with its k nearest members within its bound, cell by cell.
+
+    The visitors take turns in small parties, so that memory does not grow with their number.
+    """
     members = members.sort_by("id")
-    points, others = as_matrix(visits["features"]), as_matrix(members["features"])
-    numbers = members["cell"].to_numpy()
+    others, numbers = as_matrix(members["features"]), members["cell"].to_numpy()
     by_cell = numbers.argsort(kind="stable")
     cells = np.split(by_cell, np.flatnonzero(np.diff(numbers[by_cell])) + 1)
     centres = np.array([others[cell].mean(axis=0) for cell in cells])
+    radii = [np.linalg.norm(others[cell] - at, axis=1).max() for cell, at in zip(cells, centres)]
     sizes = np.array([len(cell) for cell in cells])
 
-    shortlist = _Shortlist(points, others, visits["bound"].to_numpy(), k)
-    affordable = _within_budget(points, centres, sizes, visits["budget"].to_numpy())
-    computed = affordable.size
-    for cell, centre, can_afford in zip(cells, centres, affordable):
-        radius = np.linalg.norm(others[cell] - centre, axis=1).max()
-        rows = np.flatnonzero(can_afford)
-        gap = np.linalg.norm(points[rows] - centre, axis=1) - radius
-        rows = rows[gap <= np.sqrt(shortlist.limits[rows])]
-        computed += len(rows) * len(cell)
-        for some in row_chunks(len(rows), len(cell)):
-            shortlist.offer(rows[some], cell)
-    if work is not None:
-        work.add(computed)
-
-    ours, theirs, squared = shortlist.trimmed()
-    return pa.table(
-        {
-            "id": visits["id"].take(ours),
-            "neighbor_id": members["id"].take(theirs),
-            "squared": squared,
-            **{name: members[name].take(theirs) for name in carry},
-        }
-    )
+    party_size = max(1, _MAX_HELD_PAIRS // max(k, 1))
+    for start in range(0, len(visits), party_size):
+        party = visits.slice(start, party_size)
+        points = as_matrix(party["features"])
+        shortlist = _Shortlist(points, others, party["bound"].to_numpy(), k)
+        affordable = _within_budget(points, centres, sizes, party["budget"].to_numpy())
+        computed = affordable.size
+        for cell, centre, radius, can_afford in zip(cells, centres, radii, affordable):
+            rows = np.flatnonzero(can_afford)
+            gap = np.linalg.norm(points[rows] - centre, axis=1) - radius
+            rows = rows[gap <= np.sqrt(shortlist.limits[rows])]
+            computed += len(rows) * len(cell)
+            for some in row_chunks(len(rows), len(cell), _MAX_HELD_PAIRS):
+                shortlist.offer(rows[some], cell)
+        if work is not None:
+            work.add(computed)
+
+        ours, theirs, squared = shortlist.trimmed()
+        yield pa.table(
+            {
+                "id": party["id"].take(ours),
+                "neighbor_id": members["id"].take(theirs),
+                "squared": squared,
+                **{name: members[name].take(theirs) for name in carry},
+            }
+        )
 
 
 def _within_budget(
@@ -206,7 +213,8 @@ class _Shortlist:
     def offer(self, rows: np.ndarray, members: np.ndarray) -> None:
         """Compare points with members by matrix product, and measure the close pairs precisely."""
         points, others = self._points[rows], self._others[members]
-        ours, theirs = np.nonzero(squared_distances(points, others) <= self.limits[rows, None])
+        is_close = squared_distances(points, others) <= self.limits[rows, None]
+        ours, theirs = np.divmod(np.flatnonzero(is_close), len(members))
         for some in row_chunks(len(ours), points.shape[1]):
             offsets = points[ours[some]] - others[theirs[some]]
             squared = np.einsum("ij,ij->i", offsets, offsets)

@@ -1,9 +1,12 @@
 """The nearest-neighbour join against a comparison of all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sidewise.operators import clusters
+from sidewise.operators import clusters, neighbors
 from sidewise.operators.neighbors import APPROXIMATE, EXACT, nearest_neighbors, neighbor_vote
 from sidewise.queries import models_sql
 from sidewise.schema import KEY
@@ -42,6 +45,32 @@ def test_the_search_is_exact_across_many_blocks_cells_and_tiles(monkeypatch, clo
     assert found == _true_neighbors(queries, candidates, 25)
 
 
+def test_the_search_is_exact_when_visitors_take_turns(monkeypatch):
+    monkeypatch.setattr(neighbors, "_MAX_HELD_PAIRS", 700)
+    queries, candidates = CLOUDS["ties on a grid"][:200], CLOUDS["ties on a grid"][200:]
+    assert _search(queries, candidates, 25) == _true_neighbors(queries, candidates, 25)
+
+
+def test_the_memory_of_a_search_does_not_grow_with_its_visitors():
+    def points(count, **columns):
+        features = list(np.random.default_rng(count).normal(size=(count, 3)))
+        columns = {name: [value] * count for name, value in columns.items()}
+        return pa.table({"id": list(map(str, range(count))), "features": features, **columns})
+
+    def peak(count):
+        visits, members = points(count, bound=np.inf, budget=np.inf), points(120, cell=0)
+        tracemalloc.start()
+        try:
+            pairs = sum(map(len, neighbors._search_tile(100, [], None, visits, members)))
+            return pairs, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (_, few), (pairs, many) = peak(4000), peak(12_000)
+    assert many < 1.2 * few
+    assert pairs == 100 * 12_000
+
+
 def test_the_approximate_search_finds_most_neighbors_among_many_clusters():
     points = RNG.normal(size=(20_100, 21))
     queries, candidates = points[:100], points[100:]
