@@ -20,6 +20,7 @@ from sidewise.operators.joins import MAX_BROADCAST_ROWS, with_sieve
 from sidewise.operators.records import flatten_matches
 from sidewise.schema import KEY, MATCH_SCHEMA, SEATS, SIDES
 from sidewise.session import materialize, scratch_folder
+from sidewise.sources.tables import write_wide
 
 KEPT = "kept"
 
@@ -136,7 +137,7 @@ def screen_lines(
     parsed = parse_lines(lines.select("line_id", "split", "line"), nan_as_null)
     parsed = parsed.withColumn("digest", F.unhex(F.sha2("line", 256)))
     stage = stage or scratch_folder(spark, "parsed-lines")
-    parsed.write.parquet(stage)
+    write_wide(parsed, stage, filtered_by=["split", "defect"])
     parsed = spark.read.schema(parsed.schema).parquet(stage)
     if strict and (invalid := parsed.where(F.col("defect").isNotNull()).drop("record").first()):
         raise ValueError(f"Invalid {invalid.split} line ({invalid.defect}): {invalid.line!r:.200}")

@@ -23,6 +23,7 @@ from sidewise.session import map_concurrently, materialize, run_concurrently
 from sidewise.sources.locations import Location
 from sidewise.sources.match_files import raw_fingerprint, read_match_lines
 from sidewise.sources.stored import CommitLog
+from sidewise.sources.tables import write_wide
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ class FeatureSet:
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several of the tables side by side."""
         map_concurrently(
-            self.folder.spark, lambda t: tables[t].write.parquet((self.folder / t).path), tables
+            self.folder.spark, lambda t: write_wide(tables[t], (self.folder / t).path), tables
         )
 
     def feature_table(self) -> FeatureTable:

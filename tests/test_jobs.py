@@ -4,10 +4,13 @@ import json
 import logging
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
 from sidewise import cli
+from sidewise.ml.boosting import BoostedTrees
+from sidewise.ml.histograms import BinnedRows
 from sidewise.ml.naive_bayes import BernoulliNaiveBayes
 from sidewise.ml.presets import presets
 from sidewise.ml.stages import Identity
@@ -162,6 +165,40 @@ def test_each_job_runs_alone_from_the_command_line(raw_project, tmp_path):
     assert float(dict(rows)["m40"]) > 0.5 > float(dict(rows)["new"])
 
 
+def test_boosters_are_trained_in_the_same_passes_and_predict_as_alone(raw_project, monkeypatch):
+    passes, answer = [], BinnedRows.histograms
+
+    def watched(rows, questions):
+        passes.append(len(questions))
+        return answer(rows, questions)
+
+    def predictions(run):
+        return rows_of(read_runs(raw_project.submissions, [run.file_name]), KEY, PROBABILITY)
+
+    monkeypatch.setattr(BinnedRows, "histograms", watched)
+    build_features(raw_project)
+    models = {
+        "XGB": BoostedTrees(trees=2, depth=2, task_cells=0),
+        "NB": BernoulliNaiveBayes(),
+        "LGBM": BoostedTrees(trees=2, depth=3, step=0.3, min_leaf_rows=2, task_cells=0),
+        "CatBoost": BoostedTrees(trees=3, symmetric=True),
+    }
+    runs = train_models(raw_project, models, holdouts=0)
+    assert passes == [2, 2, 1] * 2
+    assert [run.model for run in runs] == list(models)
+    for run in runs:
+        (alone,) = train_models(raw_project, {run.model: models[run.model]}, holdouts=0)
+        assert predictions(run) == predictions(alone)
+
+
+def test_wide_tables_are_written_without_a_dictionary_per_column(raw_project, tmp_path):
+    build_features(raw_project)
+    (part,) = tmp_path.rglob("raw_train/*.parquet")
+    rows = pq.read_metadata(part).row_group(0)
+    assert rows.num_rows == 31
+    assert not any(rows.column(at).has_dictionary_page for at in range(rows.num_columns))
+
+
 def test_a_blend_uses_only_the_clear_values_of_the_newest_runs(project):
     _write_run(project, "LR", 1, ("a", 0.9), ("b", 0.9), ("c", 0.9))
     newest = _write_run(project, "LR", 2, ("a", 0.2), ("a", 0.2), ("b", 0.1), ("b", 0.3))

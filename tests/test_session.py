@@ -45,7 +45,7 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
     matrix = np.random.default_rng(0).normal(size=(200, 3))
     rows, booster = vectors(matrix, matrix[:, 0] > 0), BoostedTrees(trees=3, depth=2, task_cells=0)
     undisturbed = booster.fit(rows)
-    one_pass = histograms.merge_over_batches
+    one_pass = histograms.sum_by_number
 
     def lose_blocks_first(*arguments, **options):
         blocks = spark._jsc.sc().env().blockManager().master()
@@ -53,5 +53,5 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
             blocks.removeRdd(rdd_id, True)
         return one_pass(*arguments, **options)
 
-    monkeypatch.setattr(histograms, "merge_over_batches", lose_blocks_first)
+    monkeypatch.setattr(histograms, "sum_by_number", lose_blocks_first)
     assert booster.fit(rows)["trees"] == undisturbed["trees"]
